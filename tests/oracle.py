@@ -23,6 +23,15 @@ def duckdb_frame(sql: str, tables_dir: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
+def _isnull(v) -> bool:
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return False
+    try:
+        return bool(pd.isna(v))
+    except (TypeError, ValueError):
+        return False
+
+
 def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
@@ -42,13 +51,19 @@ def assert_frames_match(actual: pd.DataFrame, expected: pd.DataFrame,
     assert len(actual) == len(expected), (len(actual), len(expected))
     a, e = _normalise(actual), _normalise(expected)
     keys = list(a.columns)
-    sort_keys = [c for c in keys if not pd.api.types.is_float_dtype(a[c])] or keys
-    a = a.sort_values(sort_keys, na_position="first", key=lambda s: s.astype(str)).reset_index(drop=True)
-    e = e.sort_values(sort_keys, na_position="first", key=lambda s: s.astype(str)).reset_index(drop=True)
+    floats = [c for c in keys if pd.api.types.is_float_dtype(a[c]) or pd.api.types.is_float_dtype(e[c])]
+    sort_keys = [c for c in keys if c not in floats] + floats
+
+    def order(s):
+        if s.name in floats:
+            return pd.to_numeric(s, errors="coerce").astype("float64").round(6).fillna(-1e300)
+        return s.map(lambda v: "\x00" if _isnull(v) else str(v))
+
+    a = a.sort_values(sort_keys, key=order).reset_index(drop=True)
+    e = e.sort_values(sort_keys, key=order).reset_index(drop=True)
     for c in keys:
         for i, (x, y) in enumerate(zip(a[c], e[c])):
-            xn = x is None or (isinstance(x, float) and math.isnan(x)) or x is pd.NaT
-            yn = y is None or (isinstance(y, float) and math.isnan(y)) or y is pd.NaT
+            xn, yn = _isnull(x), _isnull(y)
             if xn or yn:
                 assert xn and yn, (c, i, x, y)
             elif isinstance(x, (float, np.floating)) or isinstance(y, (float, np.floating)):
