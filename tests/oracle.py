@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -32,6 +33,18 @@ def _isnull(v) -> bool:
         return False
 
 
+def _plain(v):
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(_plain(x) for x in v)
+    if isinstance(v, dt.datetime):
+        return pd.Timestamp(v).tz_localize(None) if v.tzinfo is None else pd.Timestamp(v).tz_convert("UTC").tz_localize(None)
+    if isinstance(v, dt.date):
+        return pd.Timestamp(v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _plain(x)) for k, x in v.items()))
+    return v
+
+
 def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
@@ -41,7 +54,7 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
             out[c] = s.astype("datetime64[us]")
         elif s.dtype == object:
-            out[c] = s.map(lambda v: tuple(v) if isinstance(v, (list, np.ndarray)) else v)
+            out[c] = s.map(_plain)
     return out
 
 
