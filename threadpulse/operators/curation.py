@@ -130,30 +130,23 @@ def unseen_posts(listing_snapshots: DataFrame, posts: DataFrame) -> DataFrame:
                  F.countDistinct("snapshot_id").alias("n_listings")))
 
 
-def balanced_post_sample(listing_snapshots: DataFrame, communities: DataFrame, posts: DataFrame,
-                         quota: int = POSTS_PER_COMMUNITY_PER_CYCLE,
-                         types: Iterable[str] = ROTATION_TYPES) -> DataFrame:
-    """The collector's quota sampling, for every cycle and community at once.
-
-    Per cycle (one ``fetched_at``) and registered community, the cycle's first
-    snapshot of each rotation type is walked in balancing order
-    (``fetch_type_order``), each listing by rank after the one-year limit.
-    Posts already stored for the community, and posts admitted earlier in the
-    same walk, are skipped without using quota; the first ``quota`` others are
-    admitted. Columns: fetched_at, subreddit_name, pick, post_id, fetch_type,
-    listing_rank.
-    """
+def balanced_walk(listing_snapshots: DataFrame, communities: DataFrame, posts: DataFrame,
+                  quota: int = POSTS_PER_COMMUNITY_PER_CYCLE,
+                  types: Iterable[str] = ROTATION_TYPES) -> DataFrame:
+    """The admitted posts of :func:`balanced_post_sample` with the
+    ``snapshot_id`` each was taken from."""
     types = tuple(types)
     order = fetch_type_order(communities, posts, types).select(
         "subreddit_name", "fetch_type", "type_rank")
     snaps = (_ranked_items(listing_snapshots.filter(F.col("fetch_type").isin(*types)))
              .withColumn("subreddit_name", F.lower("subreddit"))
              .groupBy("fetched_at", "subreddit_name", "fetch_type")
-             .agg(F.min_by("items", "snapshot_id").alias("items")))
+             .agg(F.min_by(F.struct("snapshot_id", "items"), "snapshot_id").alias("first")))
     items = (snaps.join(order, ["subreddit_name", "fetch_type"])
              .select("fetched_at", "subreddit_name", "fetch_type", "type_rank",
-                     F.explode("items").alias("item"))
-             .select("fetched_at", "subreddit_name", "fetch_type", "type_rank",
+                     F.col("first.snapshot_id").alias("snapshot_id"),
+                     F.explode("first.items").alias("item"))
+             .select("fetched_at", "subreddit_name", "fetch_type", "type_rank", "snapshot_id",
                      F.col("item.listing_rank").alias("listing_rank"),
                      F.lower("item.id").alias("post_id")))
     unseen = items.join(posts.select("subreddit_name", "post_id"),
@@ -164,7 +157,23 @@ def balanced_post_sample(listing_snapshots: DataFrame, communities: DataFrame, p
     return (unseen.withColumn("hit", F.row_number().over(first_hit)).filter(F.col("hit") == 1)
             .withColumn("pick", F.row_number().over(walk)).filter(F.col("pick") <= quota)
             .select("fetched_at", "subreddit_name", F.col("pick").cast("int").alias("pick"),
-                    "post_id", "fetch_type", "listing_rank"))
+                    "post_id", "fetch_type", "listing_rank", "snapshot_id"))
+
+
+def balanced_post_sample(listing_snapshots: DataFrame, communities: DataFrame, posts: DataFrame,
+                         quota: int = POSTS_PER_COMMUNITY_PER_CYCLE,
+                         types: Iterable[str] = ROTATION_TYPES) -> DataFrame:
+    """The collector's quota sampling, for every cycle and community at once.
+
+    Per cycle (one ``fetched_at``) and registered community, the cycle's first
+    snapshot of each rotation type is walked in balancing order
+    (``fetch_type_order``), each listing by rank after the one-year limit.
+    Posts already stored for the community, and posts admitted earlier in the
+    same walk, are skipped without using quota; the first ``quota`` others are
+    admitted. Columns: fetched_at, subreddit_name, pick, post_id, fetch_type,
+    listing_rank.
+    """
+    return balanced_walk(listing_snapshots, communities, posts, quota, types).drop("snapshot_id")
 
 
 def keyword_posts(posts: DataFrame, keywords: Iterable[str]) -> DataFrame:
