@@ -46,13 +46,14 @@ def score_histogram(comments: DataFrame, posts: DataFrame, n_bins: int = 25) ->
 
 def post_score_histogram(scored_posts: DataFrame, n_bins: int = 25) -> DataFrame:
     """Per community, bins of each per-post mean, as percent of the community's
-    posts that have means."""
+    posts that have means (a null mean counts in the denominator only)."""
     binned = (_long(scored_posts, ["post_id", "subreddit_name"], POST_MEAN_COLUMNS)
               .withColumn("bin", unit_bin("value", n_bins))
               .groupBy("subreddit_name", "sentiment", "bin").agg(F.count(F.lit(1)).alias("n")))
     total = F.sum("n").over(Window.partitionBy("subreddit_name", "sentiment"))
-    return binned.select("subreddit_name", "sentiment", "bin", "n",
-                         (F.lit(100.0) * F.col("n") / total).alias("percent"))
+    return (binned.withColumn("percent", F.lit(100.0) * F.col("n") / total)
+            .filter(F.col("bin").isNotNull())
+            .select("subreddit_name", "sentiment", "bin", "n", "percent"))
 
 
 def score_density(comments: DataFrame, n_bins: int = 50) -> DataFrame:
@@ -61,6 +62,7 @@ def score_density(comments: DataFrame, n_bins: int = 50) -> DataFrame:
     normalised on its own; null densities when nothing is labelled."""
     labelled = comments.filter(F.col("pred_label").isNotNull())
     counts = (_long(labelled, [], SCORE_COLUMNS)
+              .filter(F.col("value").isNotNull())
               .withColumn("bin", unit_bin("value", n_bins))
               .groupBy("sentiment", "bin").agg(F.count(F.lit(1)).alias("n")))
     grid = (comments.sparkSession.range(1)

@@ -42,13 +42,14 @@ def comment_rollup(comments: DataFrame) -> DataFrame:
     """One row per post that has comments: every count the reports need.
 
     Columns: post_id, n_comments (all), num_comments (labelled), the three
-    score sums over labelled comments, num_positive, num_negative, n_pending,
-    last_comment_utc.
+    score sums and non-null counts over labelled comments, num_positive,
+    num_negative, n_pending, last_comment_utc.
     """
     return comments.groupBy("post_id").agg(
         F.count(F.lit(1)).alias("n_comments"),
         F.count_if(_labelled()).alias("num_comments"),
         *[F.sum(F.when(_labelled(), F.col(c))).alias(f"sum_{c}") for c in SCORE_COLUMNS],
+        *[F.count(F.when(_labelled(), F.col(c))).alias(f"cnt_{c}") for c in SCORE_COLUMNS],
         F.count_if(F.col("pred_label") == "positive").alias("num_positive"),
         F.count_if(F.col("pred_label") == "negative").alias("num_negative"),
         F.count_if(~_labelled()).alias("n_pending"),
@@ -64,9 +65,9 @@ def post_features(posts: DataFrame, comments: DataFrame) -> DataFrame:
     n = F.coalesce(F.col("num_comments"), F.lit(0)).cast("long")
     has = n > 0
     means = {
-        "avg_negative": F.when(has, F.col("sum_negative_score") / n),
-        "avg_neutral": F.when(has, F.col("sum_neutral_score") / n),
-        "avg_positive": F.when(has, F.col("sum_positive_score") / n),
+        m: F.when(F.col(f"cnt_{c}") > 0, F.col(f"sum_{c}") / F.col(f"cnt_{c}"))
+        for m, c in (("avg_negative", "negative_score"), ("avg_neutral", "neutral_score"),
+                     ("avg_positive", "positive_score"))
     }
     pos = F.coalesce(F.col("num_positive"), F.lit(0)).cast("long")
     neg = F.coalesce(F.col("num_negative"), F.lit(0)).cast("long")
@@ -82,8 +83,8 @@ def post_features(posts: DataFrame, comments: DataFrame) -> DataFrame:
 
 
 def scored_posts(features: DataFrame) -> DataFrame:
-    """Posts that have all three mean scores (at least one labelled comment)."""
-    return features.dropna(subset=["avg_negative", "avg_neutral", "avg_positive"])
+    """Posts that have means: at least one labelled comment."""
+    return features.filter(F.col("num_comments") > 0)
 
 
 def most_commented_posts(features: DataFrame, k: int = 10) -> DataFrame:

@@ -51,6 +51,9 @@ def sentiment_buckets(comments: DataFrame, posts: DataFrame, as_of,
                       lookback_days: dict | None = None) -> DataFrame:
     """Mean sentiment per (community, grain, bucket) over each grain's lookback.
 
+    Means skip null scores, as SQL ``avg`` does; ``n_comments`` counts every
+    labelled comment in the bucket.
+
     Columns: subreddit_name, grain, bucket_s (epoch second of the bucket start),
     n_comments, avg_negative, avg_neutral, avg_positive. Empty buckets are absent;
     the earliest bucket is partial because the cutoff applies to comments.
@@ -66,18 +69,25 @@ def sentiment_buckets(comments: DataFrame, posts: DataFrame, as_of,
                 F.inline(_grain_rows(grains, as_of_epoch, lookbacks)))
         .groupBy("post_id", "grain", "bucket_s")
         .agg(F.count(F.lit(1)).alias("n"),
-             *[F.sum(c).alias(f"sum_{c}") for c, _ in _SCORES])
+             *[F.sum(c).alias(f"sum_{c}") for c, _ in _SCORES],
+             *[F.count(c).alias(f"cnt_{c}") for c, _ in _SCORES])
     )
     return (
         per_post.join(posts.select("post_id", "subreddit_name"), "post_id")
         .groupBy("subreddit_name", "grain", "bucket_s")
         .agg(F.sum("n").alias("n_comments"),
-             *[F.sum(f"sum_{c}").alias(f"sum_{c}") for c, _ in _SCORES])
+             *[F.sum(f"sum_{c}").alias(f"sum_{c}") for c, _ in _SCORES],
+             *[F.sum(f"cnt_{c}").alias(f"cnt_{c}") for c, _ in _SCORES])
         .select("subreddit_name", "grain", "bucket_s", "n_comments",
-                *[(F.col(f"sum_{c}") / F.col("n_comments")).alias(m) for c, m in _SCORES])
+                *[mean_of(f"sum_{c}", f"cnt_{c}").alias(m) for c, m in _SCORES])
     )
 
 
+def mean_of(total, count) -> F.Column:
+    """``total / count`` as a plain mean over non-null values; null when nothing counted."""
+    return F.when(F.col(count) > 0, F.col(total) / F.col(count))
+
+
 def sentiment_trend(comments: DataFrame, posts: DataFrame, grain: str, as_of,
                     lookback_days: int | None = None) -> DataFrame:
     """One grain's trend: subreddit_name, bucket, bucket_label, n_comments and the three means."""
@@ -96,22 +106,25 @@ def with_moving_average(trend: DataFrame, width, partition_cols=("subreddit_name
     """Trailing mean of each bucket mean over this row and up to ``width - 1``
     preceding rows of the same series (``*_ma``). The frame counts rows, not
     time, so gaps are skipped; the first rows average what exists; bucket sizes
-    carry no weight. ``width`` is an int, or a Column giving each row's width
-    (at most ``max_width`` of 24 rows) when several grains share one window.
+    carry no weight; null means are skipped, as SQL ``avg`` does. ``width`` is
+    an int, or a Column giving each row's width (at most 24 rows) when several
+    grains share one window.
     """
     if isinstance(width, int):
         w = Window.partitionBy(*partition_cols).orderBy(order_col).rowsBetween(-(width - 1), 0)
         return trend.withColumns({f"{m}_ma": F.avg(m).over(w) for m in MEAN_COLUMNS})
     max_width = 24
     w = Window.partitionBy(*partition_cols).orderBy(order_col).rowsBetween(-(max_width - 1), 0)
-    out = trend.withColumns({f"_hist_{m}": F.collect_list(m).over(w) for m in MEAN_COLUMNS})
+    out = trend.withColumn("_hist", F.collect_list(F.struct(*MEAN_COLUMNS)).over(w))
+    hist = F.col("_hist")
+    k = F.least(F.size(hist), width)
+    tail = F.slice(hist, F.size(hist) - k + 1, k)
     ma = {}
     for m in MEAN_COLUMNS:
-        hist = F.col(f"_hist_{m}")
-        k = F.least(F.size(hist), width)
-        tail = F.slice(hist, F.size(hist) - k + 1, k)
-        ma[f"{m}_ma"] = F.aggregate(tail, F.lit(0.0), lambda a, v: a + v) / k
-    return out.withColumns(ma).drop(*[f"_hist_{m}" for m in MEAN_COLUMNS])
+        values = F.filter(F.transform(tail, lambda r: r[m]), lambda v: v.isNotNull())
+        total = F.aggregate(values, F.lit(0.0), lambda a, v: a + v)
+        ma[f"{m}_ma"] = F.when(F.size(values) > 0, total / F.size(values))
+    return out.withColumns(ma).drop("_hist")
 
 
 def sentiment_trend_ma(comments: DataFrame, posts: DataFrame, grain: str, as_of,

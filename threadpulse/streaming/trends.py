@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from threadpulse import schemas
 from threadpulse.functions import timebuckets as tb
+from threadpulse.operators.trends import mean_of
 from threadpulse.streaming import common
 
 SUMS = T.StructType([
@@ -27,6 +28,9 @@ SUMS = T.StructType([
     T.StructField("sum_negative", T.DoubleType()),
     T.StructField("sum_neutral", T.DoubleType()),
     T.StructField("sum_positive", T.DoubleType()),
+    T.StructField("cnt_negative", T.LongType()),
+    T.StructField("cnt_neutral", T.LongType()),
+    T.StructField("cnt_positive", T.LongType()),
 ])
 
 
@@ -34,11 +38,10 @@ def bucket_table(spark: SparkSession, output_root: str) -> DataFrame:
     """Current means per (community, grain, bucket)."""
     latest = common.latest_by_key(common.read_batches(spark, output_root, SUMS),
                                   ["subreddit_name", "grain", "bucket_s"])
-    n = F.col("n_comments")
     return latest.select("subreddit_name", "grain", F.timestamp_seconds("bucket_s").alias("bucket"),
-                         "n_comments", (F.col("sum_negative") / n).alias("avg_negative"),
-                         (F.col("sum_neutral") / n).alias("avg_neutral"),
-                         (F.col("sum_positive") / n).alias("avg_positive"))
+                         "n_comments",
+                         *[mean_of(f"sum_{s}", f"cnt_{s}").alias(f"avg_{s}")
+                           for s in ("negative", "neutral", "positive")])
 
 
 def run(spark: SparkSession, landing: str, posts: DataFrame, output_root: str, checkpoint: str,
@@ -56,7 +59,10 @@ def run(spark: SparkSession, landing: str, posts: DataFrame, output_root: str, c
             .agg(F.count(F.lit(1)).alias("n_comments"),
                  F.sum("negative_score").alias("sum_negative"),
                  F.sum("neutral_score").alias("sum_neutral"),
-                 F.sum("positive_score").alias("sum_positive")))
+                 F.sum("positive_score").alias("sum_positive"),
+                 F.count("negative_score").alias("cnt_negative"),
+                 F.count("neutral_score").alias("cnt_neutral"),
+                 F.count("positive_score").alias("cnt_positive")))
 
     def handle(updated: DataFrame, batch_id: int) -> None:
         common.write_batch(updated, output_root, batch_id)
