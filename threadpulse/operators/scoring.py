@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,7 +74,8 @@ def score_texts(df: DataFrame, scorer_factory: Callable, id_col: str = "comment_
     """Logits for every row's text: (id, logits array) via Arrow batches.
 
     ``scorer_factory()`` is called once per task and must return a callable
-    mapping a list of texts to an (n, labels) array.
+    mapping a list of texts to an (n, labels) array. Scoring is CPU-bound, so
+    an input with fewer partitions than cores is spread over all of them first.
     """
     schema = T.StructType([T.StructField(id_col, T.StringType()),
                            T.StructField("logits", T.ArrayType(T.DoubleType()))])
@@ -81,13 +83,17 @@ def score_texts(df: DataFrame, scorer_factory: Callable, id_col: str = "comment_
     def run(batches):
         scorer = scorer_factory()
         for pdf in batches:
-            for start in range(0, len(pdf), batch_size):
-                part = pdf.iloc[start:start + batch_size]
-                logits = scorer(part[text_col].tolist())
-                yield pd.DataFrame({id_col: part[id_col].to_numpy(),
-                                    "logits": [list(map(float, row)) for row in logits]})
-
-    return df.select(id_col, text_col).mapInPandas(run, schema)
+            texts = pdf[text_col].tolist()
+            chunks = [np.asarray(scorer(texts[i:i + batch_size]), dtype=float)
+                      for i in range(0, len(texts), batch_size)]
+            logits = np.concatenate(chunks) if chunks else np.zeros((0, 0))
+            yield pd.DataFrame({id_col: pdf[id_col].to_numpy(), "logits": list(logits)})
+
+    rows = df.select(id_col, text_col)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if not rows.isStreaming and rows.rdd.getNumPartitions() < cores:
+        rows = rows.repartition(cores)
+    return rows.mapInPandas(run, schema)
 
 
 def score_sentiment(comments: DataFrame, scorer_factory: Callable, batch_size: int = 32) -> DataFrame:

@@ -46,3 +46,30 @@ def apply_recommended_conf(spark: SparkSession) -> None:
     """Pin UTC and turn on adaptive execution for an existing session."""
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on every executor's Python workers.
+
+    Zips the installed package once per application and adds it with
+    ``addPyFile``; clusters that install the package on their workers do not
+    need this.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_threadpulse_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="threadpulse-pkg-"), "threadpulse.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, parent))
+    sc.addPyFile(archive)
+    sc._threadpulse_shipped = True
