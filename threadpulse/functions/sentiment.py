@@ -22,10 +22,11 @@ def softmax(logits) -> Column:
 
 
 def argmax_label(probabilities, labels=SENTIMENT_LABELS) -> Column:
-    """Name of the first position holding the largest value."""
+    """Name of the first position holding the largest value; null for null input."""
     p = F.col(probabilities) if isinstance(probabilities, str) else probabilities
     position = F.array_position(p, F.array_max(p))
-    return F.element_at(F.array(*[F.lit(label) for label in labels]), position.cast("int"))
+    label = F.element_at(F.array(*[F.lit(label) for label in labels]), position.cast("int"))
+    return F.when(p.isNotNull() & (position > 0), label)
 
 
 def score_columns_from_logits(logits) -> list[Column]:

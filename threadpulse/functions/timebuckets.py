@@ -1,7 +1,7 @@
 """Calendar buckets of epoch seconds, computed in UTC whatever the session zone.
 
-Hours, days and weeks are integer arithmetic on the epoch; months go through a
-date built from the day number. None of these depend on
+Hours, days and weeks are exact integer arithmetic on the epoch (``pmod``);
+months go through a date built from the day number. None of these depend on
 ``spark.sql.session.timeZone``, so results are the same on every cluster.
 """
 
@@ -27,15 +27,13 @@ def bucket_start_seconds(epoch_seconds, grain: str) -> Column:
     """Epoch second at which the UTC ``grain`` period containing the time starts."""
     t = _col(epoch_seconds).cast("long")
     if grain == "hour":
-        return F.floor(t / SECONDS_PER_HOUR) * SECONDS_PER_HOUR
+        return t - F.pmod(t, F.lit(SECONDS_PER_HOUR))
     if grain == "day":
-        return F.floor(t / SECONDS_PER_DAY) * SECONDS_PER_DAY
+        return t - F.pmod(t, F.lit(SECONDS_PER_DAY))
     if grain == "week":
-        return (F.floor((t - EPOCH_MONDAY_OFFSET) / SECONDS_PER_WEEK) * SECONDS_PER_WEEK
-                + EPOCH_MONDAY_OFFSET)
+        return t - F.pmod(t - EPOCH_MONDAY_OFFSET, F.lit(SECONDS_PER_WEEK))
     if grain == "month":
-        day = F.date_from_unix_date(F.floor(t / SECONDS_PER_DAY).cast("int"))
-        return F.unix_date(F.trunc(day, "month")).cast("long") * SECONDS_PER_DAY
+        return F.unix_date(F.trunc(utc_date(t), "month")).cast("long") * SECONDS_PER_DAY
     raise ValueError(f"unknown grain {grain!r}; expected one of {GRAINS}")
 
 
@@ -46,15 +44,17 @@ def bucket_start(epoch_seconds, grain: str) -> Column:
 
 def utc_date(epoch_seconds) -> Column:
     """UTC calendar date of an epoch second."""
-    return F.date_from_unix_date(F.floor(_col(epoch_seconds) / SECONDS_PER_DAY).cast("int"))
+    t = _col(epoch_seconds).cast("long")
+    return F.date_from_unix_date(((t - F.pmod(t, F.lit(SECONDS_PER_DAY))) / SECONDS_PER_DAY).cast("int"))
 
 
 def utc_hh_mm(epoch_seconds) -> Column:
     """UTC time of day as ``HH:mm`` (24-hour)."""
     t = _col(epoch_seconds).cast("long")
-    sec_of_day = t - F.floor(t / SECONDS_PER_DAY) * SECONDS_PER_DAY
-    hh = F.lpad(F.floor(sec_of_day / 3600).cast("string"), 2, "0")
-    mm = F.lpad(F.floor((sec_of_day % 3600) / 60).cast("string"), 2, "0")
+    sec_of_day = F.pmod(t, F.lit(SECONDS_PER_DAY))
+    hh = F.lpad(((sec_of_day - F.pmod(sec_of_day, F.lit(3600))) / 3600).cast("int").cast("string"), 2, "0")
+    minute = F.pmod(sec_of_day, F.lit(3600))
+    mm = F.lpad(((minute - F.pmod(minute, F.lit(60))) / 60).cast("int").cast("string"), 2, "0")
     return F.concat(hh, F.lit(":"), mm)
 
 
