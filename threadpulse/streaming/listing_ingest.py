@@ -3,14 +3,18 @@
 Each batch runs the collector's balanced walk over its snapshots against the
 posts stored so far (the base table plus posts admitted by earlier batches),
 so a cycle whose snapshots land in several batches still admits at most the
-quota: posts admitted earlier for the cycle are stored and use up quota.
+quota: every pick is logged per (cycle, community), and a later batch walks
+only the quota that earlier batches left (a rejected pick uses quota too).
 Admitted items become stored posts unless their id is already stored under
 another community or a required field is missing; those are quarantined.
+Cycles inside one micro-batch are walked side by side, so when two walks
+pick the same post the earliest cycle keeps it and the later walk records a
+duplicate (it admits one post fewer rather than admitting a post twice).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,16 +50,23 @@ def run(spark: SparkSession, landing: str, communities: DataFrame, base_posts: D
         earlier = common.before_batch(common.read_batches(spark, admitted_root, schemas.POSTS), batch_id)
         stored = base_posts.select(*[f.name for f in schemas.POSTS.fields]).unionByName(
             earlier.drop(common.BATCH_COL))
+        used = (common.before_batch(common.read_batches(spark, log_root, ADMISSIONS), batch_id)
+                .groupBy("fetched_at", "subreddit_name").agg(F.count(F.lit(1)).alias("_used")))
         batch = batch.persist()
-        picks = curation.balanced_walk(batch, communities, stored, quota)
+        picks = (curation.balanced_walk(batch, communities, stored, quota)
+                 .join(used, ["fetched_at", "subreddit_name"], "left")
+                 .filter(F.col("pick") <= F.lit(quota) - F.coalesce(F.col("_used"), F.lit(0)))
+                 .drop("_used"))
         items = maintenance.listing_post_candidates(batch).select(
             "snapshot_id", "listing_rank", "title", "author", "score", "created_utc", "created_datetime")
         rows = picks.join(items, ["snapshot_id", "listing_rank"])
         taken = stored.select("post_id").distinct().withColumn("_taken", F.lit(True))
-        rows = rows.join(taken, "post_id", "left")
+        first_claim = Window.partitionBy("post_id").orderBy("fetched_at", "subreddit_name", "pick")
+        rows = (rows.join(taken, "post_id", "left")
+                .withColumn("_claim", F.row_number().over(first_claim)))
         outcome = (F.when(F.col("title").isNull() | F.col("score").isNull() | F.col("created_utc").isNull(),
                           F.lit(NULL_FIELD))
-                   .when(F.col("_taken").isNotNull(), F.lit(DUPLICATE_KEY))
+                   .when(F.col("_taken").isNotNull() | (F.col("_claim") > 1), F.lit(DUPLICATE_KEY))
                    .otherwise(F.lit("inserted")))
         decided = rows.withColumn("outcome", outcome).persist()
         common.write_batch(decided.select(*[f.name for f in ADMISSIONS.fields]), log_root, batch_id)
