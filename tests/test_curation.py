@@ -75,3 +75,9 @@ def test_missing_types_and_keywords(spark):
     assert len(missing) == 7
     titled = posts.withColumn("title", posts.title.substr(1, 0))
     assert curation.keyword_posts(titled, [" ", ""]).count() == 0
+
+
+def test_prefer_lowest_visits_collecting_communities(spark):
+    communities = frames.communities(spark, [("x", 2), ("y", 0), ("z", 0)])
+    got = sorted(r["name"] for r in curation.top_priority_communities(communities, "lowest").collect())
+    assert got == ["y", "z"]

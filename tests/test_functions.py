@@ -94,3 +94,11 @@ def test_time_of_day_and_date(spark):
     row = spark.createDataFrame([(t,)], "v long").select(
         timebuckets.utc_hh_mm("v").alias("hm"), timebuckets.utc_date("v").alias("d")).first()
     assert row["hm"] == "07:05" and row["d"] == dt.date(2024, 2, 29)
+
+
+@pytest.mark.parametrize("cleaned, words, urls", [
+    ("a  b", 3, 1), ("", 1, 1), ("http://a b http://c", 3, 3),
+])
+def test_legacy_compatible_counts(spark, cleaned, words, urls):
+    assert _one(spark, text.word_count("v", compat=True), cleaned) == words
+    assert _one(spark, text.url_count("v", compat=True), cleaned) == urls

@@ -42,14 +42,28 @@ def clean_text(text) -> Column:
     return F.lower(t)
 
 
-def word_count(cleaned) -> Column:
-    """Maximal runs of non-space characters; 0 for empty text, null for null."""
-    return F.regexp_count(_col(cleaned), F.lit("[^ ]+")).cast("int")
+def word_count(cleaned, compat: bool = False) -> Column:
+    """Maximal runs of non-space characters; 0 for empty text, null for null.
+
+    ``compat=True`` counts the pieces of a split on single spaces instead, as
+    the legacy export did: doubled and edge spaces add empty words and an
+    empty text is one word.
+    """
+    c = _col(cleaned)
+    if compat:
+        return F.size(F.split(c, " ", -1)).cast("int")
+    return F.regexp_count(c, F.lit("[^ ]+")).cast("int")
 
 
-def url_count(text) -> Column:
-    """Non-overlapping ``http(s)://`` links followed by non-white-space characters."""
-    return F.regexp_count(_col(text), F.lit(URL)).cast("int")
+def url_count(text, compat: bool = False) -> Column:
+    """Non-overlapping ``http(s)://`` links followed by non-white-space characters.
+
+    ``compat=True`` gives the legacy export's figure, the number of pieces of
+    a split on links, which is one more than the number of links.
+    """
+    c = _col(text)
+    n = F.regexp_count(c, F.lit(URL)).cast("int")
+    return n + 1 if compat else n
 
 
 def caps_word_count(text) -> Column:

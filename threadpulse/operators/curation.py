@@ -27,10 +27,17 @@ from threadpulse.sources.snapshots import distinct_snapshots, flatten_listings
 SECONDS_PER_YEAR = 365 * 86400
 
 
-def top_priority_communities(communities: DataFrame) -> DataFrame:
-    """Every community tied at the highest stored priority; empty in, empty out."""
-    top = communities.select(F.max("priority")).scalar()
-    return communities.filter(F.col("priority") == top).select("name", "priority")
+def top_priority_communities(communities: DataFrame, prefer: str = "highest") -> DataFrame:
+    """Every community tied at the highest stored priority; empty in, empty out.
+
+    ``prefer="lowest"`` visits the communities tied at the lowest tier instead,
+    which puts the communities that are still collecting first.
+    """
+    if prefer not in ("highest", "lowest"):
+        raise ValueError("prefer must be 'highest' or 'lowest'")
+    extreme = F.max("priority") if prefer == "highest" else F.min("priority")
+    target = communities.select(extreme).scalar()
+    return communities.filter(F.col("priority") == target).select("name", "priority")
 
 
 def community_status(communities: DataFrame) -> DataFrame:

@@ -119,9 +119,19 @@ def posts_without_comments(posts: DataFrame, comments: DataFrame) -> DataFrame:
             .join(comments.select("post_id"), "post_id", "left_anti"))
 
 
-def pending_comments(comments: DataFrame) -> DataFrame:
-    """The scoring backlog: unlabelled comments with their raw body."""
-    return comments.filter(F.col("pred_label").isNull()).select("comment_id", "body")
+def pending_comments(comments: DataFrame, limit: int | None = None) -> DataFrame:
+    """The scoring backlog: unlabelled comments with their raw body.
+
+    With ``limit``, the first ``limit`` by comment id (a deterministic slice of
+    the backlog for one scoring cycle); the whole backlog otherwise.
+    """
+    pending = comments.filter(F.col("pred_label").isNull()).select("comment_id", "body")
+    return pending if limit is None else pending.orderBy("comment_id").limit(limit)
+
+
+def community_post_ids(posts: DataFrame) -> DataFrame:
+    """Stored post ids per community: the collector's seen-id list."""
+    return posts.select("subreddit_name", "post_id")
 
 
 def comment_sentiment(comments: DataFrame, posts: DataFrame) -> DataFrame:

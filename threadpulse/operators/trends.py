@@ -169,3 +169,15 @@ def trend_long(trend: DataFrame) -> DataFrame:
         .unpivot(["subreddit_name", "bucket", "bucket_label"],
                  ["positive", "neutral", "negative"], "sentiment", "score")
     )
+
+
+def in_chronological_order(trend: DataFrame, series_cols=("subreddit_name",),
+                           order_col: str = "bucket") -> DataFrame:
+    """Rows of each series in time order inside every partition.
+
+    A local sort after hash-partitioning on the series keys: each series is
+    contiguous and chronological in whatever is written next, without the
+    range shuffle a total ``orderBy`` would need.
+    """
+    return (trend.repartition(*series_cols)
+            .sortWithinPartitions(*series_cols, order_col))

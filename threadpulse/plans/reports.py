@@ -50,6 +50,11 @@ def pending_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return op.pending_comments(tables.comments(spark, tables_dir))
 
 
+def community_post_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored post ids per community, the list a collector checks before admitting."""
+    return op.community_post_ids(tables.posts(spark, tables_dir))
+
+
 def comment_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled comments with their community, label, scores and time."""
     return op.comment_sentiment(tables.comments(spark, tables_dir), tables.posts(spark, tables_dir))

@@ -64,7 +64,8 @@ def trend_report(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_OF,
                  output_path: str | None = None) -> DataFrame:
     """Dashboard export: every grain of every community, with moving averages,
     written as JSON records that keep null fields; returns the records read back."""
-    report = op.trend_report(*_inputs(spark, tables_dir), as_of)
+    report = op.in_chronological_order(op.trend_report(*_inputs(spark, tables_dir), as_of),
+                                       ("subreddit_name", "grain"))
     path = output_path or work_dir(spark, "trend_report")
     exports.write_json_records(report, path)
     return exports.read_json_records(spark, path, report.schema)
