@@ -33,5 +33,5 @@ WITH cnt AS MATERIALIZED (
   SELECT *, row_number() OVER (PARTITION BY fetched_at, subreddit_name ORDER BY type_rank, listing_rank) AS pick
   FROM firsts WHERE hit = 1
 )
-SELECT fetched_at, subreddit_name, CAST(pick AS INTEGER) AS pick, post_id, fetch_type, listing_rank
+SELECT timezone('UTC', fetched_at) AS fetched_at, subreddit_name, CAST(pick AS INTEGER) AS pick, post_id, fetch_type, listing_rank
 FROM picks WHERE pick <= 2

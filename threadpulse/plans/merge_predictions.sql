@@ -10,7 +10,7 @@ WITH p AS (
   SELECT *, CASE WHEN ns >= us AND ns >= ps THEN 'negative' WHEN us >= ps THEN 'neutral'
                  ELSE 'positive' END AS label FROM s
 )
-SELECT c.comment_id, c.post_id, c.author, c.body, c.score, c.created_utc, c.created_datetime,
+SELECT c.comment_id, c.post_id, c.author, c.body, c.score, c.created_utc, timezone('UTC', c.created_datetime) AS created_datetime,
        CASE WHEN l.comment_id IS NULL THEN c.negative_score ELSE l.ns END AS negative_score,
        CASE WHEN l.comment_id IS NULL THEN c.neutral_score ELSE l.us END AS neutral_score,
        CASE WHEN l.comment_id IS NULL THEN c.positive_score ELSE l.ps END AS positive_score,

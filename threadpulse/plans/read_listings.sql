@@ -6,6 +6,6 @@ u AS (
        unnest(posts) AS p
 FROM s
 )
-SELECT snapshot_id, fetched_at, subreddit, fetch_type, listing_rank, p.id AS post_id, p.title, p.author,
+SELECT snapshot_id, timezone('UTC', fetched_at) AS fetched_at, subreddit, fetch_type, listing_rank, p.id AS post_id, p.title, p.author,
        p.score, p.created_utc
 FROM u
