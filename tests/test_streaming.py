@@ -83,3 +83,75 @@ def test_completed_batch_partition_is_not_rewritten(spark, scratch_dir):
     assert common.write_batch(first, root, 0)
     assert not common.write_batch(spark.createDataFrame([("b",)], "k string"), root, 0)
     assert [r["k"] for r in spark.read.parquet(root).collect()] == ["a"]
+
+
+def test_listing_stream_keeps_quota_when_a_cycle_spans_batches(spark, scratch_dir):
+    from threadpulse.streaming import listing_ingest
+
+    communities = frames.communities(spark, [("Com", 0)])
+    base = frames.posts(spark, [("old", "com", "hot")])
+    now = 10 * DAY
+
+    def items(*ids):
+        return [(i, "t", None, 1, float(now - DAY)) for i in ids]
+
+    waves = [
+        frames.listings(spark, [(1, now, "Com", "rising", items("a", "b", "c")),
+                                (2, now + 600, "Com", "hot", items("a", "x"))]),
+        frames.listings(spark, [(3, now, "Com", "top", items("d", "e")),
+                                (4, now + 600, "Com", "top", items("x", "y", "z"))]),
+    ]
+    landing, ckpt, out = (os.path.join(scratch_dir, d) for d in ("landing", "ckpt", "out"))
+    for i, wave in enumerate(waves):
+        _land(wave, f"{landing}/w{i}")
+        listing_ingest.run(spark, f"{landing}/w*", communities, base, out, ckpt)
+    admitted = listing_ingest.posts_table(spark, base.limit(0), f"{out}/posts")
+    ids = [r["post_id"] for r in admitted.collect()]
+    assert len(ids) == len(set(ids))
+    log = spark.read.parquet(f"{out}/admissions")
+    per_cycle = {r["fetched_at"]: r["count"] for r in log.groupBy("fetched_at").count().collect()}
+    assert all(n <= 2 for n in per_cycle.values())
+    # The later cycle's pick of "a" loses to the earlier cycle and still uses
+    # quota, so that cycle has no quota left for "y" when its second half lands.
+    assert sorted(ids) == ["a", "b", "x"]
+    assert admitted.filter(F.col("author") != "none").count() == 0
+
+
+def test_thread_stream_inserts_each_comment_once(spark, scratch_dir):
+    from threadpulse.streaming import thread_ingest
+
+    def item(cid, author="u", body="b", post="p1"):
+        return (cid, "comment", f"t3_{post}", author, body, 1, 5.9)
+
+    base = frames.comments(spark, [("stored", "p1", 1, None, None, None, None)])
+    known = frames.posts(spark, [("p1", "c", "hot")]).select("post_id")
+    waves = [
+        frames.threads(spark, [(1, 10, "p1", [item("stored"), item("n1"), item("n2", body=None)]),
+                               (2, 10, "ghost", [item("g1", post="ghost")])]),
+        frames.threads(spark, [(3, 20, "p1", [item("n1"), item("n3")]),
+                               (1, 10, "p1", [item("stored"), item("n1"), item("n2", body=None)])]),
+    ]
+    landing, ckpt, out = (os.path.join(scratch_dir, d) for d in ("landing", "ckpt", "out"))
+    for i, wave in enumerate(waves):
+        _land(wave, f"{landing}/w{i}")
+        thread_ingest.run(spark, f"{landing}/w*", base, known, out, ckpt)
+    added = thread_ingest.comments_table(spark, base.limit(0), f"{out}/comments")
+    assert sorted(r["comment_id"] for r in added.collect()) == ["n1", "n3"]
+    assert {r["created_utc"] for r in added.collect()} == {5}
+    reasons = {(r["comment_id"], r["reason"]) for r in spark.read.parquet(f"{out}/quarantine").collect()}
+    assert ("g1", "missing_parent") in reasons and ("n2", "null_field") in reasons
+
+
+def test_score_stream_scores_only_new_unlabelled_comments(spark, scratch_dir):
+    from threadpulse.functions.scorers import LexiconSentimentScorer
+    from threadpulse.streaming import score
+
+    waves = [frames.comments(spark, [("a", "p", 1, None, None, None, None, "great"),
+                                     ("b", "p", 1, 0.1, 0.1, 0.8, "positive", "awful")]),
+             frames.comments(spark, [("c", "p", 1, None, None, None, None, "awful")])]
+    landing, ckpt, out = (os.path.join(scratch_dir, d) for d in ("landing", "ckpt", "out"))
+    for i, wave in enumerate(waves):
+        _land(wave, f"{landing}/w{i}")
+        score.run(spark, f"{landing}/w*", out, ckpt, LexiconSentimentScorer)
+    got = {r["comment_id"]: r["pred_label"] for r in spark.read.parquet(out).collect()}
+    assert got == {"a": "positive", "c": "negative"}
