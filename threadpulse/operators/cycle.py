@@ -8,7 +8,7 @@ latest landed thread, and admit its capped valid comments, insert-only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadpulse.config import DUPLICATE_KEY, INSERTED, NULL_FIELD
@@ -41,10 +41,17 @@ def admit_posts(listing_snapshots: DataFrame, communities: DataFrame, posts: Dat
 
 
 def latest_threads(thread_snapshots: DataFrame, post_ids: DataFrame) -> DataFrame:
-    """Each listed post's most recently fetched thread (ties by snapshot id)."""
+    """Each listed post's most recently fetched thread (ties by snapshot id).
+
+    ``max_by`` combines map-side, so a thread fetched many times contributes
+    one candidate per map task to the shuffle, not every copy of its array.
+    """
     snaps = thread_snapshots.join(post_ids.select("post_id").distinct(), "post_id", "left_semi")
-    w = Window.partitionBy("post_id").orderBy(F.desc("fetched_at"), F.desc("snapshot_id"))
-    return snaps.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
+    rest = [c for c in snaps.columns if c != "post_id"]
+    return (snaps.groupBy("post_id")
+            .agg(F.max_by(F.struct(*rest), F.struct("fetched_at", "snapshot_id")).alias("_t"))
+            .select("post_id", "_t.*")
+            .select(*snaps.columns))
 
 
 def admit_comments(thread_snapshots: DataFrame, posts: DataFrame, comments: DataFrame) -> DataFrame:

@@ -11,15 +11,32 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Session settings the jobs are designed for. Shuffle partitions are set high
+# enough for the largest stage (about 128 MB each at the largest input) and
+# adaptive execution coalesces them for the small stages; skewed join
+# partitions are split at run time; broadcasts happen only under the runtime
+# size threshold, after the build side's real size is known.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
 }
 
 
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 128 * 1024 * 1024,
+                           minimum: int = 200) -> int:
+    """Shuffle partitions for a job reading ``input_bytes``: enough that the
+    largest shuffle's partitions stay near ``target_bytes`` (adaptive execution
+    merges them back for small stages). 100 TB gives about 800,000."""
+    return max(minimum, -(-input_bytes // target_bytes))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
