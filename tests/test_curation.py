@@ -19,7 +19,7 @@ def test_priority_tiers(spark):
 def test_top_priority_keeps_every_tie_and_empty_stays_empty(spark):
     communities = frames.communities(spark, [("x", 2), ("y", 2), ("z", 0)])
     assert sorted(r["name"] for r in curation.top_priority_communities(communities).collect()) == ["x", "y"]
-    assert curation.top_priority_communities(communities.limit(0)).count() == 0
+    assert curation.top_priority_communities(communities.filter("false")).count() == 0
 
 
 def test_thread_cap_applies_before_author_filter(spark):

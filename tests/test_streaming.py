@@ -105,7 +105,7 @@ def test_listing_stream_keeps_quota_when_a_cycle_spans_batches(spark, scratch_di
     for i, wave in enumerate(waves):
         _land(wave, f"{landing}/w{i}")
         listing_ingest.run(spark, f"{landing}/w*", communities, base, out, ckpt)
-    admitted = listing_ingest.posts_table(spark, base.limit(0), f"{out}/posts")
+    admitted = listing_ingest.admitted_posts(spark, f"{out}/posts")
     ids = [r["post_id"] for r in admitted.collect()]
     assert len(ids) == len(set(ids))
     log = spark.read.parquet(f"{out}/admissions")
@@ -135,7 +135,7 @@ def test_thread_stream_inserts_each_comment_once(spark, scratch_dir):
     for i, wave in enumerate(waves):
         _land(wave, f"{landing}/w{i}")
         thread_ingest.run(spark, f"{landing}/w*", base, known, out, ckpt)
-    added = thread_ingest.comments_table(spark, base.limit(0), f"{out}/comments")
+    added = thread_ingest.inserted_comments(spark, f"{out}/comments")
     assert sorted(r["comment_id"] for r in added.collect()) == ["n1", "n3"]
     assert {r["created_utc"] for r in added.collect()} == {5}
     reasons = {(r["comment_id"], r["reason"]) for r in spark.read.parquet(f"{out}/quarantine").collect()}

@@ -189,7 +189,7 @@ def keyword_posts(posts: DataFrame, keywords: Iterable[str]) -> DataFrame:
     words = sorted({k.strip().lower() for k in keywords if k and k.strip()})
     if not words:
         return posts.select("post_id", "subreddit_name",
-                            F.array().cast("array<string>").alias("matched")).limit(0)
+                            F.array().cast("array<string>").alias("matched")).filter(F.lit(False))
     title = F.lower(F.col("title"))
     matched = F.filter(F.array(*[F.lit(w) for w in words]), lambda k: title.contains(k))
     return (posts.select("post_id", "subreddit_name", matched.alias("matched"))

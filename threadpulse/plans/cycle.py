@@ -28,9 +28,15 @@ def current_posts(spark, base: DataFrame, root: str) -> DataFrame:
     return base.select(*[f.name for f in schemas.POSTS.fields]).unionByName(added)
 
 
-def current_comments(spark, base: DataFrame, root: str) -> DataFrame:
+def stored_comments(spark, base: DataFrame, root: str) -> DataFrame:
+    """Base comments plus the comments earlier cycles inserted (scores as stored)."""
     added = common.read_batches(spark, f"{root}/comments", schemas.COMMENTS).drop(common.BATCH_COL)
-    stored = base.select(*[f.name for f in schemas.COMMENTS.fields]).unionByName(added)
+    return base.select(*[f.name for f in schemas.COMMENTS.fields]).unionByName(added)
+
+
+def current_comments(spark, base: DataFrame, root: str) -> DataFrame:
+    """Stored comments with every cycle's scores merged in."""
+    stored = stored_comments(spark, base, root)
     scores = common.read_batches(spark, f"{root}/scores", scoring_schema())
     latest = common.latest_by_key(scores, ["comment_id"]).drop(common.BATCH_COL)
     return scoring.merge_scores(stored, latest)
@@ -47,7 +53,7 @@ def run_cycle(spark: SparkSession, tables_dir: str, root: str, cycle: int,
     returns its report (cycle, target, id, outcome)."""
     communities = tables.communities(spark, tables_dir)
     posts = current_posts(spark, tables.posts(spark, tables_dir), root)
-    comments = current_comments(spark, tables.comments(spark, tables_dir), root)
+    comments = stored_comments(spark, tables.comments(spark, tables_dir), root)
     post_report = op.admit_posts(tables.listing_snapshots(spark, tables_dir), communities, posts)
     common.write_batch(post_report, f"{root}/post_report", cycle)
     post_report = common.read_batches(spark, f"{root}/post_report", post_report.schema).filter(

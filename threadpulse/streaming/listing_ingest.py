@@ -32,10 +32,15 @@ ADMISSIONS = T.StructType([
 ])
 
 
+def admitted_posts(spark: SparkSession, admitted_root: str) -> DataFrame:
+    """Every post the stream has admitted so far."""
+    return common.read_batches(spark, admitted_root, schemas.POSTS).drop(common.BATCH_COL)
+
+
 def posts_table(spark: SparkSession, base: DataFrame, admitted_root: str) -> DataFrame:
     """Stored posts: the base table plus every streamed admission."""
-    added = common.read_batches(spark, admitted_root, schemas.POSTS).drop(common.BATCH_COL)
-    return base.select(*[f.name for f in schemas.POSTS.fields]).unionByName(added)
+    return base.select(*[f.name for f in schemas.POSTS.fields]).unionByName(
+        admitted_posts(spark, admitted_root))
 
 
 def run(spark: SparkSession, landing: str, communities: DataFrame, base_posts: DataFrame,

@@ -17,10 +17,15 @@ from threadpulse.operators import maintenance
 from threadpulse.streaming import common
 
 
+def inserted_comments(spark: SparkSession, inserted_root: str) -> DataFrame:
+    """Every comment the stream has inserted so far."""
+    return common.read_batches(spark, inserted_root, schemas.COMMENTS).drop(common.BATCH_COL)
+
+
 def comments_table(spark: SparkSession, base: DataFrame, inserted_root: str) -> DataFrame:
     """Stored comments: the base table plus every streamed insert."""
-    added = common.read_batches(spark, inserted_root, schemas.COMMENTS).drop(common.BATCH_COL)
-    return base.select(*[f.name for f in schemas.COMMENTS.fields]).unionByName(added)
+    return base.select(*[f.name for f in schemas.COMMENTS.fields]).unionByName(
+        inserted_comments(spark, inserted_root))
 
 
 def run(spark: SparkSession, landing: str, base_comments: DataFrame, known_posts: DataFrame,
