@@ -55,3 +55,10 @@ def test_binned_kde_matches_brute_force(spark, n):
 def test_kde_is_null_for_single_value(spark):
     df = spark.createDataFrame([("s", 0.4)], "sentiment string, value double")
     assert {r["density"] for r in distributions.gaussian_kde(df).collect()} == {None}
+
+
+def test_kde_keeps_full_grid_without_labelled_comments(spark):
+    comments = frames.comments(spark, [("a", "p", 1, None, None, None, None)])
+    rows = distributions.score_kde(comments).collect()
+    assert len(rows) == 303
+    assert {(r["n"], r["density"], r["bandwidth"]) for r in rows} == {(0, None, None)}

@@ -76,8 +76,8 @@ def score_density(comments: DataFrame, n_bins: int = 50) -> DataFrame:
                        F.when(series_n > 0, F.col("n") / (series_n * F.lit(width))).alias("density"))
 
 
-def gaussian_kde(values: DataFrame, grid_steps: int = KDE_GRID_STEPS,
-                 summary_bins: int = KDE_SUMMARY_BINS) -> DataFrame:
+def gaussian_kde(values: DataFrame, series: tuple[str, ...] | None = None,
+                 grid_steps: int = KDE_GRID_STEPS, summary_bins: int = KDE_SUMMARY_BINS) -> DataFrame:
     """Gaussian kernel density of each ``sentiment`` series of ``value`` on the
     grid 0, 1/steps, ..., 1, with Scott's bandwidth ``h = s * n^(-1/5)``.
 
@@ -86,18 +86,19 @@ def gaussian_kde(values: DataFrame, grid_steps: int = KDE_GRID_STEPS,
     exact mean with a second-order correction for its spread, so the error is
     far below a part in a thousand; ``n`` and ``h`` are exact, the sample
     variance being combined from the bins with the parallel-variance formula.
-    Density is null when ``n < 2`` or ``h = 0``.
+    Density is null when ``n < 2`` or ``h = 0``. With ``series`` given, every
+    series has its full grid even without values (``n`` 0, null bandwidth).
     """
     vals = values.filter(F.col("value").isNotNull())
     bins = (vals.withColumn("b", F.floor(F.col("value") * summary_bins))
             .groupBy("sentiment", "b")
             .agg(F.count(F.lit(1)).alias("nb"), F.avg("value").alias("mb"),
                  F.var_pop("value").alias("vb")))
-    series = Window.partitionBy("sentiment")
-    n = F.sum("nb").over(series)
+    per_series = Window.partitionBy("sentiment")
+    n = F.sum("nb").over(per_series)
     with_mean = bins.withColumn("n", n).withColumn(
-        "gm", F.sum(F.col("nb") * F.col("mb")).over(series) / F.col("n"))
-    m2 = F.sum(F.col("nb") * F.col("vb") + F.col("nb") * (F.col("mb") - F.col("gm")) ** 2).over(series)
+        "gm", F.sum(F.col("nb") * F.col("mb")).over(per_series) / F.col("n"))
+    m2 = F.sum(F.col("nb") * F.col("vb") + F.col("nb") * (F.col("mb") - F.col("gm")) ** 2).over(per_series)
     with_h = with_mean.withColumn(
         "bandwidth",
         F.when(F.col("n") >= 2, F.sqrt(m2 / (F.col("n") - 1)) * F.pow(F.col("n"), F.lit(-0.2))))
@@ -107,20 +108,26 @@ def gaussian_kde(values: DataFrame, grid_steps: int = KDE_GRID_STEPS,
     u = (F.col("i") / F.lit(float(grid_steps)) - F.col("mb")) / h
     term = F.col("nb") * F.exp(-u * u / 2) * (1 + 0.5 * F.col("vb") * (u * u - 1) / (h * h))
     norm = F.col("n") * h * F.lit(math.sqrt(2 * math.pi))
-    return (points.groupBy("sentiment", "i")
+    sums = (points.groupBy("sentiment", "i")
             .agg(F.first("n").alias("n"), F.first("bandwidth").alias("bandwidth"),
-                 F.sum(F.when(h > 0, term)).alias("kernel_sum"))
-            .select("sentiment", (F.col("i") / F.lit(float(grid_steps))).alias("x"), "n", "bandwidth",
-                    F.when((F.col("n") >= 2) & (F.col("bandwidth") > 0),
-                           F.col("kernel_sum") / norm).alias("density")))
+                 F.sum(F.when(h > 0, term)).alias("kernel_sum")))
+    if series is not None:
+        grid = (values.sparkSession.range(1)
+                .select(F.explode(F.array(*[F.lit(s) for s in series])).alias("sentiment"))
+                .select("sentiment", F.explode(F.sequence(F.lit(0), F.lit(grid_steps))).alias("i")))
+        sums = (grid.join(sums, ["sentiment", "i"], "left")
+                .withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("long")))
+    return sums.select("sentiment", (F.col("i") / F.lit(float(grid_steps))).alias("x"), "n", "bandwidth",
+                       F.when((F.col("n") >= 2) & (F.col("bandwidth") > 0),
+                              F.col("kernel_sum") / norm).alias("density"))
 
 
 def score_kde(comments: DataFrame) -> DataFrame:
     """Gaussian density of each probability column over all labelled comments."""
     labelled = comments.filter(F.col("pred_label").isNotNull())
-    return gaussian_kde(_long(labelled, [], SCORE_COLUMNS))
+    return gaussian_kde(_long(labelled, [], SCORE_COLUMNS), SCORE_COLUMNS)
 
 
 def post_mean_kde(scored_posts: DataFrame) -> DataFrame:
     """Gaussian density of each per-post mean over posts that have means."""
-    return gaussian_kde(_long(scored_posts, [], POST_MEAN_COLUMNS))
+    return gaussian_kde(_long(scored_posts, [], POST_MEAN_COLUMNS), POST_MEAN_COLUMNS)
