@@ -141,7 +141,7 @@ def balanced_walk(listing_snapshots: DataFrame, communities: DataFrame, posts: D
                   quota: int = POSTS_PER_COMMUNITY_PER_CYCLE,
                   types: Iterable[str] = ROTATION_TYPES) -> DataFrame:
     """The admitted posts of :func:`balanced_post_sample` with the
-    ``snapshot_id`` each was taken from."""
+    ``snapshot_id`` each was taken from and the listed ``item`` itself."""
     types = tuple(types)
     order = fetch_type_order(communities, posts, types).select(
         "subreddit_name", "fetch_type", "type_rank")
@@ -155,7 +155,7 @@ def balanced_walk(listing_snapshots: DataFrame, communities: DataFrame, posts: D
                      F.explode("first.items").alias("item"))
              .select("fetched_at", "subreddit_name", "fetch_type", "type_rank", "snapshot_id",
                      F.col("item.listing_rank").alias("listing_rank"),
-                     F.lower("item.id").alias("post_id")))
+                     F.lower("item.id").alias("post_id"), "item"))
     unseen = items.join(posts.select("subreddit_name", "post_id"),
                         ["subreddit_name", "post_id"], "left_anti")
     walk = Window.partitionBy("fetched_at", "subreddit_name").orderBy("type_rank", "listing_rank")
@@ -164,7 +164,7 @@ def balanced_walk(listing_snapshots: DataFrame, communities: DataFrame, posts: D
     return (unseen.withColumn("hit", F.row_number().over(first_hit)).filter(F.col("hit") == 1)
             .withColumn("pick", F.row_number().over(walk)).filter(F.col("pick") <= quota)
             .select("fetched_at", "subreddit_name", F.col("pick").cast("int").alias("pick"),
-                    "post_id", "fetch_type", "listing_rank", "snapshot_id"))
+                    "post_id", "fetch_type", "listing_rank", "snapshot_id", "item"))
 
 
 def balanced_post_sample(listing_snapshots: DataFrame, communities: DataFrame, posts: DataFrame,
@@ -180,7 +180,7 @@ def balanced_post_sample(listing_snapshots: DataFrame, communities: DataFrame, p
     admitted. Columns: fetched_at, subreddit_name, pick, post_id, fetch_type,
     listing_rank.
     """
-    return balanced_walk(listing_snapshots, communities, posts, quota, types).drop("snapshot_id")
+    return balanced_walk(listing_snapshots, communities, posts, quota, types).drop("snapshot_id", "item")
 
 
 def keyword_posts(posts: DataFrame, keywords: Iterable[str]) -> DataFrame:

@@ -27,11 +27,9 @@ def admit_posts(listing_snapshots: DataFrame, communities: DataFrame, posts: Dat
     """Posts admitted this cycle, with outcome: stored-post columns plus ``outcome``."""
     visited = curation.top_priority_communities(communities)
     snaps = latest_cycle_snapshots(listing_snapshots, visited)
-    picks = curation.balanced_walk(snaps, communities, posts)
-    items = maintenance.listing_post_candidates(snaps).select(
-        "snapshot_id", "listing_rank", "title", "author", "score", "created_utc", "created_datetime")
+    rows = maintenance.walked_posts(curation.balanced_walk(snaps, communities, posts))
     taken = posts.select("post_id").distinct().withColumn("_taken", F.lit(True))
-    rows = picks.join(items, ["snapshot_id", "listing_rank"]).join(taken, "post_id", "left")
+    rows = rows.join(taken, "post_id", "left")
     outcome = (F.when(F.col("title").isNull() | F.col("score").isNull() | F.col("created_utc").isNull(),
                       F.lit(NULL_FIELD))
                .when(F.col("_taken").isNotNull(), F.lit(DUPLICATE_KEY))

@@ -52,18 +52,33 @@ def insert_communities(communities: DataFrame, candidates: DataFrame) -> tuple[D
     return communities.select("name", "priority").unionByName(new_rows), report
 
 
+def post_columns(post_id, title, author, score, created_utc, fetch_type, subreddit) -> list:
+    """A listed item as stored-post columns: ids, text, community and type
+    lower-cased, a missing author as ``none``, time truncated to seconds."""
+    epoch = created_utc.cast("long")
+    return [F.lower(post_id).alias("post_id"), F.lower(title).alias("title"),
+            F.lower(F.coalesce(author, F.lit("none"))).alias("author"),
+            score.alias("score"), epoch.alias("created_utc"),
+            F.timestamp_seconds(epoch).alias("created_datetime"),
+            F.lower(fetch_type).alias("fetch_type"), F.lower(subreddit).alias("subreddit_name")]
+
+
 def listing_post_candidates(listing_snapshots: DataFrame) -> DataFrame:
-    """Listed items projected to stored-post columns: ids, text, community and
-    type lower-cased, a missing author as ``none``, time truncated to seconds."""
-    epoch = F.col("created_utc").cast("long")
+    """Every listed item projected to stored-post columns (see :func:`post_columns`)."""
     return flatten_listings(listing_snapshots).select(
         "snapshot_id", "fetched_at", "listing_rank",
-        F.lower("post_id").alias("post_id"), F.lower("title").alias("title"),
-        F.lower(F.coalesce(F.col("author"), F.lit("none"))).alias("author"),
-        "score", epoch.alias("created_utc"),
-        F.timestamp_seconds(epoch).alias("created_datetime"),
-        F.lower("fetch_type").alias("fetch_type"),
-        F.lower("subreddit").alias("subreddit_name"))
+        *post_columns(F.col("post_id"), F.col("title"), F.col("author"), F.col("score"),
+                      F.col("created_utc"), F.col("fetch_type"), F.col("subreddit")))
+
+
+def walked_posts(picks: DataFrame) -> DataFrame:
+    """Posts picked by a balanced walk, as stored-post columns plus the walk's
+    fetched_at and pick."""
+    item = F.col("item")
+    return picks.select(
+        "fetched_at", "pick",
+        *post_columns(F.col("post_id"), item["title"], item["author"], item["score"],
+                      item["created_utc"], F.col("fetch_type"), F.col("subreddit_name")))
 
 
 def insert_listing_posts(listing_snapshots: DataFrame, communities: DataFrame,

@@ -62,9 +62,7 @@ def run(spark: SparkSession, landing: str, communities: DataFrame, base_posts: D
                  .join(used, ["fetched_at", "subreddit_name"], "left")
                  .filter(F.col("pick") <= F.lit(quota) - F.coalesce(F.col("_used"), F.lit(0)))
                  .drop("_used"))
-        items = maintenance.listing_post_candidates(batch).select(
-            "snapshot_id", "listing_rank", "title", "author", "score", "created_utc", "created_datetime")
-        rows = picks.join(items, ["snapshot_id", "listing_rank"])
+        rows = maintenance.walked_posts(picks)
         taken = stored.select("post_id").distinct().withColumn("_taken", F.lit(True))
         first_claim = Window.partitionBy("post_id").orderBy("fetched_at", "subreddit_name", "pick")
         rows = (rows.join(taken, "post_id", "left")
