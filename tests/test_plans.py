@@ -3,6 +3,10 @@ paths stay in the JVM, comments are aggregated before the join."""
 
 from __future__ import annotations
 
+import importlib
+
+import pytest
+
 from threadpulse.plans import reports, trends
 
 
@@ -33,3 +37,22 @@ def test_comments_are_aggregated_per_post_before_joining_posts(spark, sf001):
 def test_top_k_per_community_uses_group_limit(spark, sf001):
     optimized = reports.most_commented_posts(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "WindowGroupLimit" in optimized
+
+
+PURE_JOBS = [
+    ("trends", "hourly_sentiment"), ("trends", "monthly_sentiment_ma"), ("trends", "trend_long"),
+    ("reports", "post_features"), ("reports", "sentiment_summary"), ("reports", "community_overview"),
+    ("reports", "diverging_counts"), ("distributions", "score_histogram"),
+    ("distributions", "score_kde"), ("distributions", "post_mean_kde"), ("distributions", "score_density"),
+    ("curation", "balanced_post_sample"), ("curation", "admitted_thread_comments"),
+    ("curation", "listing_head"), ("curation", "unseen_posts"), ("cleaning", "caps_word_count"),
+    ("cleaning", "post_preview"), ("scoring", "label_from_logits"),
+]
+
+
+@pytest.mark.parametrize("module, job", PURE_JOBS)
+def test_no_python_evaluation_outside_scoring(spark, sf0001, module, job):
+    fn = getattr(importlib.import_module(f"threadpulse.plans.{module}"), job)
+    plan = _plan(fn(spark, sf0001))
+    for node in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
+        assert node not in plan, (job, node)
