@@ -52,3 +52,18 @@ def test_emotion_columns(spark):
     assert sum(row[label] for label in scorer.labels) == pytest.approx(1.0)
     assert max(scorer.labels, key=lambda label: row[label]) in {"joy", "gratitude"}
     assert np.isfinite(row["joy"])
+
+
+def test_column_lexicon_equals_arrow_lexicon(spark, sf0001):
+    from threadpulse.sources import tables
+
+    comments = tables.comments(spark, sf0001)
+    extra = frames.comments(spark, [(f"x{i}", "p", 1, None, None, None, None, t)
+                                    for i, t in enumerate(TEXTS + ["not not good", "Don't hate İt", None])])
+    both = comments.unionByName(extra.withColumn("body", extra.body))
+    arrow = {r["comment_id"]: r["logits"] for r in
+             scoring.score_texts(both, LexiconSentimentScorer).collect()}
+    column = {r["comment_id"]: r["logits"] for r in scoring.lexicon_sentiment(both).collect()}
+    assert arrow.keys() == column.keys()
+    for cid, logits in column.items():
+        assert logits == pytest.approx(arrow[cid]), cid

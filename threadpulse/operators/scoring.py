@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from threadpulse.config import SCORE_COLUMNS
+from threadpulse.functions.lexicon import lexicon_logits
 from threadpulse.functions.sentiment import score_columns_from_logits, softmax
 
 SCORED_COLUMNS = (*SCORE_COLUMNS, "pred_label")
@@ -102,6 +103,13 @@ def score_sentiment(comments: DataFrame, scorer_factory: Callable, batch_size: i
         "comment_id", "logits", *score_columns_from_logits("logits"))
 
 
+def lexicon_sentiment(comments: DataFrame) -> DataFrame:
+    """The lexicon stand-in scorer evaluated as column expressions: logits,
+    probabilities and label for every comment's raw body, with no Python."""
+    return comments.select("comment_id", lexicon_logits("body").alias("logits")).select(
+        "comment_id", "logits", *score_columns_from_logits("logits"))
+
+
 def score_pending(comments: DataFrame, scorer_factory: Callable, batch_size: int = 32) -> DataFrame:
     """Scores for the comments that have no label yet (the backlog only)."""
     pending = comments.filter(F.col("pred_label").isNull())

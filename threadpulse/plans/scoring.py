@@ -41,6 +41,11 @@ def score_sentiment(spark: SparkSession, tables_dir: str,
     return op.score_sentiment(tables.comments(spark, tables_dir), scorer_factory)
 
 
+def lexicon_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored comment scored by the lexicon stand-in, entirely in the JVM."""
+    return op.lexicon_sentiment(tables.comments(spark, tables_dir))
+
+
 def score_pending(spark: SparkSession, tables_dir: str,
                   scorer_factory: Callable = LexiconSentimentScorer,
                   output_path: str | None = None) -> DataFrame:
