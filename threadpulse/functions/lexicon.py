@@ -13,28 +13,30 @@ from pyspark.sql import functions as F
 
 from threadpulse.functions.scorers import NEGATIONS, NEGATIVE_WORDS, POSITIVE_WORDS
 
-TOKEN = "[a-z']+"
 
+def _word_pattern(words) -> str:
+    """A whole token equal to one of ``words`` (token boundaries as look-arounds)."""
+    return "(?<![a-z'])(?:" + "|".join(words) + ")(?![a-z'])"
 
-def _words(words) -> Column:
-    return F.array(*[F.lit(w) for w in words])
+
+def _negated_pattern(words) -> str:
+    """A negation token directly followed (across non-token characters) by one of ``words``."""
+    return "(?<![a-z'])(?:" + "|".join(NEGATIONS) + ")[^a-z']+(?:" + "|".join(words) + ")(?![a-z'])"
 
 
 def polarity_counts(text) -> tuple[Column, Column]:
-    """(positive, negative) word counts of a text, negations applied."""
+    """(positive, negative) word counts of a text, negations applied.
+
+    Four linear scans: every positive and negative word, and the ones right
+    after a negation, which count for the opposite side.
+    """
     t = F.col(text) if isinstance(text, str) else text
-    tokens = F.regexp_extract_all(F.lower(F.coalesce(t, F.lit(""))), F.lit(TOKEN), 0)
-    positive, negative, negations = _words(POSITIVE_WORDS), _words(NEGATIVE_WORDS), _words(NEGATIONS)
-
-    def signed(tok, i):
-        base = (F.when(F.array_contains(positive, tok), 1)
-                .when(F.array_contains(negative, tok), -1).otherwise(0))
-        after_negation = F.coalesce(F.array_contains(negations, F.get(tokens, i - 1)), F.lit(False))
-        return F.when(after_negation, -base).otherwise(base)
-
-    polarity = F.transform(tokens, signed)
-    return (F.size(F.filter(polarity, lambda p: p > 0)),
-            F.size(F.filter(polarity, lambda p: p < 0)))
+    low = F.lower(F.coalesce(t, F.lit("")))
+    pos_all = F.regexp_count(low, F.lit(_word_pattern(POSITIVE_WORDS)))
+    neg_all = F.regexp_count(low, F.lit(_word_pattern(NEGATIVE_WORDS)))
+    pos_negated = F.regexp_count(low, F.lit(_negated_pattern(POSITIVE_WORDS)))
+    neg_negated = F.regexp_count(low, F.lit(_negated_pattern(NEGATIVE_WORDS)))
+    return pos_all - pos_negated + neg_negated, neg_all - neg_negated + pos_negated
 
 
 def lexicon_logits(text) -> Column:

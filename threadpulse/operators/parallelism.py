@@ -1,0 +1,16 @@
+"""Core-level parallelism for CPU-bound text work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """At least one partition per core for CPU-bound row work (regexes over
+    whole texts, scoring). A small input stored as a single row group would
+    otherwise run in one task; inputs that already have that many partitions,
+    as every large input does, pass through unchanged with no shuffle."""
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
