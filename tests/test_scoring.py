@@ -67,3 +67,17 @@ def test_column_lexicon_equals_arrow_lexicon(spark, sf0001):
     assert arrow.keys() == column.keys()
     for cid, logits in column.items():
         assert logits == pytest.approx(arrow[cid]), cid
+
+
+def test_emotion_scores_equal_brute_force_softmax(spark):
+    texts = ["so happy, thanks, love it", "angry and sad", "", None, "wow wow surprised"]
+    comments = frames.comments(spark, [(f"c{i}", "p", 1, None, None, None, None, t)
+                                       for i, t in enumerate(texts)])
+    scorer = LexiconEmotionScorer()
+    got = {r["comment_id"]: r for r in
+           scoring.score_emotions(comments, LexiconEmotionScorer, scorer.labels).collect()}
+    logits = scorer(texts)
+    expected = np.exp(logits - logits.max(axis=1, keepdims=True))
+    expected = expected / expected.sum(axis=1, keepdims=True)
+    for i, row in enumerate(expected):
+        assert [got[f"c{i}"][label] for label in scorer.labels] == pytest.approx(list(row))

@@ -1,4 +1,4 @@
-"""The application's collection cycle and its collect-and-score main loop.
+"""The collection cycle and the collect-and-score main loop.
 
 Each cycle is a fresh run over the current tables: admit posts, admit
 comments, then score the backlog. Its appended rows and scores are written
@@ -23,7 +23,9 @@ from threadpulse.session import work_dir
 from threadpulse.sources import tables
 from threadpulse.streaming import common
 
+
 def current_posts(spark, base: DataFrame, root: str) -> DataFrame:
+    """Base posts plus the posts earlier cycles admitted."""
     added = common.read_batches(spark, f"{root}/posts", schemas.POSTS).drop(common.BATCH_COL)
     return base.select(*[f.name for f in schemas.POSTS.fields]).unionByName(added)
 
@@ -43,6 +45,7 @@ def current_comments(spark, base: DataFrame, root: str) -> DataFrame:
 
 
 def scoring_schema():
+    """Columns of a cycle's score partitions: the id and the four sentiment columns."""
     return T.StructType([T.StructField("comment_id", T.StringType())] +
                         [f for f in schemas.COMMENTS.fields if f.name in scoring.SCORED_COLUMNS])
 
