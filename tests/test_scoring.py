@@ -10,6 +10,7 @@ from threadpulse.functions.scorers import LexiconEmotionScorer, LexiconSentiment
 from threadpulse.operators import scoring
 
 
+# Made-up comment texts for the test.
 TEXTS = ["This is great, love it", "worst idea, so stupid", "not good", "", "plain words here",
          "GREAT great GREAT not bad"]
 

@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_json_records(df: DataFrame, path: str, mode: str = "overwrite") -> str:
-    """One JSON object per line, one file per partition, null fields kept."""
+def write_json_records(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
+    """One JSON object per line, one file per partition, null fields kept.
+
+    Refuses an existing ``path`` by default rather than replacing it.
+    """
     df.write.mode(mode).option("ignoreNullFields", "false").json(path)
     return path
 
