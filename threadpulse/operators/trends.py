@@ -46,6 +46,41 @@ def _grain_rows(grains, as_of_epoch, lookbacks):
     return F.filter(F.array(*entries), lambda e: e.isNotNull())
 
 
+SUM_COLUMNS = tuple(f"sum_{c}" for c, _ in _SCORES) + tuple(f"cnt_{c}" for c, _ in _SCORES)
+
+
+def sentiment_sums(labelled: DataFrame, posts: DataFrame, grain_rows) -> DataFrame:
+    """Additive sums per (community, grain, bucket): n_comments, the score sums
+    and their non-null counts. ``grain_rows`` is an array of (grain, bucket_s)
+    structs per comment. Comments are aggregated per post first, so the join
+    sees one row per post and bucket whatever the skew of busy posts."""
+    per_post = (
+        labelled.select("post_id", *[c for c, _ in _SCORES], F.inline(grain_rows))
+        .groupBy("post_id", "grain", "bucket_s")
+        .agg(F.count(F.lit(1)).alias("n"),
+             *[F.sum(c).alias(f"sum_{c}") for c, _ in _SCORES],
+             *[F.count(c).alias(f"cnt_{c}") for c, _ in _SCORES])
+    )
+    return (
+        per_post.join(posts.select("post_id", "subreddit_name"), "post_id")
+        .groupBy("subreddit_name", "grain", "bucket_s")
+        .agg(F.sum("n").alias("n_comments"), *[F.sum(c).alias(c) for c in SUM_COLUMNS])
+    )
+
+
+def means_from_sums(sums: DataFrame) -> DataFrame:
+    """The three plain means from :func:`sentiment_sums` columns (null scores skipped)."""
+    return sums.select("subreddit_name", "grain", "bucket_s", "n_comments",
+                       *[mean_of(f"sum_{c}", f"cnt_{c}").alias(m) for c, m in _SCORES])
+
+
+def all_grain_rows(grains: Iterable[str] = tb.GRAINS):
+    """(grain, bucket_s) of every grain for each comment, with no lookback."""
+    return F.array(*[F.struct(F.lit(g).alias("grain"),
+                              tb.bucket_start_seconds("created_utc", g).alias("bucket_s"))
+                     for g in grains])
+
+
 def sentiment_buckets(comments: DataFrame, posts: DataFrame, as_of,
                       grains: Iterable[str] = tb.GRAINS,
                       lookback_days: dict | None = None) -> DataFrame:
@@ -62,25 +97,8 @@ def sentiment_buckets(comments: DataFrame, posts: DataFrame, as_of,
     lookbacks = {**TREND_LOOKBACK_DAYS, **(lookback_days or {})}
     as_of_epoch = to_epoch_seconds(as_of)
     earliest = as_of_epoch - max(lookbacks[g] for g in grains) * tb.SECONDS_PER_DAY
-
-    per_post = (
-        recent_labelled(comments, earliest)
-        .select("post_id", *[c for c, _ in _SCORES],
-                F.inline(_grain_rows(grains, as_of_epoch, lookbacks)))
-        .groupBy("post_id", "grain", "bucket_s")
-        .agg(F.count(F.lit(1)).alias("n"),
-             *[F.sum(c).alias(f"sum_{c}") for c, _ in _SCORES],
-             *[F.count(c).alias(f"cnt_{c}") for c, _ in _SCORES])
-    )
-    return (
-        per_post.join(posts.select("post_id", "subreddit_name"), "post_id")
-        .groupBy("subreddit_name", "grain", "bucket_s")
-        .agg(F.sum("n").alias("n_comments"),
-             *[F.sum(f"sum_{c}").alias(f"sum_{c}") for c, _ in _SCORES],
-             *[F.sum(f"cnt_{c}").alias(f"cnt_{c}") for c, _ in _SCORES])
-        .select("subreddit_name", "grain", "bucket_s", "n_comments",
-                *[mean_of(f"sum_{c}", f"cnt_{c}").alias(m) for c, m in _SCORES])
-    )
+    labelled = recent_labelled(comments, earliest)
+    return means_from_sums(sentiment_sums(labelled, posts, _grain_rows(grains, as_of_epoch, lookbacks)))
 
 
 def mean_of(total, count) -> F.Column:

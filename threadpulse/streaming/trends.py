@@ -1,12 +1,13 @@
 """Streaming sentiment trends at every grain.
 
-Scored comments are joined to the posts table for their community and
-aggregated per (community, grain, bucket) in Spark's state store with no
-watermark and no lookback, so a late comment still updates its old bucket.
-Each batch writes the absolute aggregates of the keys it changed to its
-batch partition; the current bucket table takes, per key, the row of the
-latest batch. State survives restarts through the checkpoint, so nothing is
-counted twice.
+Each micro-batch of scored comments is aggregated per post and bucket,
+joined to the posts table for the community and aggregated per (community,
+grain, bucket) -- the same plan as the batch trends, with adaptive execution
+handling skew and broadcast inside the batch. The batch writes these additive
+sums to its own partition; the current bucket table sums every partition, so
+there is no watermark and no lookback, and a late comment still updates its
+old bucket. A replayed batch finds its partition complete and adds nothing,
+so restarts never double count.
 """
 
 from __future__ import annotations
@@ -16,8 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from threadpulse import schemas
-from threadpulse.functions import timebuckets as tb
-from threadpulse.operators.trends import mean_of
+from threadpulse.operators.trends import all_grain_rows, means_from_sums, sentiment_sums
 from threadpulse.streaming import common
 
 SUMS = T.StructType([
@@ -25,52 +25,34 @@ SUMS = T.StructType([
     T.StructField("grain", T.StringType()),
     T.StructField("bucket_s", T.LongType()),
     T.StructField("n_comments", T.LongType()),
-    T.StructField("sum_negative", T.DoubleType()),
-    T.StructField("sum_neutral", T.DoubleType()),
-    T.StructField("sum_positive", T.DoubleType()),
-    T.StructField("cnt_negative", T.LongType()),
-    T.StructField("cnt_neutral", T.LongType()),
-    T.StructField("cnt_positive", T.LongType()),
+    T.StructField("sum_negative_score", T.DoubleType()),
+    T.StructField("sum_neutral_score", T.DoubleType()),
+    T.StructField("sum_positive_score", T.DoubleType()),
+    T.StructField("cnt_negative_score", T.LongType()),
+    T.StructField("cnt_neutral_score", T.LongType()),
+    T.StructField("cnt_positive_score", T.LongType()),
 ])
 
+_KEYS = ("subreddit_name", "grain", "bucket_s")
+
 
 def bucket_table(spark: SparkSession, output_root: str) -> DataFrame:
-    """Current means per (community, grain, bucket)."""
-    latest = common.latest_by_key(common.read_batches(spark, output_root, SUMS),
-                                  ["subreddit_name", "grain", "bucket_s"])
-    return latest.select("subreddit_name", "grain", F.timestamp_seconds("bucket_s").alias("bucket"),
-                         "n_comments",
-                         *[mean_of(f"sum_{s}", f"cnt_{s}").alias(f"avg_{s}")
-                           for s in ("negative", "neutral", "positive")])
+    """Current means per (community, grain, bucket): every batch's sums added up."""
+    batches = common.read_batches(spark, output_root, SUMS)
+    totals = batches.groupBy(*_KEYS).agg(*[F.sum(c).alias(c) for c in SUMS.fieldNames()
+                                           if c not in _KEYS])
+    return means_from_sums(totals).select(
+        "subreddit_name", "grain", F.timestamp_seconds("bucket_s").alias("bucket"),
+        "n_comments", "avg_negative", "avg_neutral", "avg_positive")
 
 
 def run(spark: SparkSession, landing: str, posts: DataFrame, output_root: str, checkpoint: str,
         fmt: str = "parquet", max_files_per_trigger: int | None = None, available_now: bool = True):
     stream = common.read_landing(spark, landing, schemas.COMMENTS, fmt, max_files_per_trigger)
-    grains = F.array(*[F.struct(F.lit(g).alias("grain"),
-                                tb.bucket_start_seconds("created_utc", g).alias("bucket_s"))
-                       for g in tb.GRAINS])
-    sums = (stream.filter(F.col("pred_label").isNotNull())
-            .select("post_id", "created_utc", "negative_score", "neutral_score", "positive_score")
-            .join(posts.select("post_id", "subreddit_name"), "post_id")
-            .select("subreddit_name", "negative_score", "neutral_score", "positive_score",
-                    F.inline(grains))
-            .groupBy("subreddit_name", "grain", "bucket_s")
-            .agg(F.count(F.lit(1)).alias("n_comments"),
-                 F.sum("negative_score").alias("sum_negative"),
-                 F.sum("neutral_score").alias("sum_neutral"),
-                 F.sum("positive_score").alias("sum_positive"),
-                 F.count("negative_score").alias("cnt_negative"),
-                 F.count("neutral_score").alias("cnt_neutral"),
-                 F.count("positive_score").alias("cnt_positive")))
 
-    def handle(updated: DataFrame, batch_id: int) -> None:
-        common.write_batch(updated, output_root, batch_id)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        labelled = batch.filter(F.col("pred_label").isNotNull())
+        sums = sentiment_sums(labelled, posts, all_grain_rows())
+        common.write_batch(sums.select(*SUMS.fieldNames()), output_root, batch_id)
 
-    writer = (sums.writeStream.outputMode("update").foreachBatch(handle)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
+    return common.run_to_completion(stream, handle, checkpoint, available_now)
