@@ -150,11 +150,15 @@ def delete_communities(communities: DataFrame, posts: DataFrame, comments: DataF
     A community that still has posts is blocked unless ``cascade``, which also
     removes its posts and their comments. Returns (report, next communities,
     next posts, next comments); posts and comments change only under cascade.
+    Comments are counted per post (combined map-side) and only the requested
+    communities' posts are joined, so a busy thread is one row in the join.
     """
     requested = names.select("name").distinct()
-    counts = posts.groupBy("subreddit_name").agg(F.count(F.lit(1)).alias("n_posts"))
-    comment_counts = (comments.groupBy("post_id").agg(F.count(F.lit(1)).alias("n"))
-                      .join(posts.select("post_id", "subreddit_name"), "post_id")
+    wanted = requested.select(F.lower("name").alias("subreddit_name")).distinct()
+    wanted_posts = posts.select("post_id", "subreddit_name").join(wanted, "subreddit_name", "left_semi")
+    counts = wanted_posts.groupBy("subreddit_name").agg(F.count(F.lit(1)).alias("n_posts"))
+    per_post = comments.groupBy("post_id").agg(F.count(F.lit(1)).alias("n"))
+    comment_counts = (per_post.join(wanted_posts, "post_id")
                       .groupBy("subreddit_name").agg(F.sum("n").alias("n_comments")))
     reg = _flag(communities, ["name"], "_registered")
     status = (requested.join(reg, "name", "left")
