@@ -114,9 +114,14 @@ def diverging_counts(features: DataFrame, k: int = 5) -> DataFrame:
 
 
 def posts_without_comments(posts: DataFrame, comments: DataFrame) -> DataFrame:
-    """Stored posts with no stored comment at all: the thread-fetch work list."""
+    """Stored posts with no stored comment at all: the thread-fetch work list.
+
+    The commented post ids are de-duplicated first (combined map-side), so a
+    thread with millions of comments is one row in the anti-join.
+    """
+    commented = comments.select("post_id").distinct()
     return (posts.select("post_id", "subreddit_name", "created_utc")
-            .join(comments.select("post_id"), "post_id", "left_anti"))
+            .join(commented, "post_id", "left_anti"))
 
 
 def pending_comments(comments: DataFrame, limit: int | None = None) -> DataFrame:
