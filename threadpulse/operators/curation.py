@@ -126,15 +126,17 @@ def listing_head(listing_snapshots: DataFrame, n: int = LISTING_HEAD_SIZE) -> Da
 
 def unseen_posts(listing_snapshots: DataFrame, posts: DataFrame) -> DataFrame:
     """Distinct (community, post) pairs listed but not stored under that
-    community, with the first fetch time and the number of listing snapshots."""
+    community, with the first fetch time and the number of listing snapshots.
+    Pairs are aggregated before the anti-join, so a post listed in many
+    snapshots is one row there."""
     items = flatten_listings(listing_snapshots).select(
         F.lower("subreddit").alias("subreddit_name"), F.lower("post_id").alias("post_id"),
         "fetched_at", "snapshot_id")
-    return (items.join(posts.select("subreddit_name", "post_id"),
-                       ["subreddit_name", "post_id"], "left_anti")
-            .groupBy("subreddit_name", "post_id")
-            .agg(F.min("fetched_at").alias("first_seen"),
-                 F.countDistinct("snapshot_id").alias("n_listings")))
+    pairs = (items.groupBy("subreddit_name", "post_id")
+             .agg(F.min("fetched_at").alias("first_seen"),
+                  F.countDistinct("snapshot_id").alias("n_listings")))
+    return pairs.join(posts.select("subreddit_name", "post_id"),
+                      ["subreddit_name", "post_id"], "left_anti")
 
 
 def balanced_walk(listing_snapshots: DataFrame, communities: DataFrame, posts: DataFrame,
