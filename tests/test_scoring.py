@@ -82,3 +82,14 @@ def test_emotion_scores_equal_brute_force_softmax(spark):
     expected = expected / expected.sum(axis=1, keepdims=True)
     for i, row in enumerate(expected):
         assert [got[f"c{i}"][label] for label in scorer.labels] == pytest.approx(list(row))
+
+
+def test_onnx_adapter_windows_cover_the_whole_text():
+    from threadpulse.functions.scorers import OnnxSentimentScorer
+
+    scorer = OnnxSentimentScorer("model.onnx", "tokenizer.json", max_tokens=4)
+    ids = list(range(10))
+    windows = scorer._windows(ids)
+    assert [len(w) for w in windows] == [4, 4, 2]
+    assert [t for w in windows for t in w] == ids
+    assert scorer._windows([]) == [[]]
