@@ -53,3 +53,16 @@ def test_json_export_keeps_null_fields(spark, scratch_dir):
     assert sorted(lines, key=lambda r: r["k"]) == [{"k": "a", "v": None}, {"k": "b", "v": 1.5}]
     back = exports.read_json_records(spark, path, df.schema)
     assert sorted(map(tuple, back.collect())) == [("a", None), ("b", 1.5)]
+
+
+def test_landed_parquet_sets_aside_files_with_missing_required_fields(spark, scratch_dir):
+    from tests import frames
+
+    landing = os.path.join(scratch_dir, "landed")
+    item = [("p1", "t", None, 1, 1.0)]
+    frames.listings(spark, [(1, 10, "Com", "hot", item)]).coalesce(1).write.parquet(f"{landing}/a")
+    frames.listings(spark, [(2, 10, None, "hot", item)]).coalesce(1).write.parquet(f"{landing}/b")
+    quarantine = os.path.join(scratch_dir, "quarantine")
+    df = snapshots.read_landed_listings(spark, f"{landing}/*", fmt="parquet", quarantine_path=quarantine)
+    assert [r["snapshot_id"] for r in df.collect()] == [1]
+    assert [r["snapshot_id"] for r in spark.read.json(quarantine).collect()] == [2]
