@@ -70,3 +70,25 @@ def test_preview_keeps_repeats_once(spark):
     rows = {r["post_id"]: r for r in cleaning.post_preview(raw, 1_000).collect()}
     assert len(rows) == 2 and len(rows["p"]["preview"]) == 100
     assert rows["p"]["age_seconds"] == 900 and rows["q"]["age_seconds"] is None
+
+
+def test_raw_post_csv_to_processed_csv(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "raw_posts.csv")
+    # Made-up export rows for the test: a padded duplicate id, a quoted title with a comma and a
+    # newline, a malformed score and a row without an id.
+    with open(path, "w") as fh:
+        fh.write("post_id,subreddit,title,author,score,num_comments,created_utc,selftext,fetch_type,"
+                 "author_comment_karma,author_link_karma\n")
+        fh.write('" abc",  MyCom ,"Big ""News"", today\nreally",bob ,12,3,1700000000,,hot,1,2\n')
+        fh.write('abc,mycom,Later copy,bob,5,3,1700000500,text,hot,1,2\n')
+        fh.write('xyz,other,Title,amy,oops,1,1700000100,"café time",top,,\n')
+        fh.write(',other,No id,amy,1,1,1700000100,,top,,\n')
+    processed = cleaning.normalize_posts(legacy_csv.read_raw_posts(spark, path))
+    out = legacy_csv.new_run_path(os.path.join(scratch_dir, "processed_posts"))
+    legacy_csv.write_csv(processed, out)
+    rows = {r["post_id"]: r for r in legacy_csv.read_processed_posts(spark, out).collect()}
+    assert set(rows) == {"abc", "xyz"}
+    assert rows["abc"]["title"] == "big 'news', today really" and rows["abc"]["subreddit"] == "mycom"
+    assert rows["abc"]["selftext"] is None and rows["abc"]["author"] == "bob"
+    assert rows["xyz"]["score"] is None and rows["xyz"]["selftext"] == "caf time"
+    assert rows["xyz"]["created_time"] == "22:15"
