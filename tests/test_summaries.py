@@ -46,3 +46,10 @@ def test_posts_without_comments_ignores_labels(spark):
     posts = frames.posts(spark, [("p1", "c", "hot"), ("p2", "c", "hot")])
     comments = frames.comments(spark, [("a", "p1", 1, None, None, None, None)])
     assert [r["post_id"] for r in summaries.posts_without_comments(posts, comments).collect()] == ["p2"]
+
+
+def test_backlog_slice_is_the_first_ids_and_whole_backlog_by_default(spark):
+    comments = frames.comments(spark, [(c, "p", 1, None, None, None, None) for c in ("d", "b", "a", "c")] +
+                               [("e", "p", 1, 0.1, 0.1, 0.8, "positive")])
+    assert sorted(r["comment_id"] for r in summaries.pending_comments(comments).collect()) == ["a", "b", "c", "d"]
+    assert [r["comment_id"] for r in summaries.pending_comments(comments, limit=2).collect()] == ["a", "b"]
