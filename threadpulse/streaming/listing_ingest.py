@@ -6,7 +6,8 @@ so a cycle whose snapshots land in several batches still admits at most the
 quota: every pick is logged per (cycle, community), and a later batch walks
 only the quota that earlier batches left (a rejected pick uses quota too).
 Admitted items become stored posts unless their id is already stored under
-another community or a required field is missing; those are quarantined.
+another community or a required field is missing; every pick, rejected or
+not, is recorded with its outcome in the admissions log.
 Cycles inside one micro-batch are walked side by side, so when two walks
 pick the same post the earliest cycle keeps it and the later walk records a
 duplicate (it admits one post fewer rather than admitting a post twice).
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from threadpulse import schemas
-from threadpulse.config import DUPLICATE_KEY, NULL_FIELD, POSTS_PER_COMMUNITY_PER_CYCLE
+from threadpulse.config import DUPLICATE_KEY, INSERTED, NULL_FIELD, POSTS_PER_COMMUNITY_PER_CYCLE
 from threadpulse.operators import curation, maintenance
 from threadpulse.streaming import common
 
@@ -70,10 +71,10 @@ def run(spark: SparkSession, landing: str, communities: DataFrame, base_posts: D
         outcome = (F.when(F.col("title").isNull() | F.col("score").isNull() | F.col("created_utc").isNull(),
                           F.lit(NULL_FIELD))
                    .when(F.col("_taken").isNotNull() | (F.col("_claim") > 1), F.lit(DUPLICATE_KEY))
-                   .otherwise(F.lit("inserted")))
+                   .otherwise(F.lit(INSERTED)))
         decided = rows.withColumn("outcome", outcome).persist()
         common.write_batch(decided.select(*[f.name for f in ADMISSIONS.fields]), log_root, batch_id)
-        common.write_batch(decided.filter(F.col("outcome") == "inserted")
+        common.write_batch(decided.filter(F.col("outcome") == INSERTED)
                            .select(*[f.name for f in schemas.POSTS.fields]), admitted_root, batch_id)
         decided.unpersist()
         batch.unpersist()
