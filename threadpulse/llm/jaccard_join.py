@@ -11,9 +11,8 @@ most ``(r + s) * (1 - J) / (1 + J)`` shingles. As their sizes differ by a
 factor J at most, a set of n differs from any similar one in ``n * (1 - J) / J``.
 
 * A set sends, of its non-empty segments, as many as these differences and
-  ``1 + spare(n)`` more, those whose
-  signatures are smallest. Similar sets then have ``spare + 1`` of them
-  in common.
+  ``1 + spare(n)`` more, those whose signatures are smallest. Similar sets then
+  have ``spare + 1`` of them in common.
 * A set with fewer non-empty segments sends its smallest shingles as segments
   of their own too.
 * The smallest sets differ in one shingle at most. For them the whole set is
@@ -23,9 +22,9 @@ factor J at most, a set of n differs from any similar one in ``n * (1 - J) / J``
   have, such as one from a passage in thousands of documents, gets no share of
   the work: it is skipped by every set with enough others (at most ``spare``
   such signatures), which by the count above loses no pair. The sets with more
-  are mostly large groups of near copies. They are first compared with one
-  member of their group, and then only those that are still in different
-  components with each other.
+  are mostly large groups of near copies. Their sketches, which exclude most pairs, are compared
+  block by block without forming pairs. Each set is first verified against the
+  closest one, and then only against those that are still in other components.
 """
 
 from __future__ import annotations
@@ -48,6 +47,9 @@ FEW = 8
 BAND = 4
 #: Segments for each shingle of the largest set of a band.
 SEGMENTS = 0.5
+#: 64-bit words of a sketch, and sets that are compared with each other in one block.
+WORDS = 64
+BLOCK = 1024
 
 
 def tiny(threshold: Fraction) -> int:
@@ -173,12 +175,24 @@ def _meet(threshold: Fraction):
     return run
 
 
+def _packed(shingles: np.ndarray) -> bytes:
+    """The upper 40 bits of each hash: enough to tell the shingles of two documents apart."""
+    return (shingles >> np.uint64(24)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+
+
+def _unpacked(shingles: pa.Scalar) -> np.ndarray:
+    few = np.frombuffer(shingles.as_buffer(), np.uint8).reshape(-1, 5)
+    out = np.zeros((len(few), 8), np.uint8)
+    out[:, :5] = few
+    return out.view("<u8").ravel()
+
+
 def _sets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [s for s in shingle_sets(batch["text"], width) if len(s)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([set_id(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["set_id", "shingles"]
+                [pa.array([set_id(s) for s in sets], pa.int64()), pa.array([_packed(s) for s in sets], pa.binary())], ["set_id", "shingles"]
             )
 
     return run
@@ -189,7 +203,7 @@ def _similar(threshold: Fraction):
         for batch in batches:
             keep = []
             for x, y in zip(batch["x"], batch["y"]):
-                both = np.sort(np.concatenate([np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y)]))
+                both = np.sort(np.concatenate((_unpacked(x), _unpacked(y))))
                 common = int((both[1:] == both[:-1]).sum())
                 keep.append(common * threshold.denominator >= (len(both) - common) * threshold.numerator)
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -197,16 +211,97 @@ def _similar(threshold: Fraction):
     return run
 
 
+def _sketches(width: int):
+    """For each set, the parity of its shingles in each of ``64 * WORDS`` slots.
+
+    Two sketches differ in no more slots than their sets do in shingles, so a
+    pair whose sketches differ in too many is not similar.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [s for s in shingle_sets(batch["text"], width) if len(s)]
+            found = [np.packbits(np.bincount(s % np.uint64(64 * WORDS), minlength=64 * WORDS) & 1).tobytes() for s in sets]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([set_id(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array(found, pa.binary())],
+                ["set_id", "size", "sketch"],
+            )
+
+    return run
+
+
+def _sketch_pairs(threshold: Fraction, best_only: bool):
+    """Pairs of a row with ``side`` 0 and one with ``side`` 1 in the same ``part`` whose sketches allow them to be similar.
+
+    Only those with different roots; for ``best_only``, just the closest of each row.
+    """
+    p, q = threshold.numerator, threshold.denominator
+
+    def compared(rows: list[tuple]) -> pa.RecordBatch:
+        left, right = ([r for r in rows if r[0] == side] for side in (0, 1))
+        found = [np.zeros((0, 3), np.int64)]
+        if left and right:
+            names, sizes, roots = (np.array([r[k] for r in right], np.int64) for k in (1, 2, 3))
+            sketches = np.frombuffer(b"".join(r[4] for r in right), np.uint64).reshape(-1, WORDS)
+            for _, name, size, root, sketch in left:
+                apart = np.bitwise_count(sketches ^ np.frombuffer(sketch, np.uint64)).sum(axis=1, dtype=np.int64)
+                some = np.flatnonzero((apart * (p + q) <= (sizes + size) * (q - p)) & (roots != root))
+                if best_only and len(some):
+                    some = some[[np.lexsort((names[some], apart[some]))[0]]]
+                found.append(np.stack((np.full(len(some), name), names[some], apart[some]), axis=1))
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in np.concatenate(found).T.copy()], ["a", "b", "apart"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, rows = None, []
+        for batch in batches:
+            for now, *row in zip(*(batch[k].to_pylist() for k in ("part", "side", "set_id", "size", "root", "sketch"))):
+                if now != part:
+                    yield compared(rows)
+                    part, rows = now, []
+                rows.append(row)
+        yield compared(rows)
+
+    return run
+
+
+def _close_members(members: DataFrame, threshold: Fraction, best_only: bool) -> DataFrame:
+    """Pairs ``a, b`` inside each ``cluster`` of ``set_id, size, sketch, root`` that may be similar, found block by block."""
+    blocks = written(members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")), "blocks")
+    rows = members.join(blocks, "cluster").withColumn("own", F.expr("pmod(xxhash64(set_id), blocks)")).withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+    sides = [rows.selectExpr(f"concat_ws('/', cluster, {x}, {y}) as part", f"{k} as side", "set_id", "size", "root", "sketch") for k, (x, y) in enumerate((("own", "other"), ("other", "own")))]
+    found = sides[0].unionByName(sides[1]).repartition("part").sortWithinPartitions("part").mapInArrow(_sketch_pairs(threshold, best_only), "a long, b long, apart long")
+    return found.groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b")) if best_only else found.where("a < b").select("a", "b")
+
+
+def _close_pairs(pairs: DataFrame, sketches: DataFrame, threshold: Fraction) -> DataFrame:
+    """Those of the pairs ``a, b`` whose sketches allow them to be similar."""
+    p, q = threshold.numerator, threshold.denominator
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch[k].to_pylist()), np.uint64).reshape(-1, WORDS) for k in ("x", "y"))
+            apart = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
+            yield batch.select(["a", "b"]).filter(pa.array(apart * (p + q) <= batch["sizes"].to_numpy() * (q - p)))
+
+    x, y = (sketches.select(F.col("set_id").alias(k), F.col("size").alias(f"{k}_size"), F.col("sketch").alias(v)) for k, v in (("a", "x"), ("b", "y")))
+    both = pairs.join(x, "a").join(y, "b").selectExpr("a", "b", "x", "y", "a_size + b_size as sizes")
+    return both.mapInArrow(run, "a long, b long")
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """Those of the pairs of sets ``a, b`` that are similar, by their whole shingle sets."""
-    pairs = written(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct(), "pairs")
-    asked = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct()
-    shown = sets.join(asked, "set_id", "left_semi").select("first_doc")
-    whole = likely_in(docs, "doc_id", shown).mapInArrow(_sets(width), "set_id long, shingles binary")
+    pairs = written(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+    whole = _asked(pairs, docs, sets).mapInArrow(_sets(width), "set_id long, shingles binary")
     x, y = (whole.select(F.col("set_id").alias(k), F.col("shingles").alias(v)) for k, v in (("a", "x"), ("b", "y")))
     return written(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(_similar(threshold), "a long, b long").distinct(), "links")
 
 
+def _asked(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """A document for each set in the pairs ``a, b``, and a few others."""
+    names = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    return likely_in(docs, "doc_id", sets.join(names, "set_id", "left_semi").select("first_doc"))
+
+
 def jaccard_groups(docs: DataFrame, threshold: Fraction = Fraction(3, 4), width: int = 5) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs`` (``doc_id, text``; other columns are ignored).
 
@@ -227,10 +322,23 @@ def jaccard_groups(docs: DataFrame, threshold: Fraction = Fraction(3, 4), width:
     dear = found.where("signature is not null")
     needy = dear.groupBy("b").agg(F.count_distinct("signature").alias("n"), F.max("skip").alias("most")).where("n > most")
     dear = written(dear.join(needy.select("b"), "b", "left_semi"), "candidates")
-    links = _verified(found.where("signature is null").select("a", "b").unionByName(dear.select("a", "b")), docs, sets, width, threshold)
+    pairs = written(found.where("signature is null").select("a", "b").distinct(), "pairs")
+    sketches = written(
+        _asked(pairs.unionByName(dear.select("a", "b")), docs, sets)
+        .mapInArrow(_sketches(width), "set_id long, size long, sketch binary").dropDuplicates(["set_id"]),
+        "sketches",
+    )
+    clusters = components(dear.select("a", "b").distinct()).withColumnsRenamed({"id": "set_id", "component_id": "cluster"})
+    members = written(sketches.join(clusters, "set_id").withColumn("root", F.col("set_id")), "members")
+    likely = _close_pairs(pairs, sketches, threshold).unionByName(_close_members(members, threshold, best_only=True))
+    links = _verified(likely, docs, sets, width, threshold)
     groups = written(components(links), "groups")
-    apart = _apart(dear, groups)
-    if not apart.isEmpty():
+    for best_only in (True, False):
+        roots = groups.withColumnsRenamed({"id": "set_id", "component_id": "root"})
+        members = written(members.drop("root").join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id")), "members")
+        apart = written(_close_members(members, threshold, best_only), "pairs")
+        if apart.isEmpty():
+            break
         links = links.unionByName(_verified(apart, docs, sets, width, threshold))
         groups = written(components(links), "groups")
     named = sets.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").select(
@@ -240,13 +348,3 @@ def jaccard_groups(docs: DataFrame, threshold: Fraction = Fraction(3, 4), width:
     least = written(named.groupBy("root").agg(F.min("first_doc").alias("component_id")), "groups")
     named = written(named.join(least, "root").select("set_id", "component_id"), "groups")
     return sizes.join(named, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-
-
-def _apart(dear: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs that share an expensive signature and are in different components so far."""
-    members = dear.select("signature", F.col("b").alias("id")).distinct().join(groups, "id", "left")
-    members = members.select("signature", "id", F.coalesce("component_id", "id").alias("root"))
-    mixed = members.groupBy("signature").agg(F.min("root").alias("p"), F.max("root").alias("q")).where("p < q").select("signature")
-    members = written(members.join(mixed, "signature", "left_semi"), "members")
-    a, b = (members.select("signature", F.col("id").alias(k), F.col("root").alias(f"{k}_root")) for k in "ab")
-    return a.join(b, "signature").where("a_root < b_root").select("a", "b").distinct()
