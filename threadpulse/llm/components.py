@@ -15,8 +15,7 @@ def components(links: DataFrame) -> DataFrame:
     neighbours, then its smaller ones, to the smallest id it knows. Each step
     keeps the components and at most the number of links, and a few steps,
     about the logarithm of the longest chain, are enough. Minima are combined
-    before each shuffle, and only joins, whose hot keys Spark splits, see the
-    links of a large component.
+    before each shuffle, and the rows of a large component are two ids each.
     """
     edges = written(
         links.where("a <> b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct(), "links"
@@ -26,16 +25,13 @@ def components(links: DataFrame) -> DataFrame:
         both = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
             edges.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
         )
-        least = written(both.groupBy("u").agg(F.least("u", F.min("v")).alias("root")), "minima")
+        least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("root"))
         large = written(
             both.where("v > u").join(least, "u").select(F.col("v").alias("hi"), F.col("root").alias("lo")).distinct(), "links"
         )
-        least = written(large.groupBy("hi").agg(F.min("lo").alias("root")), "minima")
-        edges = written(
-            large.join(least, "hi").where("lo <> root").select(F.col("lo").alias("hi"), F.col("root").alias("lo"))
-            .unionByName(least.select("hi", F.col("root").alias("lo"))).distinct(),
-            "links",
-        )
+        least = large.groupBy("hi").agg(F.min("lo").alias("root"))
+        small = large.join(least, "hi").select(F.explode(F.array(F.struct("hi", F.col("root").alias("lo")), F.struct(F.col("lo").alias("hi"), F.col("root").alias("lo")))).alias("edge"))
+        edges = written(small.select("edge.*").where("hi <> lo").distinct(), "links")
         seen = edges.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
         if seen == state:
             break

@@ -339,8 +339,10 @@ def jaccard_groups(docs: DataFrame, threshold: Fraction = Fraction(3, 4), width:
         apart = written(_close_members(members, threshold, best_only), "pairs")
         if apart.isEmpty():
             break
-        links = links.unionByName(_verified(apart, docs, sets, width, threshold))
-        groups = written(components(links), "groups")
+        more = _verified(apart, docs, sets, width, threshold)
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            groups = written(components(links), "groups")
     named = sets.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").select(
         "set_id", "first_doc", F.coalesce("component_id", "set_id").alias("root")
     )
