@@ -104,7 +104,7 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, categories = _table(spark, tables_dir, "documents"), ["low_quality", "toxic"]
     labels = _table(spark, tables_dir, "labels").selectExpr("doc_id", "1 - quality as low_quality", "toxic")
     scores = score_toxicity(docs, learn_toxicity(docs, labels, categories), categories)
-    return scores.selectExpr("doc_id", "toxic_score >= 0.3 as toxic", "toxic_score", "low_quality_score")
+    return scores.selectExpr("doc_id", "toxic_score >= 0.5 as toxic", "toxic_score", "low_quality_score")
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,6 +24,8 @@ STEM = 5
 #: Terms that a model uses, and labelled documents that a term must be in.
 TERMS = 256
 LEAST_DOCUMENTS = 3
+#: Standard errors by which a term's share must differ between the classes.
+CLEAR = 3.0
 
 _LETTERS = np.zeros(257, dtype=bool)
 _LETTERS[97:123] = _LETTERS[65:91] = _LETTERS[128:256] = True
@@ -58,14 +60,15 @@ def _presence(found: list[np.ndarray], terms: np.ndarray) -> np.ndarray:
 
 
 def _telling(found: list[np.ndarray], y: np.ndarray) -> np.ndarray:
-    """The terms whose share of documents differs most between the classes, against chance."""
+    """The terms whose share of documents differs most between the classes, in standard errors."""
     yes, no = (np.concatenate([np.zeros(0, np.uint64), *(x for x, label in zip(found, y) if label == k)]) for k in (1, 0))
     terms, place = np.unique(np.concatenate((yes, no)), return_inverse=True)
     a, b = np.bincount(place[: len(yes)], minlength=len(terms)), np.bincount(place[len(yes) :], minlength=len(terms))
     p, q, share = a / max(1, y.sum()), b / max(1, (1 - y).sum()), (a + b) / max(1, len(y))
-    score = np.where(a + b >= LEAST_DOCUMENTS, np.abs(p - q) / np.sqrt(share * (1 - share) + 1e-3), 0)
+    error = np.sqrt((share * (1 - share) + 1e-4) * (1 / max(1, y.sum()) + 1 / max(1, (1 - y).sum())))
+    score = np.where(a + b >= LEAST_DOCUMENTS, np.abs(p - q) / error, 0)
     best = np.argsort(-score, kind="stable")[:TERMS]
-    return np.sort(terms[best[score[best] > 0]])
+    return np.sort(terms[best[score[best] > CLEAR]])
 
 
 def fit_chain(found: list[np.ndarray], labels: np.ndarray) -> list[Model]:
@@ -76,7 +79,7 @@ def fit_chain(found: list[np.ndarray], labels: np.ndarray) -> list[Model]:
         def fit(rows: np.ndarray, y=y, earlier=earlier) -> Model:
             some = [found[i] for i in rows]
             terms = _telling(some, y[rows])
-            weights = fit_logistic(np.hstack((_presence(some, terms), earlier[rows])), y[rows])
+            weights = fit_logistic(np.hstack((_presence(some, terms), earlier[rows])), y[rows], ridge=0.1)
             return Model(terms, weights[: len(terms)], weights[len(terms) : -1], float(weights[-1]))
 
         def predict(model: Model, rows: np.ndarray, earlier=earlier) -> np.ndarray:
