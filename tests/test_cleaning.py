@@ -92,3 +92,13 @@ def test_raw_post_csv_to_processed_csv(spark, scratch_dir):
     assert rows["abc"]["selftext"] is None and rows["abc"]["author"] == "bob"
     assert rows["xyz"]["score"] is None and rows["xyz"]["selftext"] == "caf time"
     assert rows["xyz"]["created_time"] == "22:15"
+
+
+def test_raw_numbers_may_follow_a_space(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "raw")
+    os.makedirs(folder)
+    names = legacy_csv.schemas.RAW_COMMENTS.fieldNames()
+    with open(os.path.join(folder, "part.csv"), "w") as out:
+        out.write(",".join(names) + "\n" + ", ".join("12" if n == "score" else '"x, y"' if n == "body" else "1" for n in names) + "\n")
+    row = legacy_csv.read_raw_comments(spark, folder).first()
+    assert row["score"] == 12 and row["body"] == "x, y"

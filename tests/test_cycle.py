@@ -52,3 +52,15 @@ def test_cycles_admit_two_posts_then_the_next_ones(spark, scratch_dir):
     assert set(rows) == {"c0", "ka1", "kc1"}
     assert rows["c0"]["pred_label"] == "positive"
     assert rows["ka1"]["pred_label"] == "positive" and rows["kc1"]["pred_label"] == "positive"
+
+
+def test_a_post_of_two_communities_is_admitted_once_and_one_without_an_id_never(spark):
+    from threadpulse.operators.cycle import admit_posts
+
+    now = 100 * DAY
+    shared = ("same", "t", "a", 1, float(now - DAY))
+    listings = frames.listings(spark, [(1, now, "One", "hot", [shared]), (2, now, "Two", "hot", [shared, (None, "t", "a", 1, float(now - DAY))])])
+    found = admit_posts(listings, frames.communities(spark, [("One", 2), ("Two", 2)]), frames.posts(spark, [("old", "one", "hot")])).collect()
+    same = sorted((r["subreddit_name"], r["outcome"]) for r in found if r["post_id"] == "same")
+    assert same == [("one", "inserted"), ("two", "duplicate_key")]
+    assert all(r["outcome"] == "null_field" for r in found if r["post_id"] is None)

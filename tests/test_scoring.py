@@ -84,12 +84,20 @@ def test_emotion_scores_equal_brute_force_softmax(spark):
         assert [got[f"c{i}"][label] for label in scorer.labels] == pytest.approx(list(row))
 
 
-def test_onnx_adapter_windows_cover_the_whole_text():
+def test_onnx_adapter_windows_cover_the_whole_text(tmp_path):
+    from tokenizers import Tokenizer, models, pre_tokenizers, processors
+
     from threadpulse.functions.scorers import OnnxSentimentScorer
 
-    scorer = OnnxSentimentScorer("model.onnx", "tokenizer.json", max_tokens=4)
-    ids = list(range(10))
-    windows = scorer._windows(ids)
-    assert [len(w) for w in windows] == [4, 4, 2]
-    assert [t for w in windows for t in w] == ids
-    assert scorer._windows([]) == [[]]
+    # a made-up vocabulary, saved with a limit that would cut the text
+    tokenizer = Tokenizer(models.WordLevel({f"w{i}": i for i in range(10)} | {"<s>": 10, "</s>": 11}, "<s>"))
+    tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
+    tokenizer.post_processor = processors.TemplateProcessing("<s> $A </s>", special_tokens=[("<s>", 10), ("</s>", 11)])
+    tokenizer.enable_truncation(4)
+    tokenizer.save(str(tmp_path / "tokenizer.json"))
+
+    scorer = OnnxSentimentScorer("model.onnx", str(tmp_path / "tokenizer.json"), max_tokens=6)
+    scorer._load_tokenizer()
+    windows = scorer._windows(" ".join(f"w{i}" for i in range(10)))
+    assert windows == [[10, 0, 1, 2, 3, 11], [10, 4, 5, 6, 7, 11], [10, 8, 9, 11]]
+    assert scorer._windows("") == [[10, 11]]

@@ -155,3 +155,15 @@ def test_score_stream_scores_only_new_unlabelled_comments(spark, scratch_dir):
         score.run(spark, f"{landing}/w*", out, ckpt, LexiconSentimentScorer)
     got = {r["comment_id"]: r["pred_label"] for r in spark.read.parquet(out).collect()}
     assert got == {"a": "positive", "c": "negative"}
+
+
+def test_a_half_written_batch_neither_stops_a_restart_nor_counts_twice(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "table")
+    rows = frames.communities(spark, [("a", 0), ("b", 1)])
+    common.write_batch(rows, root, 0)
+    rows.write.parquet(f"{common.batch_path(root, 1)}/attempt=failed")
+    os.remove(f"{common.batch_path(root, 1)}/attempt=failed/_SUCCESS")
+    assert common.read_batches(spark, root, rows.schema).count() == 2
+    assert common.write_batch(rows, root, 1)
+    assert not common.write_batch(rows, root, 1)
+    assert common.read_batches(spark, root, rows.schema).groupBy("batch_id").count().orderBy("batch_id").collect() == [(0, 2), (1, 2)]

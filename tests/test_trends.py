@@ -56,9 +56,19 @@ def test_shared_window_widths_match_single_grain_windows(spark):
         [("c1", "day", 8, None)],
         "subreddit_name string, grain string, bucket_s long, v double",
     ).select("subreddit_name", "grain", "bucket_s", *[F.col("v").alias(m) for m in trends.MEAN_COLUMNS])
-    width = F.when(F.col("grain") == "day", 7).otherwise(3)
-    shared = trends.with_moving_average(trend, width, ("subreddit_name", "grain"), "bucket_s")
+    shared = trends.with_moving_average(trend, {"day": 7, "month": 3}, ("subreddit_name", "grain"), "bucket_s")
     got = {(r["grain"], r["bucket_s"]): r["avg_neutral_ma"] for r in shared.collect()}
     assert got[("month", 7)] == pytest.approx((0.5 + 0.6 + 0.7) / 3)
     assert got[("day", 7)] == pytest.approx(sum(range(1, 8)) / 70)
     assert got[("day", 8)] == pytest.approx(sum(range(2, 8)) / 60)
+
+
+def test_long_windows_agree_for_int_and_per_grain_widths(spark):
+    trend = spark.range(1, 61).select(
+        F.lit("c1").alias("subreddit_name"), F.lit("hour").alias("grain"), F.col("id").alias("bucket_s"),
+        *[F.col("id").cast("double").alias(m) for m in trends.MEAN_COLUMNS])
+    keys = ("subreddit_name", "grain")
+    one = trends.with_moving_average(trend, 30, keys, "bucket_s").orderBy("bucket_s").collect()
+    each = trends.with_moving_average(trend, {"hour": 30}, keys, "bucket_s").orderBy("bucket_s").collect()
+    assert one == each
+    assert one[-1]["avg_neutral_ma"] == pytest.approx(sum(range(31, 61)) / 30)

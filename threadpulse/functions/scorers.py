@@ -121,26 +121,38 @@ class OnnxSentimentScorer:
     def _load(self):
         if self._session is None:
             import onnxruntime
-            from tokenizers import Tokenizer
 
             self._session = onnxruntime.InferenceSession(self.model_path)
+            self._load_tokenizer()
+
+    def _load_tokenizer(self):
+        if self._tokenizer is None:
+            from tokenizers import Tokenizer
+
             self._tokenizer = Tokenizer.from_file(self.tokenizer_path)
+            self._tokenizer.no_truncation()  # a saved limit would cut the text before it is windowed
+            self._tokenizer.no_padding()
 
     def __getstate__(self):
         state = dict(self.__dict__)
         state["_session"] = state["_tokenizer"] = None
         return state
 
-    def _windows(self, ids: list[int]) -> list[list[int]]:
-        size = self.max_tokens
-        return [ids[i:i + size] for i in range(0, max(len(ids), 1), size)] or [[]]
+    def _windows(self, text: str) -> list[list[int]]:
+        """The ids of the whole text in runs the model can take, each with the
+        special tokens that the tokenizer puts around a text."""
+        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        around = self._tokenizer.encode("", add_special_tokens=True).ids
+        before = around[:(len(around) + 1) // 2]
+        after = around[len(before):]
+        size = max(1, self.max_tokens - len(around))
+        return [before + ids[i:i + size] + after for i in range(0, max(len(ids), 1), size)]
 
     def __call__(self, texts: Sequence[str | None]) -> np.ndarray:
         self._load()
         out = np.zeros((len(texts), len(self.labels)))
         for i, text in enumerate(texts):
-            ids = self._tokenizer.encode(text or "").ids
-            windows = self._windows(ids)
+            windows = self._windows(text or "")
             width = max(len(w) for w in windows) or 1
             batch = np.zeros((len(windows), width), dtype=np.int64)
             mask = np.zeros_like(batch)

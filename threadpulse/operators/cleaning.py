@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from threadpulse import schemas
 from threadpulse.functions import text as tx
 from threadpulse.functions import timebuckets as tb
-from threadpulse.operators.parallelism import spread_over_cores
 from threadpulse.timeutil import to_epoch_seconds
 
 
@@ -50,7 +49,7 @@ def keep_first_per_id(df: DataFrame, id_col: str, order_cols) -> DataFrame:
 def normalize_posts(raw_posts: DataFrame) -> DataFrame:
     """Processed posts: trimmed ids and author, lower-cased community, bigint
     numbers, UTC time columns, cleaned title and selftext, one row per id."""
-    cleaned = spread_over_cores(raw_posts).select(
+    cleaned = raw_posts.select(
         tx.trim_spaces("post_id").alias("post_id"),
         F.lower(tx.trim_spaces("subreddit")).alias("subreddit"),
         tx.clean_text("title").alias("title"),
@@ -73,7 +72,7 @@ def normalize_comments(raw_comments: DataFrame) -> DataFrame:
     """Processed comments: trimmed ids and author, bigint numbers, cleaned
     body with length, word and link counts, UTC time columns and weekday
     (Sunday = 1), one row per id."""
-    cleaned = spread_over_cores(raw_comments).select(
+    cleaned = raw_comments.select(
         tx.trim_spaces("comment_id").alias("comment_id"),
         tx.trim_spaces("post_id").alias("post_id"),
         tx.trim_spaces("parent_id").alias("parent_id"),
@@ -107,5 +106,5 @@ def post_preview(raw_posts: DataFrame, as_of, n_chars: int = 100) -> DataFrame:
 
 def caps_word_counts(comments: DataFrame) -> DataFrame:
     """Shouted words in each stored comment's raw body."""
-    return spread_over_cores(comments.select("comment_id", "body")).select(
+    return comments.select("comment_id", "body").select(
         "comment_id", tx.caps_word_count("body").alias("caps_words"))

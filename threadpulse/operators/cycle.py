@@ -8,7 +8,7 @@ latest landed thread, and admit its capped valid comments, insert-only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadpulse.config import DUPLICATE_KEY, INSERTED, NULL_FIELD
@@ -24,15 +24,20 @@ def latest_cycle_snapshots(listing_snapshots: DataFrame, visited: DataFrame) ->
 
 
 def admit_posts(listing_snapshots: DataFrame, communities: DataFrame, posts: DataFrame) -> DataFrame:
-    """Posts admitted this cycle, with outcome: stored-post columns plus ``outcome``."""
+    """Posts admitted this cycle, with outcome: stored-post columns plus ``outcome``.
+
+    A post that two communities list goes to the first by name; the other
+    listing is a ``duplicate_key``. A post without an id is a ``null_field``.
+    """
     visited = curation.top_priority_communities(communities)
     snaps = latest_cycle_snapshots(listing_snapshots, visited)
     rows = maintenance.walked_posts(curation.balanced_walk(snaps, communities, posts))
     taken = posts.select("post_id").distinct().withColumn("_taken", F.lit(True))
-    rows = rows.join(taken, "post_id", "left")
-    outcome = (F.when(F.col("title").isNull() | F.col("score").isNull() | F.col("created_utc").isNull(),
+    first_claim = Window.partitionBy("post_id").orderBy("subreddit_name", "fetch_type", "created_utc", "title")
+    rows = rows.join(taken, "post_id", "left").withColumn("_claim", F.row_number().over(first_claim))
+    outcome = (F.when(F.col("post_id").isNull() | F.col("title").isNull() | F.col("score").isNull() | F.col("created_utc").isNull(),
                       F.lit(NULL_FIELD))
-               .when(F.col("_taken").isNotNull(), F.lit(DUPLICATE_KEY))
+               .when(F.col("_taken").isNotNull() | (F.col("_claim") > 1), F.lit(DUPLICATE_KEY))
                .otherwise(F.lit(INSERTED)))
     return rows.select("post_id", "title", "author", "score", "created_utc", "created_datetime",
                        "fetch_type", "subreddit_name", outcome.alias("outcome"))

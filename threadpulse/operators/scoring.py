@@ -20,7 +20,6 @@ from pyspark.sql import types as T
 from threadpulse.config import SCORE_COLUMNS
 from threadpulse.functions.lexicon import lexicon_logits
 from threadpulse.functions.sentiment import score_columns_from_logits, softmax
-from threadpulse.operators.parallelism import spread_over_cores
 
 SCORED_COLUMNS = (*SCORE_COLUMNS, "pred_label")
 
@@ -91,7 +90,7 @@ def score_texts(df: DataFrame, scorer_factory: Callable, id_col: str = "comment_
             logits = np.concatenate(chunks) if chunks else np.zeros((0, 0))
             yield pd.DataFrame({id_col: pdf[id_col].to_numpy(), "logits": list(logits)})
 
-    return spread_over_cores(df.select(id_col, text_col)).mapInPandas(run, schema)
+    return df.select(id_col, text_col).mapInPandas(run, schema)
 
 
 def score_sentiment(comments: DataFrame, scorer_factory: Callable, batch_size: int = 32) -> DataFrame:
@@ -103,7 +102,7 @@ def score_sentiment(comments: DataFrame, scorer_factory: Callable, batch_size: i
 def lexicon_sentiment(comments: DataFrame) -> DataFrame:
     """The lexicon stand-in scorer evaluated as column expressions: logits,
     probabilities and label for every comment's raw body, with no Python."""
-    return spread_over_cores(comments.select("comment_id", "body")).select(
+    return comments.select("comment_id", "body").select(
         "comment_id", lexicon_logits("body").alias("logits")).select(
         "comment_id", "logits", *score_columns_from_logits("logits"))
 

@@ -15,7 +15,7 @@ average runs over the aggregated series only, partitioned by community.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -119,30 +119,25 @@ def sentiment_trend(comments: DataFrame, posts: DataFrame, grain: str, as_of,
     )
 
 
-def with_moving_average(trend: DataFrame, width, partition_cols=("subreddit_name",),
+def with_moving_average(trend: DataFrame, width: int | Mapping[str, int], partition_cols=("subreddit_name",),
                         order_col: str = "bucket") -> DataFrame:
     """Trailing mean of each bucket mean over this row and up to ``width - 1``
     preceding rows of the same series (``*_ma``). The frame counts rows, not
     time, so gaps are skipped; the first rows average what exists; bucket sizes
     carry no weight; null means are skipped, as SQL ``avg`` does. ``width`` is
-    an int, or a Column giving each row's width (at most 24 rows) when several
-    grains share one window.
+    an int, or the width for each value of the column ``grain``; the frames of
+    several grains share one partitioning and one sort.
     """
+    series = Window.partitionBy(*partition_cols).orderBy(order_col)
+
+    def average(mean: str, rows: int):
+        return F.avg(mean).over(series.rowsBetween(-(rows - 1), 0))
+
     if isinstance(width, int):
-        w = Window.partitionBy(*partition_cols).orderBy(order_col).rowsBetween(-(width - 1), 0)
-        return trend.withColumns({f"{m}_ma": F.avg(m).over(w) for m in MEAN_COLUMNS})
-    max_width = 24
-    w = Window.partitionBy(*partition_cols).orderBy(order_col).rowsBetween(-(max_width - 1), 0)
-    out = trend.withColumn("_hist", F.collect_list(F.struct(*MEAN_COLUMNS)).over(w))
-    hist = F.col("_hist")
-    k = F.least(F.size(hist), width)
-    tail = F.slice(hist, F.size(hist) - k + 1, k)
-    ma = {}
-    for m in MEAN_COLUMNS:
-        values = F.filter(F.transform(tail, lambda r: r[m]), lambda v: v.isNotNull())
-        total = F.aggregate(values, F.lit(0.0), lambda a, v: a + v)
-        ma[f"{m}_ma"] = F.when(F.size(values) > 0, total / F.size(values))
-    return out.withColumns(ma).drop("_hist")
+        return trend.withColumns({f"{m}_ma": average(m, width) for m in MEAN_COLUMNS})
+    return trend.withColumns({
+        f"{m}_ma": F.coalesce(*(F.when(F.col("grain") == g, average(m, rows)) for g, rows in width.items()))
+        for m in MEAN_COLUMNS})
 
 
 def sentiment_trend_ma(comments: DataFrame, posts: DataFrame, grain: str, as_of,
@@ -163,15 +158,13 @@ def trend_report(comments: DataFrame, posts: DataFrame, as_of,
     """
     grains = tuple(grains)
     buckets = sentiment_buckets(comments, posts, as_of, grains)
-    width = F.lit(TREND_MA_WIDTH[grains[0]])
     label = tb.bucket_label("bucket_s", grains[0])
     for g in grains[1:]:
-        width = F.when(F.col("grain") == g, TREND_MA_WIDTH[g]).otherwise(width)
         label = F.when(F.col("grain") == g, tb.bucket_label("bucket_s", g)).otherwise(label)
     report = buckets.select("subreddit_name", "grain", "bucket_s",
                             F.timestamp_seconds("bucket_s").alias("bucket"),
                             label.alias("bucket_label"), *MEAN_COLUMNS)
-    report = with_moving_average(report, width, ("subreddit_name", "grain"), "bucket_s")
+    report = with_moving_average(report, {g: TREND_MA_WIDTH[g] for g in grains}, ("subreddit_name", "grain"), "bucket_s")
     return report.select("subreddit_name", "grain", "bucket", "bucket_label",
                          "avg_positive", "avg_neutral", "avg_negative",
                          "avg_positive_ma", "avg_neutral_ma", "avg_negative_ma")

@@ -40,25 +40,15 @@ def shuffle_partitions_for(input_bytes: int, target_bytes: int = 128 * 1024 * 10
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster that names none this raises: a machine-local temporary folder
-    would not survive the loss of an executor. A ``local[...]`` master runs
-    every executor on one machine, whose disk is then the shared folder, so a
-    fresh folder is created there and registered as the checkpoint folder.
+    Where none is named, it is a folder under the session's warehouse, which
+    executors share as well; a machine-local temporary folder would not survive
+    the loss of an executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
-    if not root and spark.sparkContext.master.startswith("local"):
-        import tempfile
-
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="threadpulse-checkpoints-"))
-        root = spark.sparkContext._jsc.sc().getCheckpointDir().get()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for job outputs"
-        )
-    return root.rstrip("/")
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work").rstrip("/")
 
 
 def work_dir(spark: SparkSession, job: str) -> str:

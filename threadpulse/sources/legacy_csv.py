@@ -2,7 +2,8 @@
 
 The reader binds the declared schema (integers as bigint), accepts quoted
 multi-line fields with doubled quotes, and turns malformed numbers into null
-without dropping the record. The writer uses the same quoting rules, keeps
+without dropping the record. Raw exports may have blanks after a separator;
+they are skipped, so `` 12`` is a number. The writer uses the same quoting rules, keeps
 leading and trailing spaces, and writes null as a lone NUL character so that
 an empty string and a null read back as they were written.
 """
@@ -27,21 +28,24 @@ _QUOTING = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, schema, null_token: str | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema, null_token: str | None = None,
+             skip_leading_spaces: bool = False) -> DataFrame:
     """Read headed CSV files with a declared schema (no inference)."""
     reader = (spark.read.schema(schema).options(**_QUOTING)
               .option("multiLine", "true").option("mode", "PERMISSIVE"))
+    if skip_leading_spaces:
+        reader = reader.option("ignoreLeadingWhiteSpace", "true")
     if null_token is not None:
         reader = reader.option("nullValue", null_token)
     return reader.csv(path)
 
 
 def read_raw_posts(spark: SparkSession, path: str) -> DataFrame:
-    return read_csv(spark, path, schemas.RAW_POSTS)
+    return read_csv(spark, path, schemas.RAW_POSTS, skip_leading_spaces=True)
 
 
 def read_raw_comments(spark: SparkSession, path: str) -> DataFrame:
-    return read_csv(spark, path, schemas.RAW_COMMENTS)
+    return read_csv(spark, path, schemas.RAW_COMMENTS, skip_leading_spaces=True)
 
 
 def write_csv(df: DataFrame, path: str) -> str:

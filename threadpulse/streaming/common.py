@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_COL = "batch_id"
+ATTEMPT_COL = "attempt"
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -17,37 +19,39 @@ def _fs_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
-    return bool(fs.exists(p))
-
-
 def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{BATCH_COL}={batch_id}"
 
 
+def _complete_attempts(spark: SparkSession, pattern: str) -> list[str]:
+    """Attempt folders under ``pattern`` that were written to the end."""
+    fs, p = _fs_path(spark, f"{pattern}/{ATTEMPT_COL}=*/_SUCCESS")
+    return [str(status.getPath().getParent()) for status in (fs.globStatus(p) or [])]
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int) -> bool:
     """Write one micro-batch's rows to its own partition of ``root``.
 
-    A partition that is already complete (its ``_SUCCESS`` marker exists) was
-    written by an earlier attempt of the same batch, so it is left as it is.
+    Every attempt has a folder of its own, and readers only see complete ones.
+    What a failed attempt left behind therefore neither stops a restart nor
+    shows up twice, and a batch that is already complete is left as it is.
     Returns True when rows were written.
     """
-    spark = df.sparkSession
     path = batch_path(root, batch_id)
-    if path_exists(spark, f"{path}/_SUCCESS"):
+    if _complete_attempts(df.sparkSession, path):
         return False
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(f"{path}/{ATTEMPT_COL}={uuid.uuid4().hex}")
     return True
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """All partitions of a batch-partitioned table (with ``batch_id``), or an
-    empty frame when nothing was written yet."""
+    """All complete partitions of a batch-partitioned table (with ``batch_id``),
+    or an empty frame when nothing was written yet."""
     full = T.StructType(schema.fields + [T.StructField(BATCH_COL, T.LongType(), True)])
-    if not path_exists(spark, root):
+    paths = _complete_attempts(spark, f"{root.rstrip('/')}/{BATCH_COL}=*")
+    if not paths:
         return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(root)
+    return spark.read.schema(full).option("basePath", root).parquet(*paths).select(*full.fieldNames())
 
 
 def before_batch(df: DataFrame, batch_id: int) -> DataFrame:

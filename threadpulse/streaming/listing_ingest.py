@@ -68,7 +68,7 @@ def run(spark: SparkSession, landing: str, communities: DataFrame, base_posts: D
         first_claim = Window.partitionBy("post_id").orderBy("fetched_at", "subreddit_name", "pick")
         rows = (rows.join(taken, "post_id", "left")
                 .withColumn("_claim", F.row_number().over(first_claim)))
-        outcome = (F.when(F.col("title").isNull() | F.col("score").isNull() | F.col("created_utc").isNull(),
+        outcome = (F.when(F.col("post_id").isNull() | F.col("title").isNull() | F.col("score").isNull() | F.col("created_utc").isNull(),
                           F.lit(NULL_FIELD))
                    .when(F.col("_taken").isNotNull() | (F.col("_claim") > 1), F.lit(DUPLICATE_KEY))
                    .otherwise(F.lit(INSERTED)))
