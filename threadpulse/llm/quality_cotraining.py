@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -106,8 +107,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, documents: int = 4000) ->
     metadata = ["doc_id", "lang", "source", "n_chars"]
     counts = written(text_counts(docs, metadata), "counts")
     known = labels.where("doc_id is not null and quality is not null").select("doc_id", F.col("quality").cast("double").alias("quality"))
-    ranked = counts.join(known, "doc_id", "left").selectExpr("*", "row_number() over (partition by quality order by xxhash64(doc_id), doc_id) as _place")
-    sample = ranked.where(F.col("_place") <= documents).orderBy("doc_id").toArrow().to_pydict()
+    rows = written(counts.join(known, "doc_id", "left"), "labelled")
+    kinds = ("quality = 1", "quality = 0", "quality is null")
+    parts = [rows.where(kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents) for kind in kinds]
+    sample = reduce(DataFrame.unionByName, parts).orderBy("doc_id").toArrow().to_pydict()
     y = np.array([np.nan if v is None else v for v in sample["quality"]], float)
     if len(np.unique(y[~np.isnan(y)])) < 2:
         return counts.selectExpr("doc_id", "cast(null as double) as quality_score", "true as kept")
