@@ -129,5 +129,5 @@ def score_kde(comments: DataFrame) -> DataFrame:
 
 
 def post_mean_kde(scored_posts: DataFrame) -> DataFrame:
-    """Gaussian density of each per-post mean over posts that have means."""
-    return gaussian_kde(_long(scored_posts, [], POST_MEAN_COLUMNS), POST_MEAN_COLUMNS)
+    """Gaussian density of each per-post mean over posts that have all three means."""
+    return gaussian_kde(_long(scored_posts.dropna(subset=list(POST_MEAN_COLUMNS)), [], POST_MEAN_COLUMNS), POST_MEAN_COLUMNS)

@@ -126,7 +126,7 @@ def insert_thread_comments(thread_snapshots: DataFrame, comments: DataFrame,
     items = (items.withColumn("_is_first", is_first)
              .join(_flag(comments, ["comment_id"], "_stored"), "comment_id", "left")
              .join(_flag(known_posts, ["post_id"], "_parent"), "post_id", "left"))
-    outcome = (F.when(_any_null(["body", "created_utc"]), F.lit(NULL_FIELD))
+    outcome = (F.when(_any_null(["comment_id", "post_id", "body", "score", "created_utc"]), F.lit(NULL_FIELD))
                .when(F.coalesce(F.col("_stored"), F.lit(False)) | ~F.coalesce(F.col("_is_first"), F.lit(True)),
                      F.lit(DUPLICATE_KEY))
                .when(F.col("_parent").isNull(), F.lit(MISSING_PARENT))

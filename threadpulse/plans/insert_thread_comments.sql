@@ -31,7 +31,7 @@ tu AS (
 )
 SELECT snapshot_id, position, comment_id, post_id, author, body, score, created_utc,
        make_timestamp(created_utc * 1000000) AS created_datetime,
-       CASE WHEN body IS NULL OR created_utc IS NULL THEN 'null_field'
+       CASE WHEN comment_id IS NULL OR post_id IS NULL OR body IS NULL OR score IS NULL OR created_utc IS NULL THEN 'null_field'
             WHEN comment_id IN (SELECT comment_id FROM comments) OR rn > 1 THEN 'duplicate_key'
             WHEN post_id NOT IN (SELECT post_id FROM known) THEN 'missing_parent'
             ELSE 'inserted' END AS outcome
