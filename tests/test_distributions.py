@@ -52,6 +52,16 @@ def test_binned_kde_matches_brute_force(spark, n):
         assert r["density"] == pytest.approx(d, rel=1e-2, abs=1e-6)
 
 
+@pytest.mark.parametrize("spread, outlier", [(1e-3, None), (5e-5, None), (1e-3, 0.9)])
+def test_kde_of_a_narrow_series_matches_brute_force(spark, spread, outlier):
+    rng = random.Random(7)
+    values = [rng.gauss(0.3, spread) for _ in range(3000)] + ([outlier] if outlier else [])
+    df = spark.createDataFrame([("s", v) for v in values], "sentiment string, value double")
+    got = sorted(distributions.gaussian_kde(df).collect(), key=lambda r: r["x"])
+    for r, d in zip(got, _brute_kde(values, np.linspace(0, 1, 101))[2], strict=True):
+        assert r["density"] == pytest.approx(d, rel=1e-2, abs=1e-6)
+
+
 def test_kde_is_null_for_single_value(spark):
     df = spark.createDataFrame([("s", 0.4)], "sentiment string, value double")
     assert {r["density"] for r in distributions.gaussian_kde(df).collect()} == {None}

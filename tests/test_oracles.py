@@ -12,7 +12,7 @@ from tests.oracle import check_against_sql
 from threadpulse.plans import common
 
 PLAN_MODULES = ("trends", "reports", "distributions", "curation", "cleaning", "scoring",
-                "maintenance", "cycle")
+                "maintenance", "cycle", "analysis")
 
 
 def _jobs():

@@ -17,8 +17,8 @@ from threadpulse.functions.binning import bin_high, bin_low, unit_bin
 
 POST_MEAN_COLUMNS = ("avg_negative", "avg_neutral", "avg_positive")
 
-# Fine bins used to summarise a series before its Gaussian density is evaluated.
-KDE_SUMMARY_BINS = 4096
+# Fine bins for each bandwidth, which summarise a series before its Gaussian density is evaluated.
+KDE_BINS_PER_BANDWIDTH = 16
 # Density grid 0.00, 0.01, ..., 1.00.
 KDE_GRID_STEPS = 100
 
@@ -46,13 +46,13 @@ def score_histogram(comments: DataFrame, posts: DataFrame, n_bins: int = 25) ->
 
 def post_score_histogram(scored_posts: DataFrame, n_bins: int = 25) -> DataFrame:
     """Per community, bins of each per-post mean, as percent of the community's
-    posts that have means (a null mean counts in the denominator only)."""
+    posts that have that mean."""
     binned = (_long(scored_posts, ["post_id", "subreddit_name"], POST_MEAN_COLUMNS)
+              .filter(F.col("value").isNotNull())
               .withColumn("bin", unit_bin("value", n_bins))
               .groupBy("subreddit_name", "sentiment", "bin").agg(F.count(F.lit(1)).alias("n")))
     total = F.sum("n").over(Window.partitionBy("subreddit_name", "sentiment"))
     return (binned.withColumn("percent", F.lit(100.0) * F.col("n") / total)
-            .filter(F.col("bin").isNotNull())
             .select("subreddit_name", "sentiment", "bin", "n", "percent"))
 
 
@@ -77,31 +77,27 @@ def score_density(comments: DataFrame, n_bins: int = 50) -> DataFrame:
 
 
 def gaussian_kde(values: DataFrame, series: tuple[str, ...] | None = None,
-                 grid_steps: int = KDE_GRID_STEPS, summary_bins: int = KDE_SUMMARY_BINS) -> DataFrame:
+                 grid_steps: int = KDE_GRID_STEPS, bins_per_bandwidth: int = KDE_BINS_PER_BANDWIDTH) -> DataFrame:
     """Gaussian kernel density of each ``sentiment`` series of ``value`` on the
     grid 0, 1/steps, ..., 1, with Scott's bandwidth ``h = s * n^(-1/5)``.
 
-    Values are first summarised into fine bins (count, mean, variance), which
-    bounds the work by the bin count. Each bin enters the kernel sum at its
-    exact mean with a second-order correction for its spread, so the error is
-    far below a part in a thousand; ``n`` and ``h`` are exact, the sample
-    variance being combined from the bins with the parallel-variance formula.
+    A first pass finds each series' exact ``n`` and ``h``. A second one
+    summarises the values into bins (count, mean, variance) that are a fixed
+    fraction of ``h`` wide, so the density is as accurate for a narrow series as
+    for a wide one, and the work after the scan depends on the number of bins.
+    Each bin enters the kernel sum at its exact mean with a second-order
+    correction for its spread, so the error is far below a part in a thousand.
     Density is null when ``n < 2`` or ``h = 0``. With ``series`` given, every
     series has its full grid even without values (``n`` 0, null bandwidth).
     """
     vals = values.filter(F.col("value").isNotNull())
-    bins = (vals.withColumn("b", F.floor(F.col("value") * summary_bins))
-            .groupBy("sentiment", "b")
-            .agg(F.count(F.lit(1)).alias("nb"), F.avg("value").alias("mb"),
-                 F.var_pop("value").alias("vb")))
-    per_series = Window.partitionBy("sentiment")
-    n = F.sum("nb").over(per_series)
-    with_mean = bins.withColumn("n", n).withColumn(
-        "gm", F.sum(F.col("nb") * F.col("mb")).over(per_series) / F.col("n"))
-    m2 = F.sum(F.col("nb") * F.col("vb") + F.col("nb") * (F.col("mb") - F.col("gm")) ** 2).over(per_series)
-    with_h = with_mean.withColumn(
-        "bandwidth",
-        F.when(F.col("n") >= 2, F.sqrt(m2 / (F.col("n") - 1)) * F.pow(F.col("n"), F.lit(-0.2))))
+    stats = vals.groupBy("sentiment").agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("value").alias("s")).select(
+        "sentiment", "n", F.when(F.col("n") >= 2, F.col("s") * F.pow(F.col("n"), F.lit(-0.2))).alias("bandwidth"))
+    # One row per series: a handful, however many values there are.
+    fine = F.floor(F.col("value") * bins_per_bandwidth / F.when(F.col("bandwidth") > 0, F.col("bandwidth")))
+    with_h = (vals.join(F.broadcast(stats), "sentiment")
+              .groupBy("sentiment", "n", "bandwidth", fine.alias("b"))
+              .agg(F.count(F.lit(1)).alias("nb"), F.avg("value").alias("mb"), F.var_pop("value").alias("vb")))
     points = with_h.select("sentiment", "n", "bandwidth", "nb", "mb", "vb",
                            F.explode(F.sequence(F.lit(0), F.lit(grid_steps))).alias("i"))
     h = F.col("bandwidth")

@@ -4,7 +4,7 @@ Each insert takes the current table and the candidate rows and returns a
 report with one outcome per candidate -- ``inserted``, ``duplicate_key``,
 ``missing_parent`` or ``null_field`` -- from which the rows to append and the
 rows to quarantine are selected. Key checks are joins against one row per key,
-never per-row lookups. "First appearance wins" is decided by a per-key minimum
+never per-row lookups. "First insertable appearance wins" is decided by a per-key minimum
 (a partial aggregate), so a post listed in thousands of snapshots costs one
 row per map task before the shuffle.
 """
@@ -31,11 +31,26 @@ def _flag(keys: DataFrame, key_cols, name: str) -> DataFrame:
     return keys.select(*key_cols).distinct().withColumn(name, F.lit(True))
 
 
-def _first_appearance(items: DataFrame, key: str, order_cols) -> tuple[DataFrame, F.Column]:
-    """Join ``items`` to each key's earliest (order_cols) item; True on that item."""
+def _with_outcome(items: DataFrame, key: str, parent: str, required: list[str], order_cols: list[str],
+                  stored: DataFrame, parents: DataFrame) -> DataFrame:
+    """``items`` with their ``outcome`` when inserted one by one in ``order_cols`` order.
+
+    Only an insertable item takes its key: one that is complete and whose
+    ``parent`` exists. The first of them is found from ids alone, so text
+    columns stay out of that shuffle.
+    """
     order = F.struct(*order_cols)
-    first = items.groupBy(key).agg(F.min(order).alias("_first"))
-    return items.join(first, key, "left"), (order == F.col("_first"))
+    first = (items.filter(~_any_null(required)).select(*{key, parent, *order_cols})
+             .join(parents, parent, "left_semi")
+             .groupBy(key).agg(F.min(order).alias("_first")))
+    outcome = (F.when(_any_null(required), F.lit(NULL_FIELD))
+               .when(F.coalesce(F.col("_stored"), F.lit(False)) | (order > F.col("_first")), F.lit(DUPLICATE_KEY))
+               .when(F.col("_parent").isNull(), F.lit(MISSING_PARENT))
+               .otherwise(F.lit(INSERTED)))
+    return (items.join(first, key, "left")
+            .join(_flag(stored, [key], "_stored"), key, "left")
+            .join(_flag(parents, [parent], "_parent"), parent, "left")
+            .withColumn("outcome", outcome))
 
 
 def insert_communities(communities: DataFrame, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -84,21 +99,13 @@ def walked_posts(picks: DataFrame) -> DataFrame:
 def insert_listing_posts(listing_snapshots: DataFrame, communities: DataFrame,
                          posts: DataFrame) -> DataFrame:
     """Outcome of inserting every listed item, taken in (fetched_at,
-    snapshot_id, listing_rank) order; the first appearance of an id wins."""
-    items = listing_post_candidates(listing_snapshots)
-    items, is_first = _first_appearance(items, "post_id",
-                                        ["fetched_at", "snapshot_id", "listing_rank"])
-    items = (items.withColumn("_is_first", is_first)
-             .join(_flag(posts, ["post_id"], "_stored"), "post_id", "left")
-             .join(_flag(communities.select(F.lower("name").alias("subreddit_name")),
-                         ["subreddit_name"], "_registered"), "subreddit_name", "left"))
-    outcome = (F.when(_any_null(["post_id", "title", "score", "created_utc"]), F.lit(NULL_FIELD))
-               .when(F.coalesce(F.col("_stored"), F.lit(False)) | ~F.col("_is_first"), F.lit(DUPLICATE_KEY))
-               .when(F.col("_registered").isNull(), F.lit(MISSING_PARENT))
-               .otherwise(F.lit(INSERTED)))
-    return items.select("snapshot_id", "listing_rank", "post_id", "title", "author", "score",
-                        "created_utc", "created_datetime", "fetch_type", "subreddit_name",
-                        outcome.alias("outcome"))
+    snapshot_id, listing_rank) order; the first insertable appearance of an id wins."""
+    return _with_outcome(
+        listing_post_candidates(listing_snapshots), "post_id", "subreddit_name",
+        ["post_id", "title", "score", "created_utc"], ["fetched_at", "snapshot_id", "listing_rank"],
+        posts, communities.select(F.lower("name").alias("subreddit_name")),
+    ).select("snapshot_id", "listing_rank", "post_id", "title", "author", "score",
+             "created_utc", "created_datetime", "fetch_type", "subreddit_name", "outcome")
 
 
 def inserted_posts(report: DataFrame) -> DataFrame:
@@ -120,19 +127,12 @@ def insert_thread_comments(thread_snapshots: DataFrame, comments: DataFrame,
     """Outcome of inserting every admitted thread comment, taken in
     (fetched_at, snapshot_id, position) order. ``known_posts`` holds the ids of
     stored posts plus posts inserted in the same run."""
-    items = thread_comment_candidates(thread_snapshots)
-    items, is_first = _first_appearance(items, "comment_id",
-                                        ["fetched_at", "snapshot_id", "position"])
-    items = (items.withColumn("_is_first", is_first)
-             .join(_flag(comments, ["comment_id"], "_stored"), "comment_id", "left")
-             .join(_flag(known_posts, ["post_id"], "_parent"), "post_id", "left"))
-    outcome = (F.when(_any_null(["comment_id", "post_id", "body", "score", "created_utc"]), F.lit(NULL_FIELD))
-               .when(F.coalesce(F.col("_stored"), F.lit(False)) | ~F.coalesce(F.col("_is_first"), F.lit(True)),
-                     F.lit(DUPLICATE_KEY))
-               .when(F.col("_parent").isNull(), F.lit(MISSING_PARENT))
-               .otherwise(F.lit(INSERTED)))
-    return items.select("snapshot_id", "position", "comment_id", "post_id", "author", "body",
-                        "score", "created_utc", "created_datetime", outcome.alias("outcome"))
+    return _with_outcome(
+        thread_comment_candidates(thread_snapshots), "comment_id", "post_id",
+        ["comment_id", "post_id", "body", "score", "created_utc"], ["fetched_at", "snapshot_id", "position"],
+        comments, known_posts.select("post_id"),
+    ).select("snapshot_id", "position", "comment_id", "post_id", "author", "body",
+             "score", "created_utc", "created_datetime", "outcome")
 
 
 def inserted_comments(report: DataFrame) -> DataFrame:

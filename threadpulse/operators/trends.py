@@ -120,13 +120,13 @@ def sentiment_trend(comments: DataFrame, posts: DataFrame, grain: str, as_of,
 
 
 def with_moving_average(trend: DataFrame, width: int | Mapping[str, int], partition_cols=("subreddit_name",),
-                        order_col: str = "bucket") -> DataFrame:
+                        order_col: str = "bucket", width_col: str = "grain") -> DataFrame:
     """Trailing mean of each bucket mean over this row and up to ``width - 1``
     preceding rows of the same series (``*_ma``). The frame counts rows, not
     time, so gaps are skipped; the first rows average what exists; bucket sizes
     carry no weight; null means are skipped, as SQL ``avg`` does. ``width`` is
-    an int, or the width for each value of the column ``grain``; the frames of
-    several grains share one partitioning and one sort.
+    an int, or the width for each value of ``width_col``; the frames of
+    several widths share one partitioning and one sort.
     """
     series = Window.partitionBy(*partition_cols).orderBy(order_col)
 
@@ -136,7 +136,7 @@ def with_moving_average(trend: DataFrame, width: int | Mapping[str, int], partit
     if isinstance(width, int):
         return trend.withColumns({f"{m}_ma": average(m, width) for m in MEAN_COLUMNS})
     return trend.withColumns({
-        f"{m}_ma": F.coalesce(*(F.when(F.col("grain") == g, average(m, rows)) for g, rows in width.items()))
+        f"{m}_ma": F.coalesce(*(F.when(F.col(width_col) == key, average(m, rows)) for key, rows in width.items()))
         for m in MEAN_COLUMNS})
 
 

@@ -75,6 +75,33 @@ def insert_thread_comments(spark: SparkSession, tables_dir: str,
     return report
 
 
+def ingest_snapshots(spark: SparkSession, tables_dir: str, output_path: str | None = None,
+                     stored_dir: str | None = None) -> DataFrame:
+    """Ingest all landed snapshots and write the complete next ``posts`` and
+    ``comments`` tables, with rejects in ``quarantine`` beside them.
+
+    Returns the next posts, each with its number of stored comments and whether
+    this run inserted it. The output folder is the ``stored_dir`` of the next
+    run; by default the stored tables are those in ``tables_dir``.
+    """
+    out, stored = output_path or work_dir(spark, "ingest_snapshots"), stored_dir or tables_dir
+    posts, comments = tables.posts(spark, stored), tables.comments(spark, stored)
+    listed = _persist(spark, op.insert_listing_posts(tables.listing_snapshots(spark, tables_dir),
+                                                     tables.communities(spark, tables_dir), posts), f"{out}/listing_report")
+    new_posts = op.inserted_posts(listed)
+    next_posts = _persist(spark, posts.unionByName(new_posts), tables.table_path(out, "posts"))
+    threads = _persist(spark, op.insert_thread_comments(tables.thread_snapshots(spark, tables_dir), comments, next_posts),
+                       f"{out}/thread_report")
+    next_comments = _persist(spark, comments.unionByName(op.inserted_comments(threads)), tables.table_path(out, "comments"))
+    for name, report in (("posts", listed), ("comments", threads)):
+        tables.write_table(report.filter(F.col("outcome") != INSERTED), f"{out}/quarantine/{name}")
+    counts = next_comments.groupBy("post_id").agg(F.count(F.lit(1)).alias("n_comments"))
+    return (next_posts.join(counts, "post_id", "left")
+            .join(new_posts.select("post_id", F.lit(True).alias("is_new")), "post_id", "left")
+            .select(*next_posts.columns, F.coalesce("n_comments", F.lit(0).cast("long")).alias("n_comments"),
+                    F.coalesce("is_new", F.lit(False)).alias("is_new")))
+
+
 def delete_communities(spark: SparkSession, tables_dir: str, names: Iterable[str] | DataFrame,
                        cascade: bool = False, output_path: str | None = None) -> DataFrame:
     """Delete the named communities; blocked while they have posts unless
