@@ -341,8 +341,8 @@ def jaccard_groups(docs: DataFrame, threshold: Fraction = Fraction(3, 4), width:
             break
         more = _verified(apart, docs, sets, width, threshold)
         if not more.isEmpty():
-            links = links.unionByName(more)
-            groups = written(components(links), "groups")
+            known = groups.select(F.col("id").alias("a"), F.col("component_id").alias("b"))
+            groups = written(components(known.unionByName(more)), "groups")
     named = sets.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").select(
         "set_id", "first_doc", F.coalesce("component_id", "set_id").alias("root")
     )
