@@ -41,3 +41,29 @@ def test_vector_links_equal_brute_force(spark):
         assert found[i].kept == (found[i].component_id == i)
     assert all(found[i].n_links == 0 and found[i].kept for i in range(900, 906))
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def _equal_brute_force(spark, vectors):
+    """Whether links, components and kept rows of ``vectors``, all of one label, are those of all pairs."""
+    rows = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.93
+    component = np.arange(len(unit))
+    while (least := np.where(linked, component, len(unit)).min(axis=1)).tolist() != component.tolist():
+        component = least
+    found = sorted(near_duplicate_vectors(rows).collect())
+    return [tuple(r) for r in found] == [(i, n - 1, c, c == i) for i, (n, c) in enumerate(zip(linked.sum(axis=1).tolist(), component.tolist()))]
+
+
+def _turned(draw, vectors, cosine):
+    """Unit vectors at the given cosine to ``vectors``, in random directions."""
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    away = draw.normal(size=unit.shape)
+    away -= (away * unit).sum(axis=1, keepdims=True) * unit
+    return cosine * unit + np.sqrt(1 - cosine**2) * away / np.linalg.norm(away, axis=1, keepdims=True)
+
+
+def test_lone_pairs_are_found_beside_a_large_group(spark):
+    draw = np.random.default_rng(5)
+    base = draw.normal(size=(2500, 64))
+    assert _equal_brute_force(spark, np.vstack((base, _turned(draw, base[:2000], 0.935), base[-1:] + draw.normal(size=(100, 64)) * 0.05)))

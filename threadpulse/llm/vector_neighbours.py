@@ -1,20 +1,23 @@
 """Near duplicates among embeddings by NN-descent.
 
 Every vector keeps a short list of its nearest neighbours so far. The first
-lists come from random projections that bring close vectors together. Then, a
-few times, all vectors that share a neighbour are compared with each other,
-since neighbours of neighbours are likely to be neighbours too.
+lists come from random projections: vectors on the same side of some random
+planes are compared with each other. How likely a plane parts two vectors
+depends on their angle only, so the number of projections that finds nearly
+every link is known beforehand. It grows slowly with the table, as do the
+planes that keep the compared sets small. Then, a few times, all vectors that
+share a neighbour are compared with each other, since neighbours of neighbours
+are likely to be neighbours too.
 
 Neighbours at or above the threshold are links, and links make components. A
 list whose neighbours are all links is saturated: there may be more of them.
 Such a list is enlarged to the whole component, where links are counted block
-by block without forming pairs. At the end, the recall is audited against all
-vectors for a bounded sample, and the search is repeated with more projections
-where it is too low.
+by block without forming pairs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -27,18 +30,15 @@ from threadpulse.llm.tables import written
 
 #: Length of a neighbour list.
 NEIGHBOURS = 6
-#: Sign bits of a projection, and how many projections the first lists come from.
-BITS = 8
-PROJECTIONS = 8
+#: Vectors of a label that a projection leaves together on average, and the least chance of a link to be compared in one.
+TYPICAL = 1024
+FOUND = 0.9999
 ROUNDS = 2
-#: Vectors that are compared with each other at once, and in a block of a component.
+#: Vectors around a shared neighbour that are compared at once, and vectors in a block of a larger set.
 TOGETHER = 256
 BLOCK = 2048
-#: The audit's sample, and the least recall.
-AUDITED = 200
-RECALL = 0.95
 
-_ROW = "part string, place double, vec_id long, vector binary"
+_ROW = "part string, vec_id long, vector binary"
 
 
 def _matrix(vectors: pa.Array | list[bytes]) -> np.ndarray:
@@ -47,115 +47,119 @@ def _matrix(vectors: pa.Array | list[bytes]) -> np.ndarray:
     return found / np.linalg.norm(found, axis=1, keepdims=True)
 
 
-def _projected(projections: range) -> Callable:
-    """Each vector once for each projection: ``part`` has the signs, ``place`` orders those with equal ones."""
+def projections_for(largest: int, threshold: float) -> tuple[int, int]:
+    """How many planes a projection has, and how many projections there are, for ``largest`` vectors of one label."""
+    planes = max(0, math.ceil(math.log2(max(1, largest) / TYPICAL)))
+    together = (1 - math.acos(threshold) / math.pi) ** planes  # of two vectors that are just linked
+    return planes, 1 if together == 1 else math.ceil(math.log(1 - FOUND) / math.log(1 - together))
+
+
+def _projected(planes: int, projections: range) -> Callable:
+    """Each vector once for each projection: ``part`` has its label and its sides of the planes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = np.array([len(v.as_buffer()) // 8 for v in batch["vector"]], int)
             for size in np.unique(sizes).tolist():
                 some = batch.take(pa.array(np.flatnonzero(sizes == size)))
-                unit = _matrix(some["vector"])
+                unit, labels = _matrix(some["vector"]), some["label"].to_pylist()
                 for k in projections:
-                    found = unit @ np.random.default_rng((k, size)).normal(size=(size, BITS + 1))
-                    signs = (found[:, 1:] > 0) @ (1 << np.arange(BITS))
-                    parts = [f"{k}/{size}/{label}/{s}" for label, s in zip(some["label"].to_pylist(), signs.tolist())]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(parts), pa.array(found[:, 0]), some["vec_id"], some["vector"]], ["part", "place", "vec_id", "vector"]
-                    )
+                    sides = (unit @ np.random.default_rng((k, size)).normal(size=(size, planes)) > 0) @ (1 << np.arange(planes))
+                    parts = [f"{k}/{size}/{label}/{s}" for label, s in zip(labels, sides.tolist())]
+                    yield pa.RecordBatch.from_arrays([pa.array(parts), some["vec_id"], some["vector"]], ["part", "vec_id", "vector"])
 
     return run
 
 
-def _runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Ids and unit vectors of neighbouring rows with equal ``part``, at most ``size`` at once."""
-    part, ids, vectors = None, [], []
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt out by ``part``; a large part is split in blocks, and each two of them meet in a part of their own.
+
+    ``side`` is 0 in a part that holds one block, and else tells its two blocks apart.
+    """
+    large = written(rows.groupBy("part").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")).where("blocks > 1"), "large")
+    rows = rows.join(large, "part", "left").withColumn("own", F.expr("pmod(xxhash64(vec_id), coalesce(blocks, 1L))"))
+    rows = rows.withColumn("other", F.explode(F.expr("sequence(0L, coalesce(blocks, 1L) - 1)")))
+    rows = rows.withColumns({"part": F.expr("concat_ws('/', part, least(own, other), greatest(own, other))"), "side": F.expr("int(sign(own - other))")})
+    return rows.drop("blocks", "own", "other").repartition("part").sortWithinPartitions("part")
+
+
+def _runs(batches: Iterator[pa.RecordBatch], size: float = math.inf) -> Iterator[tuple[tuple[np.ndarray, ...], tuple[np.ndarray, ...]]]:
+    """Ids and unit vectors of neighbouring rows with equal ``part``, at most ``size`` at once, and those to compare them with."""
+    part, rows = None, []
+
+    def sets() -> Iterator:
+        if len(rows) > 1:
+            side, ids, vectors = zip(*rows)
+            side, ids, unit = np.array(side), np.array(ids), _matrix(vectors)
+            for k in np.unique(side).tolist():
+                if (side == -k).any():
+                    yield tuple((x[side == k], x[side == -k]) for x in (ids, unit))
+
     for batch in batches:
-        for p, i, v in zip(batch["part"].to_pylist(), batch["vec_id"].to_pylist(), batch["vector"].to_pylist()):
-            if p != part or len(ids) == size:
-                if len(ids) > 1:
-                    yield np.array(ids), _matrix(vectors)
-                part, ids, vectors = p, [], []
-            ids.append(i), vectors.append(v)
-    if len(ids) > 1:
-        yield np.array(ids), _matrix(vectors)
+        for p, *row in zip(*(batch[x].to_pylist() for x in ("part", "side", "vec_id", "vector"))):
+            if p != part or len(rows) == size:
+                yield from sets()
+                part, rows = p, []
+            rows.append(row)
+    yield from sets()
 
 
-def _nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _nearest(size: float = math.inf) -> Callable:
     """For each vector of a run, its nearest others there."""
-    for ids, unit in _runs(batches, TOGETHER):
-        cosine = unit @ unit.T
-        cosine[ids[:, None] == ids] = -2
-        k = min(NEIGHBOURS, len(ids) - 1)
-        best = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
-        found = np.take_along_axis(cosine, best, axis=1).ravel()
-        real = found > -2
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.repeat(ids, k)[real]), pa.array(ids[best].ravel()[real]), pa.array(found[real])], ["vec_id", "other", "cosine"]
-        )
-
-
-def _lists(rows: DataFrame, before: DataFrame | None) -> DataFrame:
-    """The best ``NEIGHBOURS`` of each vector among rows that stand together and its list before."""
-    found = rows.repartitionByRange("part", "place").sortWithinPartitions("part", "place", "vec_id").mapInArrow(
-        _nearest, "vec_id long, other long, cosine double"
-    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (ids, others), (unit, against) in _runs(batches, size):
+            cosine = unit @ against.T
+            cosine[ids[:, None] == others] = -2
+            k = min(NEIGHBOURS, len(others))
+            best = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
+            found = np.take_along_axis(cosine, best, axis=1).ravel()
+            real = found > -2
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(ids, k)[real]), pa.array(others[best].ravel()[real]), pa.array(found[real])], ["vec_id", "other", "cosine"]
+            )
+
+    return run
+
+
+def _lists(found: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """The best ``NEIGHBOURS`` of each vector among those found and its list before."""
     found = found.unionByName(before) if before is not None else found
     best = Window.partitionBy("vec_id").orderBy(F.desc("cosine"), "other")
     merged = found.groupBy("vec_id", "other").agg(F.max("cosine").alias("cosine"))
     return written(merged.withColumn("_place", F.row_number().over(best)).where(F.col("_place") <= NEIGHBOURS).drop("_place"), "lists")
 
 
+def _neighbours(vectors: DataFrame, planes: int, projections: range) -> DataFrame:
+    """``vec_id, other, cosine``: the nearest neighbours of each vector."""
+    pairs = "vec_id long, other long, cosine double"
+    lists = _lists(_in_blocks(vectors.mapInArrow(_projected(planes, projections), _ROW)).mapInArrow(_nearest(), pairs))
+    for _ in range(ROUNDS):
+        around = lists.selectExpr("vec_id as hub", "other as vec_id").unionByName(lists.selectExpr("other as hub", "vec_id")).unionByName(
+            vectors.selectExpr("vec_id as hub", "vec_id")).distinct()
+        rows = around.join(vectors, "vec_id").selectExpr("string(hub) as part", "0 as side", "vec_id", "vector")
+        rows = rows.repartitionByRange("part", "vec_id").sortWithinPartitions("part", "vec_id")
+        lists = _lists(rows.mapInArrow(_nearest(TOGETHER), pairs), lists)
+    return lists
+
+
 def _component_links(threshold: float) -> Callable:
-    """Links of each vector with the others of its component's block pair, as counts."""
+    """Links of each vector with the others that meet it in a part, and with itself, as counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, unit in _runs(batches, 4 * BLOCK):
-            rows, columns = ids >= 0, ids <= 0  # a row stands for itself as id + 1, a column as its negative
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[rows] - 1), pa.array((unit[rows] @ unit[columns].T >= threshold).sum(axis=1))], ["vec_id", "n"]
-            )
+        for (ids, _), (unit, against) in _runs(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array((unit @ against.T >= threshold).sum(axis=1))], ["vec_id", "n"])
 
     return run
 
 
 def _counted(vectors: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
     """``vec_id, n_links`` of all vectors in a component: each block of it against each."""
-    sizes = written(groups.groupBy("component_id").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")), "sizes")
-    members = groups.join(sizes, "component_id").withColumn("own", F.expr("pmod(xxhash64(id), blocks)"))
-    members = written(members.selectExpr("id as vec_id", "component_id", "own", "blocks"), "members")
-    rows = members.join(vectors, "vec_id").withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
-    both = rows.selectExpr("concat_ws('/', component_id, own, other) as part", "0D as place", "vec_id + 1 as vec_id", "vector").unionByName(
-        rows.selectExpr("concat_ws('/', component_id, other, own) as part", "0D as place", "-vec_id - 1 as vec_id", "vector")
-    )
-    counts = both.repartition("part").sortWithinPartitions("part").mapInArrow(_component_links(threshold), "vec_id long, n long")
+    rows = groups.withColumnRenamed("id", "vec_id").join(vectors, "vec_id").selectExpr("string(component_id) as part", "vec_id", "vector")
+    counts = _in_blocks(rows).mapInArrow(_component_links(threshold), "vec_id long, n long")
     return written(counts.groupBy("vec_id").agg((F.sum("n") - 1).alias("n_links")), "counts")
 
 
-def _recall(vectors: DataFrame, counts: DataFrame, threshold: float) -> float:
-    """Links found for a sample of at most ``AUDITED`` vectors, as a share of those that a comparison with all vectors gives."""
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(AUDITED).select("vec_id", "label", "vector").collect()
-    if not sample:
-        return 1.0
-    asked = {}
-    for row in sample:
-        asked.setdefault((row.label, len(row.vector)), []).append(bytes(row.vector))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0
-        units = {k: _matrix(v) for k, v in asked.items()}
-        for batch in batches:
-            keys = [(a, len(b)) for a, b in zip(batch["label"].to_pylist(), batch["vector"].to_pylist())]
-            for key in set(keys) & units.keys():
-                some = batch["vector"].take(pa.array([i for i, k in enumerate(keys) if k == key]))
-                total += int((_matrix(some) @ units[key].T >= threshold).sum())
-        yield pa.RecordBatch.from_arrays([pa.array([total])], ["n"])
-
-    there = vectors.select("label", "vector").mapInArrow(run, "n long").agg(F.sum("n")).first()[0] - len(sample)
-    found = counts.where(F.col("vec_id").isin([r.vec_id for r in sample])).agg(F.coalesce(F.sum("n_links"), F.lit(0))).first()[0]
-    return found / there if there else 1.0
-
-
 def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.93) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``embeddings`` (``vec_id, embedding, label``).
 
@@ -174,18 +178,11 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.93) -> Da
 
     rows = embeddings.where(usable).selectExpr("vec_id", "cast(label as string) as label", "embedding")
     vectors = written(rows.mapInArrow(packed, "vec_id long, label string, vector binary"), "vectors")
-    lists, projections = None, range(PROJECTIONS)
-    while True:
-        lists = _lists(vectors.mapInArrow(_projected(projections), _ROW), lists)
-        for _ in range(ROUNDS):
-            around = lists.selectExpr("vec_id as hub", "other as vec_id").unionByName(lists.selectExpr("other as hub", "vec_id")).unionByName(
-                vectors.selectExpr("vec_id as hub", "vec_id")).distinct()
-            lists = _lists(around.join(vectors, "vec_id").selectExpr("string(hub) as part", "double(vec_id) as place", "vec_id", "vector"), lists)
-        groups = written(components(lists.where(F.col("cosine") >= threshold).selectExpr("vec_id as a", "other as b")), "groups")
-        counts = _counted(vectors, groups, threshold)
-        if projections.stop >= 8 * PROJECTIONS or _recall(vectors, counts, threshold) >= RECALL:
-            break
-        projections = range(projections.stop, 2 * projections.stop)
+    largest = vectors.groupBy("label").count().agg(F.max("count")).first()[0]
+    planes, projections = projections_for(largest or 0, threshold)
+    lists = _neighbours(vectors, planes, range(projections))
+    groups = written(components(lists.where(F.col("cosine") >= threshold).selectExpr("vec_id as a", "other as b")), "groups")
+    counts = _counted(vectors, groups, threshold)
     found = written(groups.withColumnRenamed("id", "vec_id").join(counts, "vec_id"), "groups")
     return embeddings.select("vec_id").join(found, "vec_id", "left").selectExpr(
         "vec_id", "coalesce(n_links, 0L) as n_links", "coalesce(component_id, vec_id) as component_id", "coalesce(component_id, vec_id) = vec_id as kept"
