@@ -67,3 +67,12 @@ def test_lone_pairs_are_found_beside_a_large_group(spark):
     draw = np.random.default_rng(5)
     base = draw.normal(size=(2500, 64))
     assert _equal_brute_force(spark, np.vstack((base, _turned(draw, base[:2000], 0.935), base[-1:] + draw.normal(size=(100, 64)) * 0.05)))
+
+
+def test_groups_that_fill_their_lists_are_linked_with_each_other(spark):
+    draw = np.random.default_rng(9)
+    heads = [draw.normal(size=(1, 64))]
+    for _ in range(3):
+        heads.append(_turned(draw, heads[-1], 0.95))
+    near = [x / np.linalg.norm(x) + draw.normal(size=(12, 64)) * 0.001 for x in heads]
+    assert _equal_brute_force(spark, np.vstack((*near, *(np.repeat(x, 9, axis=0) for x in heads[:2]), draw.normal(size=(50, 64)))))
