@@ -8,6 +8,7 @@ from fractions import Fraction
 
 import numpy as np
 
+from corpus_pipeline import keep_one_of_each_group
 from threadpulse.llm.components import components
 from threadpulse.llm.jaccard_join import jaccard_groups, signatures
 
@@ -87,3 +88,9 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(50)] + [(70, 60), (60, 60)], "a long, b long")
     found = {r.id: r.component_id for r in components(links).collect()}
     assert found == {**{i: 0 for i in range(51)}, 60: 60, 70: 60}
+
+
+def test_a_document_that_arrives_twice_is_kept_once(spark):
+    texts = [(1, "one two three four five six seven"), (1, "one two three four five six seven"), (2, "eight nine ten eleven twelve thirteen")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    assert sorted(r.doc_id for r in keep_one_of_each_group(spark, docs, "").collect()) == [1, 2]
