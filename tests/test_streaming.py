@@ -45,7 +45,7 @@ def test_prediction_stream_keeps_greatest_seq_whatever_arrives_first(spark, scra
     landing, ckpt, out = (os.path.join(scratch_dir, d) for d in ("landing", "ckpt", "out"))
     for i, wave in enumerate([newer, older]):
         _land(wave.withColumn("scored_at", F.current_timestamp()), f"{landing}/w{i}")
-        merge_predictions.run(spark, f"{landing}/w*", out, ckpt)
+        merge_predictions.run(spark, f"{landing}/w*", comments, out, ckpt)
     streamed = merge_predictions.current_comments(spark, comments, out)
     batch = scoring.merge_predictions(
         comments, newer.unionByName(older).withColumn("scored_at", F.current_timestamp()))
@@ -54,6 +54,8 @@ def test_prediction_stream_keeps_greatest_seq_whatever_arrives_first(spark, scra
         "c1": "positive", "c2": "positive"}
     assert [r["comment_id"] for r in merge_predictions.unknown_predictions(spark, comments, out).collect()] == [
         "ghost"]
+    set_aside = common.read_batches(spark, f"{out}/unknown_ids", merge_predictions.LATEST)
+    assert [r["comment_id"] for r in set_aside.collect()] == ["ghost"]
 
 
 def test_trend_stream_updates_old_bucket_with_late_comment(spark, scratch_dir):

@@ -4,8 +4,10 @@ A stateful aggregation keeps, per comment id, the logits of the greatest
 ``seq`` seen so far (Spark's state store, checkpointed), so a newer
 prediction wins even if it lands before an older one. Each batch's updated
 keys are written to their batch partition; the current comments table is
-the stored comments with the latest prediction per id merged in. Rows with
-null logits are set aside by a second, stateless file-sink query.
+the stored comments with the latest prediction per id merged in. Predictions
+that no stored comment has the id of are also written to a folder of their own
+in each batch. Rows with null logits are set aside by a second, stateless
+file-sink query.
 """
 
 from __future__ import annotations
@@ -35,12 +37,12 @@ def current_comments(spark: SparkSession, base_comments: DataFrame, output_root:
 
 
 def unknown_predictions(spark: SparkSession, base_comments: DataFrame, output_root: str) -> DataFrame:
-    """Streamed predictions whose id names no stored comment (they change nothing)."""
-    latest = common.read_batches(spark, f"{output_root}/latest", LATEST)
-    return latest.join(base_comments.select("comment_id"), "comment_id", "left_anti")
+    """Predictions set aside for their id that still name no stored comment (they change nothing)."""
+    unknown = common.read_batches(spark, f"{output_root}/unknown_ids", LATEST)
+    return unknown.join(base_comments.select("comment_id"), "comment_id", "left_anti")
 
 
-def run(spark: SparkSession, landing: str, output_root: str, checkpoint: str,
+def run(spark: SparkSession, landing: str, base_comments: DataFrame, output_root: str, checkpoint: str,
         fmt: str = "parquet", max_files_per_trigger: int | None = None, available_now: bool = True):
     stream = common.read_landing(spark, landing, schemas.PREDICTIONS, fmt, max_files_per_trigger)
     set_aside = (stream.filter(F.col("logits").isNull()).writeStream.format("parquet")
@@ -55,6 +57,9 @@ def run(spark: SparkSession, landing: str, output_root: str, checkpoint: str,
     def handle(updated: DataFrame, batch_id: int) -> None:
         common.write_batch(updated.select("comment_id", "logits", "seq"),
                            f"{output_root}/latest", batch_id)
+        stored = common.read_batches(spark, f"{output_root}/latest", LATEST).filter(F.col(common.BATCH_COL) == batch_id)
+        unknown = stored.drop(common.BATCH_COL).join(base_comments.select("comment_id"), "comment_id", "left_anti")
+        common.write_batch(unknown, f"{output_root}/unknown_ids", batch_id)
 
     writer = (latest.writeStream.outputMode("update").foreachBatch(handle)
               .option("checkpointLocation", f"{checkpoint}/latest"))
