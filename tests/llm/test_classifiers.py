@@ -6,11 +6,13 @@ import collections
 import random
 import re
 
+import numpy as np
+
 from threadpulse.llm.language_id import identify_languages, learn_profiles, suffix_automaton
 from threadpulse.llm.quality_cotraining import score_quality
 from threadpulse.llm.quality_rules import judge_quality
 from threadpulse.llm.text_stats import text_counts
-from threadpulse.llm.toxicity import learn_toxicity, score_toxicity
+from threadpulse.llm.toxicity import fit_chain, learn_toxicity, score_toxicity
 
 SYLLABLES = {"aa": ["ba", "ko", "ti", "ren"], "bb": ["sch", "ung", "eit", "ver"]}
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -80,6 +82,12 @@ def test_toxic_texts_are_found_by_words_and_their_beginnings(spark, odd_document
     assert score_toxicity(docs, learn_toxicity(docs, labels.where("false"), ["toxic"]), ["toxic"]).count() == 400
 
 
+def test_every_telling_term_is_used():
+    toxic, fine = np.arange(400, dtype=np.uint64), np.arange(400, 500, dtype=np.uint64)
+    chain = fit_chain([toxic, fine] * 20, np.array([[1.0], [0.0]] * 20))
+    assert chain[0].terms.tolist() == list(range(500))
+
+
 def test_co_training_scores_unlabelled_documents(spark, odd_documents, no_documents):
     docs = _corpus(spark, lambda i, t: t.upper() + "!!" if i % 6 == 0 else t)
     labels = docs.selectExpr("doc_id", "int(doc_id % 6 <> 0) as quality").where("doc_id < 150")

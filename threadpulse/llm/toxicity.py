@@ -21,8 +21,7 @@ from threadpulse.llm.words import FOLDED, byte_blocks, mix, span_hashes
 
 #: Words with this many bytes or more also count by their beginning, which endings do not change.
 STEM = 5
-#: Terms that a model uses, and labelled documents that a term must be in.
-TERMS = 256
+#: Labelled documents that a term must be in.
 LEAST_DOCUMENTS = 3
 #: Standard errors by which a term's share must differ between the classes.
 CLEAR = 3.0
@@ -60,15 +59,14 @@ def _presence(found: list[np.ndarray], terms: np.ndarray) -> np.ndarray:
 
 
 def _telling(found: list[np.ndarray], y: np.ndarray) -> np.ndarray:
-    """The terms whose share of documents differs most between the classes, in standard errors."""
+    """All terms whose share of documents clearly differs between the classes, sorted."""
     yes, no = (np.concatenate([np.zeros(0, np.uint64), *(x for x, label in zip(found, y) if label == k)]) for k in (1, 0))
     terms, place = np.unique(np.concatenate((yes, no)), return_inverse=True)
     a, b = np.bincount(place[: len(yes)], minlength=len(terms)), np.bincount(place[len(yes) :], minlength=len(terms))
     p, q, share = a / max(1, y.sum()), b / max(1, (1 - y).sum()), (a + b) / max(1, len(y))
     error = np.sqrt((share * (1 - share) + 1e-4) * (1 / max(1, y.sum()) + 1 / max(1, (1 - y).sum())))
     score = np.where(a + b >= LEAST_DOCUMENTS, np.abs(p - q) / error, 0)
-    best = np.argsort(-score, kind="stable")[:TERMS]
-    return np.sort(terms[best[score[best] > CLEAR]])
+    return terms[score > CLEAR]
 
 
 def fit_chain(found: list[np.ndarray], labels: np.ndarray) -> list[Model]:
