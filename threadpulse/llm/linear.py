@@ -38,6 +38,36 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int =
     return weights
 
 
+def fit_sparse_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int = 12) -> np.ndarray:
+    """The same as ``fit_logistic`` for many columns that are mostly zero: each step is solved by conjugate gradients."""
+    x = with_constant(x.astype(float))
+    row, column = np.nonzero(x)
+    value, penalty = x[row, column], np.full(x.shape[1], ridge)
+    penalty[-1] = 1e-3
+    weights = np.zeros(x.shape[1])
+
+    def margins(w: np.ndarray) -> np.ndarray:
+        return np.bincount(row, value * w[column], len(y))
+
+    def sums(u: np.ndarray, by: np.ndarray = value) -> np.ndarray:
+        return np.bincount(column, by * u[row], len(penalty))
+
+    for _ in range(steps):
+        p = probability(margins(weights))
+        curve, rest = p * (1 - p), sums(p - y) + penalty * weights
+        scale, change, end = sums(curve, value**2) + penalty, np.zeros(len(penalty)), 1e-3 * np.linalg.norm(rest)
+        along = rest / scale
+        while np.linalg.norm(rest) > max(end, 1e-9):
+            bent, size = sums(curve * margins(along)) + penalty * along, rest @ (rest / scale)
+            step = size / (along @ bent)
+            change, rest = change + step * along, rest - step * bent
+            along = rest / scale + (rest @ (rest / scale)) / size * along
+        weights -= change * min(1.0, 5 / max(1e-9, np.abs(change).max(initial=0)))
+        if np.abs(change).max(initial=0) < 1e-4:
+            break
+    return weights
+
+
 def out_of_fold(rows: int, fit: Callable, predict: Callable) -> np.ndarray:
     """Each row's prediction by a model that was fitted without its fold: ``predict(fit(others), fold)``."""
     found, fold = np.zeros(rows), np.arange(rows) % FOLDS

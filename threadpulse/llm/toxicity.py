@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadpulse.llm.linear import fit_logistic, out_of_fold, probability
+from threadpulse.llm.linear import fit_sparse_logistic, out_of_fold, probability
 from threadpulse.llm.words import FOLDED, byte_blocks, mix, span_hashes
 
 #: Words with this many bytes or more also count by their beginning, which endings do not change.
@@ -77,7 +77,7 @@ def fit_chain(found: list[np.ndarray], labels: np.ndarray) -> list[Model]:
         def fit(rows: np.ndarray, y=y, earlier=earlier) -> Model:
             some = [found[i] for i in rows]
             terms = _telling(some, y[rows])
-            weights = fit_logistic(np.hstack((_presence(some, terms), earlier[rows])), y[rows], ridge=0.1)
+            weights = fit_sparse_logistic(np.hstack((_presence(some, terms), earlier[rows])), y[rows], ridge=0.1)
             return Model(terms, weights[: len(terms)], weights[len(terms) : -1], float(weights[-1]))
 
         def predict(model: Model, rows: np.ndarray, earlier=earlier) -> np.ndarray:
