@@ -13,12 +13,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadpulse.llm.bpe_automaton import decode_with_automaton, encode_with_automaton
 from threadpulse.llm.byte_bpe import decode_ids, encode_texts
 from threadpulse.llm.jaccard_join import jaccard_groups
 from threadpulse.llm.language_id import identify_languages, learn_profiles
 from threadpulse.llm.packing import pack_documents
 from threadpulse.llm.quality_cotraining import score_quality
 from threadpulse.llm.quality_rules import judge_quality
+from threadpulse.llm.token_alignment import align_tokenizers
 from threadpulse.llm.token_files import read_token_files, write_token_files
 from threadpulse.llm.toxicity import learn_toxicity, score_toxicity
 from threadpulse.llm.url_templates import judge_urls
@@ -89,6 +91,22 @@ def byte_bpe_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str
     )
 
 
+def automaton_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token counts of all documents by a tokenization automaton, with checksums of the ids and of the text that these decode to."""
+    path = _file(tokenizer_dir, "byte_bpe_50k.json")
+    encoded = encode_with_automaton(_table(spark, tables_dir, "documents").select("doc_id", "text"), path)
+    return decode_with_automaton(encoded, path).select(
+        "doc_id", F.expr("cast(length(token_ids) div 4 as bigint)").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a sentence-piece model fit together in every document."""
+    paths = _file(tokenizer_dir, "byte_bpe_50k.json"), _file(tokenizer_dir, "piece_bpe_32k.model")
+    return align_tokenizers(_table(spark, tables_dir, "documents"), *paths)
+
+
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether to keep the page behind each url, by ``URL_RULES`` and by templates of similar pages."""
     return judge_urls(_table(spark, tables_dir, "pages"), URL_RULES)
