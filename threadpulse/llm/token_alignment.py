@@ -19,6 +19,7 @@ import hashlib
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack, unpack
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,7 @@ class Vocabulary:
         size = max(spellings, default=-1) + 1
         self.lengths, self.spaced = np.zeros(size, np.int64), np.zeros(size, bool)
         self.spellings = spellings
+        self.sizes = {i: len(token) for i, token in spellings.items()}
         for i, token in spellings.items():
             self.lengths[i], self.spaced[i] = len(token), token.startswith(b" ")
 
@@ -72,42 +74,41 @@ def piece_vocabulary(model: sentencepiece.SentencePieceProcessor) -> Vocabulary:
 class Aligner:
     """Aligns token sequences; remembers at most ``most_windows`` windows.
 
-    A remembered window is its groups as text, how many these are, and its links
-    as numbers ``a << 32 | b``.
+    A remembered window is its groups as text, and its links as 64-bit numbers
+    ``a << 32 | b``.
     """
 
-    def __init__(self, a: Vocabulary, b: Vocabulary, most_windows: int = 300_000):
+    def __init__(self, a: Vocabulary, b: Vocabulary, most_windows: int = 500_000):
         self.a, self.b, self.most_windows = a, b, most_windows
-        self.windows: dict[tuple[bytes, bytes], tuple[str, int, list[int]]] = {}
-
-    def window(self, key: tuple[bytes, bytes]) -> tuple[str, int, list[int]]:
-        found = self.windows.get(key)
-        if found is None:
-            if len(self.windows) >= self.most_windows:
-                self.windows.clear()
-            found = self.windows[key] = self._align(*(np.frombuffer(ids, "<u4").tolist() for ids in key))
-        return found
+        self.windows: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
 
-    def _align(self, a: list[int], b: list[int]) -> tuple[str, int, list[int]]:
+    def window(self, key: tuple[bytes, bytes]) -> tuple[str, bytes]:
         """Walk both sequences; the one that ends first goes on, and where both end a group does."""
-        groups, links, i, j, from_a, from_b = [], [], 0, 0, 0, 0
-        end_a, end_b = self.a.lengths[a[0]], self.b.lengths[b[0]]
-        while True:
+        a, b = (unpack(f"<{len(ids) // 4}I", ids) for ids in key)
+        size_a, size_b, last, text, links, i, j = self.a.sizes, self.b.sizes, len(a) - 1, str(a[0]), [a[0] << 32 | b[0]], 0, 0
+        ahead, group_b = size_a[a[0]] - size_b[b[0]], str(b[0])  # how many bytes the first sequence is ahead
+        while ahead or i < last:
+            if ahead == 0:
+                i, j = i + 1, j + 1
+                text += f"|{group_b};{a[i]}"
+                group_b = str(b[j])
+                ahead = size_a[a[i]] - size_b[b[j]]
+            elif ahead > 0:
+                j += 1
+                group_b += f",{b[j]}"
+                ahead -= size_b[b[j]]
+            else:
+                i += 1
+                text += f",{a[i]}"
+                ahead += size_a[a[i]]
             links.append(a[i] << 32 | b[j])
-            step_a, step_b = end_a <= end_b, end_b <= end_a
-            i, j = i + step_a, j + step_b
-            if step_a and step_b:
-                groups.append(",".join(map(str, a[from_a:i])) + "|" + ",".join(map(str, b[from_b:j])))
-                from_a, from_b = i, j
-                if i == len(a):
-                    return ";".join(groups), len(groups), links
-            if step_a:
-                end_a += self.a.lengths[a[i]]
-            if step_b:
-                end_b += self.b.lengths[b[j]]
-
-    def align(self, a: np.ndarray, b: np.ndarray) -> tuple[str, int, list[int]]:
-        """Groups as text, their number, and all links of two sequences that spell the same bytes."""
+        if len(self.windows) >= self.most_windows:
+            self.windows.clear()
+        found = self.windows[key] = f"{text}|{group_b}", pack(f"<{len(links)}q", *links)
+        return found
+
+    def align(self, a: np.ndarray, b: np.ndarray) -> tuple[str, np.ndarray]:
+        """Groups as text and all links of two sequences that spell the same bytes."""
         starts_a = np.concatenate(([0], np.cumsum(self.a.lengths[a])[:-1]))
         starts_b = np.concatenate(([0], np.cumsum(self.b.lengths[b])[:-1]))
         spaced_a, spaced_b = np.flatnonzero(self.a.spaced[a]), np.flatnonzero(self.b.spaced[b])
@@ -117,10 +118,10 @@ class Aligner:
             cuts_a, cuts_b = [0, *cuts_a], [0, *cuts_b]
         bytes_a, bytes_b = a.tobytes(), b.tobytes()
         cuts_a.append(len(bytes_a)), cuts_b.append(len(bytes_b))
-        found = [
-            self.window((bytes_a[p:q], bytes_b[r:s])) for p, q, r, s in zip(cuts_a[:-1], cuts_a[1:], cuts_b[:-1], cuts_b[1:])
-        ]
-        return ";".join([w[0] for w in found]), sum([w[1] for w in found]), [link for w in found for link in w[2]]
+        keys = [(bytes_a[p:q], bytes_b[r:s]) for p, q, r, s in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
+        known, window = self.windows.get, self.window
+        found = [known(key) or window(key) for key in keys]
+        return ";".join([w[0] for w in found]), np.frombuffer(b"".join([w[1] for w in found]), "<i8")
 
 
 @lru_cache(maxsize=1)
@@ -163,14 +164,14 @@ def aligned_blocks(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
             a, b = np.frombuffer(a, "<u4"), np.array(model.encode(text, num_threads=1) if text else [], "<u4")
             spelled = (" " + text).encode()
             if not text or aligner.a.spell(a) != spelled or aligner.b.spell(b) != spelled:
-                a, b, groups, n_groups, links = a[:0], b[:0], "", 0, []
+                a, b, groups, links = a[:0], b[:0], "", np.zeros(0, np.int64)
             else:
-                groups, n_groups, links = aligner.align(a, b)
-            pairs, count = np.unique(np.array(links, np.int64), return_counts=True)
+                groups, links = aligner.align(a, b)
+            pairs, count = np.unique(links, return_counts=True)
             held.append(pairs)
             times.append(count)
             digest = hashlib.sha256(groups.encode()).hexdigest() if groups else ""
-            for name, value in zip(row, (doc_id, len(a), len(b), n_groups, len(links), digest)):
+            for name, value in zip(row, (doc_id, len(a), len(b), groups.count("|"), len(links), digest)):
                 row[name].append(value)
         times = np.concatenate(times)
         pairs, places = np.unique(np.concatenate(held), return_inverse=True)
