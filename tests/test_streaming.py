@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from tests import frames
+from threadpulse import schemas
 from threadpulse.operators import maintenance, scoring
 from threadpulse.streaming import common, merge_predictions, registration, trends
 
@@ -126,22 +127,50 @@ def test_thread_stream_inserts_each_comment_once(spark, scratch_dir):
         return (cid, "comment", f"t3_{post}", author, body, 1, 5.9)
 
     base = frames.comments(spark, [("stored", "p1", 1, None, None, None, None)])
-    known = frames.posts(spark, [("p1", "c", "hot")]).select("post_id")
     waves = [
-        frames.threads(spark, [(1, 10, "p1", [item("stored"), item("n1"), item("n2", body=None)]),
+        frames.threads(spark, [(1, 10, "p1", [item("stored"), item("n1"), item("n2", body=None), item(None), item(None)]),
                                (2, 10, "ghost", [item("g1", post="ghost")])]),
         frames.threads(spark, [(3, 20, "p1", [item("n1"), item("n3")]),
                                (1, 10, "p1", [item("stored"), item("n1"), item("n2", body=None)])]),
     ]
-    landing, ckpt, out = (os.path.join(scratch_dir, d) for d in ("landing", "ckpt", "out"))
+    landing, posts, ckpt, out = (os.path.join(scratch_dir, d) for d in ("landing", "posts", "ckpt", "out"))
+    _land(frames.posts(spark, [("p1", "c", "hot")]), f"{posts}/w0")
     for i, wave in enumerate(waves):
         _land(wave, f"{landing}/w{i}")
-        thread_ingest.run(spark, f"{landing}/w*", base, known, out, ckpt)
+        thread_ingest.run(spark, f"{landing}/w*", base, f"{posts}/w*", out, ckpt, patience_seconds=0)
     added = thread_ingest.inserted_comments(spark, f"{out}/comments")
     assert sorted(r["comment_id"] for r in added.collect()) == ["n1", "n3"]
     assert {r["created_utc"] for r in added.collect()} == {5}
     reasons = {(r["comment_id"], r["reason"]) for r in spark.read.parquet(f"{out}/quarantine").collect()}
-    assert ("g1", "missing_parent") in reasons and ("n2", "null_field") in reasons
+    assert reasons == {("g1", "missing_parent"), ("n2", "null_field"), (None, "null_field")}
+
+
+def test_thread_waits_for_its_post_in_a_running_stream_and_across_a_restart(spark, scratch_dir):
+    from threadpulse.streaming import thread_ingest
+
+    def thread(snapshot_id, post):
+        return (snapshot_id, 10, post, [(f"c-{post}", "comment", f"t3_{post}", "u", "b", 1, 5.9)])
+
+    landing, posts, ckpt, out = (os.path.join(scratch_dir, d) for d in ("landing", "posts", "ckpt", "out"))
+
+    def stored():
+        return sorted(r["comment_id"] for r in thread_ingest.inserted_comments(spark, f"{out}/comments").collect())
+
+    base = spark.createDataFrame([], schemas.COMMENTS)
+    _land(frames.posts(spark, [("p0", "c", "hot")]), f"{posts}/w0")
+    _land(frames.threads(spark, [thread(1, "p1"), thread(2, "p2"), thread(3, "p0")]), f"{landing}/w0")
+    query = thread_ingest.run(spark, f"{landing}/w*", base, f"{posts}/w*", out, ckpt, available_now=False, every="1 second")
+    try:
+        query.processAllAvailable()
+        assert stored() == ["c-p0"]
+        _land(frames.posts(spark, [("p1", "c", "hot")]), f"{posts}/w1")  # between two batches of one query
+        query.processAllAvailable()
+        assert stored() == ["c-p0", "c-p1"]
+    finally:
+        query.stop()
+    _land(frames.posts(spark, [("p2", "c", "hot")]), f"{posts}/w2")
+    thread_ingest.run(spark, f"{landing}/w*", base, f"{posts}/w*", out, ckpt)
+    assert stored() == ["c-p0", "c-p1", "c-p2"]
 
 
 def test_score_stream_scores_only_new_unlabelled_comments(spark, scratch_dir):

@@ -31,6 +31,13 @@ def thread_shape(thread_snapshots: DataFrame) -> DataFrame:
     )
 
 
+def top_level_comments(cap: int = TOP_LEVEL_COMMENTS_PER_THREAD) -> F.Column:
+    """The first ``cap`` top-level comments of a thread row, each with its 1-based ``position``."""
+    numbered = F.transform(F.col("comments"),
+                           lambda x, i: x.withField("position", (i + 1).cast("long")))
+    return F.slice(F.filter(numbered, lambda x: F.coalesce(_is_top_level_comment(x), F.lit(False))), 1, cap)
+
+
 def admitted_items(thread_snapshots: DataFrame,
                    cap: int = TOP_LEVEL_COMMENTS_PER_THREAD) -> DataFrame:
     """Each thread's admissible comments, one row per item.
@@ -40,13 +47,9 @@ def admitted_items(thread_snapshots: DataFrame,
     containing ``moderator`` dropped, so a thread can yield fewer than ``cap``.
     Columns: snapshot_id, fetched_at, post_id, position and the item fields.
     """
-    numbered = F.transform(F.col("comments"),
-                           lambda x, i: x.withField("position", (i + 1).cast("long")))
-    top = F.filter(numbered, lambda x: F.coalesce(_is_top_level_comment(x), F.lit(False)))
-    capped = F.slice(top, 1, cap)
     return (
         distinct_snapshots(thread_snapshots)
-        .select("snapshot_id", "fetched_at", "post_id", F.explode(capped).alias("item"))
+        .select("snapshot_id", "fetched_at", "post_id", F.explode(top_level_comments(cap)).alias("item"))
         .filter(F.col("item.author").isNotNull() & ~is_moderator_name(F.col("item.author")))
         .select("snapshot_id", "fetched_at", "post_id",
                 F.col("item.position").alias("position"),

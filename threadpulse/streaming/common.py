@@ -68,13 +68,15 @@ def latest_by_key(df: DataFrame, keys, order_col: str = BATCH_COL) -> DataFrame:
 
 
 def run_to_completion(stream: DataFrame, handle_batch: Callable[[DataFrame, int], None],
-                      checkpoint: str, available_now: bool = True, query_name: str | None = None):
+                      checkpoint: str, available_now: bool = True, query_name: str | None = None,
+                      every: str = "1 minute"):
     """Start ``stream`` with ``foreachBatch(handle_batch)``; with ``available_now``
-    process everything that has landed, then stop. Returns the query."""
+    process everything that has landed, then stop; otherwise look for new files
+    as often as ``every`` says. Returns the query."""
     writer = stream.writeStream.foreachBatch(handle_batch).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
     query = writer.start()
     if available_now:
         query.awaitTermination()

@@ -1,10 +1,12 @@
 """Streaming comment admission from landed thread snapshots.
 
-Per batch, each thread's admitted items (first 100 top-level comments, then
-valid authors) are inserted once per comment id: ids already stored -- in the
-base table or by an earlier batch -- are skipped, and within a batch the
-first appearance (fetched_at, snapshot_id, position) wins. Threads of unknown
-posts and items without body or time are quarantined.
+A thread may land before its post: it waits in keyed state until the posts
+stream brings it (see :mod:`threadpulse.streaming.waiting_room`), also across
+restarts. Each thread's admitted items (first 100 top-level comments, then valid
+authors) are then inserted once per comment id: ids already stored -- in the base
+table or by an earlier batch -- are skipped, and within a batch the first
+appearance (fetched_at, snapshot_id, position) wins. Threads whose post does not
+come in time and items without id, body or time are quarantined.
 """
 
 from __future__ import annotations
@@ -13,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadpulse import schemas
-from threadpulse.operators import maintenance
+from threadpulse.config import MISSING_PARENT, NULL_FIELD
+from threadpulse.functions.text import is_moderator_name
 from threadpulse.streaming import common
+from threadpulse.streaming.waiting_room import DAY_SECONDS, keyed_state, threads_with_post
 
 
 def inserted_comments(spark: SparkSession, inserted_root: str) -> DataFrame:
@@ -28,40 +32,43 @@ def comments_table(spark: SparkSession, base: DataFrame, inserted_root: str) ->
         inserted_comments(spark, inserted_root))
 
 
-def run(spark: SparkSession, landing: str, base_comments: DataFrame, known_posts: DataFrame,
+def run(spark: SparkSession, landing: str, base_comments: DataFrame, posts_landing: str,
         output_root: str, checkpoint: str, fmt: str = "parquet",
-        max_files_per_trigger: int | None = None, available_now: bool = True):
+        max_files_per_trigger: int | None = None, available_now: bool = True,
+        patience_seconds: float = 7 * DAY_SECONDS, every: str = "1 minute"):
+    """Insert comments of landed threads; ``posts_landing`` is the posts table, whose new files are followed."""
     inserted_root = f"{output_root}/comments"
     quarantine_root = f"{output_root}/quarantine"
-    stream = common.read_landing(spark, landing, schemas.THREAD_SNAPSHOTS, fmt, max_files_per_trigger)
-    known = known_posts.select("post_id").distinct().withColumn("_known", F.lit(True))
+    threads = common.read_landing(spark, landing, schemas.THREAD_SNAPSHOTS, fmt, max_files_per_trigger)
+    posts = common.read_landing(spark, posts_landing, schemas.POSTS, "parquet", max_files_per_trigger)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = common.before_batch(
-            common.read_batches(spark, inserted_root, schemas.COMMENTS), batch_id)
-        stored_ids = (base_comments.select("comment_id")
-                      .unionByName(earlier.select("comment_id")).distinct()
-                      .withColumn("_stored", F.lit(True)))
-        items = (maintenance.thread_comment_candidates(batch)
-                 .join(known, "post_id", "left")
-                 .join(stored_ids, "comment_id", "left"))
-        reason = (F.when(F.col("_known").isNull(), F.lit("missing_parent"))
-                  .when(F.col("body").isNull() | F.col("created_utc").isNull(), F.lit("null_field")))
+    def handle(passed: DataFrame, batch_id: int) -> None:
+        items = (passed.select("snapshot_id", "fetched_at", "post_id", "known", F.explode("comments").alias("item"))
+                 .filter(F.col("item.author").isNotNull() & ~is_moderator_name(F.col("item.author")))
+                 .select("snapshot_id", "fetched_at", "post_id", "known", F.col("item.id").alias("comment_id"), "item.*")
+                 .drop("id", "kind", "parent_id")
+                 .withColumn("created_utc", F.col("created_utc").cast("long")))
+        reason = (F.when(~F.col("known"), F.lit(MISSING_PARENT))
+                  .when(F.col("comment_id").isNull() | F.col("body").isNull() | F.col("created_utc").isNull(), F.lit(NULL_FIELD)))
         items = items.withColumn("reason", reason).persist()
         common.write_batch(items.filter(F.col("reason").isNotNull())
                            .select("snapshot_id", "post_id", "position", "comment_id", "reason"),
                            quarantine_root, batch_id)
-        fresh = items.filter(F.col("reason").isNull() & F.col("_stored").isNull())
         order = F.struct("fetched_at", "snapshot_id", "position")
-        first = (fresh.groupBy("comment_id")
-                 .agg(F.min_by(F.struct("post_id", "author", "body", "score", "created_utc",
-                                        "created_datetime"), order).alias("r"))
-                 .select("comment_id", "r.*"))
+        first = (items.filter(F.col("reason").isNull()).groupBy("comment_id")
+                 .agg(F.min_by(F.struct("post_id", "author", "body", "score", "created_utc"), order).alias("r"))
+                 .select("comment_id", "r.*", F.timestamp_seconds("r.created_utc").alias("created_datetime")))
+        earlier = common.before_batch(common.read_batches(spark, inserted_root, schemas.COMMENTS), batch_id)
+        # Only stored ids that come again leave the scan of the stored tables.
+        stored = (base_comments.select("comment_id").unionByName(earlier.select("comment_id"))
+                  .join(items.select("comment_id").distinct(), "comment_id", "left_semi"))
         unset = {c: F.lit(None).cast(t) for c, t in
                  (("negative_score", "double"), ("neutral_score", "double"),
                   ("positive_score", "double"), ("pred_label", "string"))}
-        common.write_batch(first.withColumns(unset).select(*[f.name for f in schemas.COMMENTS.fields]),
-                           inserted_root, batch_id)
+        common.write_batch(first.join(stored, "comment_id", "left_anti").withColumns(unset)
+                           .select(*[f.name for f in schemas.COMMENTS.fields]), inserted_root, batch_id)
         items.unpersist()
 
-    return common.run_to_completion(stream, handle, checkpoint, available_now)
+    with keyed_state(spark):
+        return common.run_to_completion(threads_with_post(threads, posts, patience_seconds), handle, checkpoint,
+                                        available_now, every=every)
