@@ -48,13 +48,17 @@ def missing_fetch_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed listing snapshots flattened to one row per listed post."""
-    return snapshots.flatten_listings(tables.listing_snapshots(spark, tables_dir))
+    """Landed listing snapshots flattened to one row per listed post; files that do not fit are quarantined."""
+    landed = snapshots.read_landed_listings(spark, tables.table_path(tables_dir, "listing_snapshots"), "parquet",
+                                            f"{work_dir(spark, 'read_listings')}/quarantine")
+    return snapshots.flatten_listings(landed)
 
 
 def read_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed thread snapshots flattened to one row per comment item."""
-    return snapshots.flatten_threads(tables.thread_snapshots(spark, tables_dir))
+    """Landed thread snapshots flattened to one row per comment item; files that do not fit are quarantined."""
+    landed = snapshots.read_landed_threads(spark, tables.table_path(tables_dir, "thread_snapshots"), "parquet",
+                                           f"{work_dir(spark, 'read_threads')}/quarantine")
+    return snapshots.flatten_threads(landed)
 
 
 def listing_head(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:

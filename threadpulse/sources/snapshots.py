@@ -34,16 +34,15 @@ def read_landed(spark: SparkSession, path: str, schema: T.StructType, required,
     does not parse, or lacks a required field, go to ``quarantine_path``
     (with the file name) and are left out of the result.
 
-    JSON is read in permissive mode with a corrupt-record column; Parquet is
-    read with the declared schema, which Spark enforces per file.
+    JSON is read in permissive mode with a corrupt-record column; for single
+    records see :mod:`threadpulse.sources.landed_records`. Parquet files are checked by
+    :func:`read_landed_parquet`.
     """
-    if fmt == "json":
-        with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType(), True)])
-        raw = (spark.read.schema(with_corrupt).option("mode", "PERMISSIVE")
-               .option("columnNameOfCorruptRecord", CORRUPT).json(path))
-    else:
-        raw = spark.read.schema(schema).format(fmt).load(path).withColumn(
-            CORRUPT, F.lit(None).cast("string"))
+    if fmt == "parquet":
+        return read_landed_parquet(spark, path, schema, required, quarantine_path)
+    with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType(), True)])
+    raw = (spark.read.schema(with_corrupt).option("mode", "PERMISSIVE")
+           .option("columnNameOfCorruptRecord", CORRUPT).json(path))
     raw = raw.withColumn("_source_file", F.input_file_name())
     bad_files = raw.filter(~_fits(required)).select("_source_file").distinct()
     if quarantine_path is not None:
@@ -104,3 +103,48 @@ def flatten_threads(thread_snapshots: DataFrame) -> DataFrame:
                 F.coalesce(F.col("item.parent_id") == top_level_parent("post_id"),
                            F.lit(False)).alias("is_top_level"))
     )
+
+
+def _file_counts(spark: SparkSession, path: str, schema: T.StructType, required) -> DataFrame:
+    """Per landed Parquet file, its rows by the file's own account and those that could be read and are complete."""
+    def scan():
+        reader = spark.read.schema(schema).option("ignoreCorruptFiles", "true").option("recursiveFileLookup", "true")
+        return reader.parquet(path)
+
+    file = F.col("_metadata.file_path").alias("file")
+    complete = F.lit(True)
+    for c in required:
+        complete = complete & F.col(c).isNotNull()
+    counted = scan().select(file).groupBy("file").agg(F.count(F.lit(1)).alias("n_rows"))
+    read = scan().select(file, complete.alias("complete")).groupBy("file").agg(F.count_if("complete").alias("n_complete"))
+    return counted.join(read, "file", "left")
+
+
+def read_landed_parquet(spark: SparkSession, path: str, schema: T.StructType, required,
+                        quarantine_path: str | None = None) -> DataFrame:
+    """Rows of the landed Parquet files that fit ``schema``.
+
+    Spark checks each file on the executors: one whose columns have other types,
+    that is damaged, or that holds a row without a required field does not fit.
+    No row of such a file is returned. ``quarantine_path`` gets its name and the
+    reason, with its rows where they can be read; the file stays where it landed.
+    """
+    landed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+              .load(path).select(F.col("_metadata.file_path").alias("file")))
+    fits = F.coalesce(F.col("n_rows") == F.col("n_complete"), F.lit(False))
+    reason = F.when(F.col("n_complete").isNull(), "unreadable").when(~fits, "missing_field")
+    # One row for each file; the paths are needed on the driver to plan the next scan anyway.
+    files = landed.join(_file_counts(spark, path, schema, required), "file", "left").withColumn("reason", reason).collect()
+    bad = [(f["file"], f["reason"]) for f in files if f["reason"]]
+    if bad and quarantine_path is not None:
+        unread = [b for b in bad if b[1] == "unreadable"]
+        spark.createDataFrame(unread, "file string, reason string").write.mode("append").json(quarantine_path)
+        readable = [file for file, why in bad if why != "unreadable"]
+        if readable:
+            (spark.read.schema(schema).parquet(*readable)
+             .select("*", F.col("_metadata.file_path").alias("file"), F.lit("missing_field").alias("reason"))
+             .write.mode("append").json(quarantine_path))
+    good = [f["file"] for f in files if not f["reason"]]
+    if not bad:
+        return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+    return spark.read.schema(schema).parquet(*good) if good else spark.createDataFrame([], schema)

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from threadpulse.sources import landed_records
+
 BATCH_COL = "batch_id"
 ATTEMPT_COL = "attempt"
 
@@ -85,8 +87,27 @@ def run_to_completion(stream: DataFrame, handle_batch: Callable[[DataFrame, int]
 
 def read_landing(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A landing folder as a stream with a declared schema."""
+    """A landing folder as a stream with a declared schema.
+
+    From JSON, only records that fit the schema are taken; :func:`landed_rejects`
+    streams the others.
+    """
+    if fmt == "json":
+        return landed_records.accepted(_landed_json(spark, path, schema, max_files_per_trigger))
     reader = spark.readStream.schema(schema).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(path)
+
+
+def _landed_json(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return landed_records.sort_records(reader.load(path).withColumnRenamed("value", "text"), schema)
+
+
+def landed_rejects(spark: SparkSession, path: str, schema: T.StructType,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """The landed JSON records that do not fit, as a stream of ``text`` and ``outcome`` for a quarantine table."""
+    return landed_records.quarantined(_landed_json(spark, path, schema, max_files_per_trigger))
