@@ -69,7 +69,7 @@ def test_trend_stream_updates_old_bucket_with_late_comment(spark, scratch_dir):
     landing, ckpt, out = (os.path.join(scratch_dir, d) for d in ("landing", "ckpt", "out"))
     for i, wave in enumerate([early, late]):
         _land(wave, f"{landing}/w{i}")
-        trends.run(spark, f"{landing}/w*", posts, out, ckpt)
+        trends.run(spark, f"{landing}/w*", lambda: posts, out, ckpt)
     table = {(r["grain"], r["bucket"].timestamp() if hasattr(r["bucket"], "timestamp") else r["bucket"]):
              r for r in trends.bucket_table(spark, out).collect()}
     months = [r for (g, _), r in table.items() if g == "month"]
@@ -80,6 +80,22 @@ def test_trend_stream_updates_old_bucket_with_late_comment(spark, scratch_dir):
     assert abs(day_rows[0]["avg_negative"] - 0.3) < 1e-12
 
 
+def test_trend_stream_counts_a_comment_once_and_waits_for_its_post(spark, scratch_dir):
+    landing, posts, ckpt, out = (os.path.join(scratch_dir, d) for d in ("landing", "posts", "ckpt", "out"))
+    a, b = ("a", "p1", 10, 0.2, 0.2, 0.6, "positive"), ("b", "p2", 20, 0.4, 0.2, 0.4, "positive")
+    _land(frames.posts(spark, [("p1", "c", "hot")]), f"{posts}/w0")
+
+    def counts():
+        return {(r["subreddit_name"], r["n_comments"]) for r in trends.bucket_table(spark, out).collect()}
+
+    for i, (rows, expected) in enumerate([([a, a, b], {("c", 1)}), ([a, b], {("c", 1)}), ([], {("c", 1), ("d", 1)})]):
+        if i == 2:
+            _land(frames.posts(spark, [("p2", "d", "hot")]), f"{posts}/w1")
+        _land(frames.comments(spark, rows or [("z", "p9", 5, None, None, None, None)]), f"{landing}/w{i}")
+        trends.run(spark, f"{landing}/w*", lambda: spark.read.parquet(f"{posts}/w*"), out, ckpt)
+        assert counts() == expected  # the current table, read after each batch
+
+
 def test_completed_batch_partition_is_not_rewritten(spark, scratch_dir):
     root = os.path.join(scratch_dir, "table")
     first = spark.createDataFrame([("a",)], "k string")

@@ -49,35 +49,37 @@ def _grain_rows(grains, as_of_epoch, lookbacks):
 SUM_COLUMNS = tuple(f"sum_{c}" for c, _ in _SCORES) + tuple(f"cnt_{c}" for c, _ in _SCORES)
 
 
+def post_sums(labelled: DataFrame, grain_rows, bucket: str = "bucket_s") -> DataFrame:
+    """Additive sums per (post, grain, bucket); ``grain_rows`` as in :func:`sentiment_sums`."""
+    return (labelled.select("post_id", *[c for c, _ in _SCORES], F.inline(grain_rows))
+            .groupBy("post_id", "grain", bucket)
+            .agg(F.count(F.lit(1)).alias("n_comments"),
+                 *[F.sum(c).alias(f"sum_{c}") for c, _ in _SCORES],
+                 *[F.count(c).alias(f"cnt_{c}") for c, _ in _SCORES]))
+
+
 def sentiment_sums(labelled: DataFrame, posts: DataFrame, grain_rows) -> DataFrame:
     """Additive sums per (community, grain, bucket): n_comments, the score sums
     and their non-null counts. ``grain_rows`` is an array of (grain, bucket_s)
     structs per comment. Comments are aggregated per post first, so the join
     sees one row per post and bucket whatever the skew of busy posts."""
-    per_post = (
-        labelled.select("post_id", *[c for c, _ in _SCORES], F.inline(grain_rows))
-        .groupBy("post_id", "grain", "bucket_s")
-        .agg(F.count(F.lit(1)).alias("n"),
-             *[F.sum(c).alias(f"sum_{c}") for c, _ in _SCORES],
-             *[F.count(c).alias(f"cnt_{c}") for c, _ in _SCORES])
-    )
     return (
-        per_post.join(posts.select("post_id", "subreddit_name"), "post_id")
+        post_sums(labelled, grain_rows).join(posts.select("post_id", "subreddit_name"), "post_id")
         .groupBy("subreddit_name", "grain", "bucket_s")
-        .agg(F.sum("n").alias("n_comments"), *[F.sum(c).alias(c) for c in SUM_COLUMNS])
+        .agg(F.sum("n_comments").alias("n_comments"), *[F.sum(c).alias(c) for c in SUM_COLUMNS])
     )
 
 
-def means_from_sums(sums: DataFrame) -> DataFrame:
-    """The three plain means from :func:`sentiment_sums` columns (null scores skipped)."""
-    return sums.select("subreddit_name", "grain", "bucket_s", "n_comments",
+def means_from_sums(sums: DataFrame, *keys: str) -> DataFrame:
+    """The three plain means from :func:`sentiment_sums` columns (null scores skipped), after any further ``keys``."""
+    return sums.select(*keys, "subreddit_name", "grain", "bucket_s", "n_comments",
                        *[mean_of(f"sum_{c}", f"cnt_{c}").alias(m) for c, m in _SCORES])
 
 
-def all_grain_rows(grains: Iterable[str] = tb.GRAINS):
-    """(grain, bucket_s) of every grain for each comment, with no lookback."""
+def all_grain_rows(grains: Iterable[str] = tb.GRAINS, time: str = "created_utc"):
+    """(grain, bucket_s) of every grain for each row's ``time``, with no lookback."""
     return F.array(*[F.struct(F.lit(g).alias("grain"),
-                              tb.bucket_start_seconds("created_utc", g).alias("bucket_s"))
+                              tb.bucket_start_seconds(time, g).alias("bucket_s"))
                      for g in grains])
 
 

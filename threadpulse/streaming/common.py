@@ -56,6 +56,15 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
     return spark.read.schema(full).option("basePath", root).parquet(*paths).select(*full.fieldNames())
 
 
+def read_latest_batch(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The newest complete partition of a table whose partitions are whole versions,
+    of those before batch ``before`` if given; an empty frame when there is none."""
+    found = {int(path.rsplit(f"{BATCH_COL}=", 1)[1].split("/")[0]): path
+             for path in _complete_attempts(spark, f"{root.rstrip('/')}/{BATCH_COL}=*")}
+    usable = [b for b in found if before is None or b < before]
+    return spark.read.schema(schema).parquet(found[max(usable)]) if usable else spark.createDataFrame([], schema)
+
+
 def before_batch(df: DataFrame, batch_id: int) -> DataFrame:
     """Rows written by earlier batches only (replays of this batch excluded)."""
     return df.filter(F.col(BATCH_COL) < F.lit(batch_id))
