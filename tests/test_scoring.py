@@ -101,3 +101,32 @@ def test_onnx_adapter_windows_cover_the_whole_text(tmp_path):
     windows = scorer._windows(" ".join(f"w{i}" for i in range(10)))
     assert windows == [[10, 0, 1, 2, 3, 11], [10, 4, 5, 6, 7, 11], [10, 8, 9, 11]]
     assert scorer._windows("") == [[10, 11]]
+
+
+def test_model_file_gives_what_numpy_gives(spark, scratch_dir):
+    """Made-up bodies: empty, null, repeated, beyond the limit, not only ASCII."""
+    import os
+
+    import numpy as np
+
+    from threadpulse.functions.model_files import ModelFileScorer, send_model, token_weight_model
+    from threadpulse.operators.scoring import rescore_comments
+
+    weights = np.random.default_rng(1).normal(size=(256, 3)) * 20
+    path = os.path.join(scratch_dir, "weights.onnx")
+    with open(path, "wb") as file:
+        file.write(token_weight_model(weights))
+    bodies = ["", "same", "same", "ü" * 400, "long " * 5000, None, *(chr(97 + k % 26) * k for k in range(200))]
+    comments = frames.comments(spark, [(f"c{k}", "p", 1, 0.1, 0.1, 0.8, "positive", b) for k, b in enumerate(bodies)])
+    name = send_model(spark, path)
+    for whole in (False, True):
+        scorer = ModelFileScorer(name, max_tokens=512, whole_texts=whole)
+        found = {r["comment_id"]: r for r in rescore_comments(comments, lambda: scorer).collect()}
+        for k, body in enumerate(bodies):
+            ids = list((body or "").encode())[: None if whole else 512]
+            logits = weights[ids].mean(axis=0) if ids else np.zeros(3)
+            expected = np.exp(logits - logits.max()) / np.exp(logits - logits.max()).sum()
+            row = found[f"c{k}"]
+            scores = row["negative_score"], row["neutral_score"], row["positive_score"]
+            assert np.allclose(scores, expected, atol=1e-12) and row["body"] == body and row["author"] == "User"
+            assert row["pred_label"] == ("negative", "neutral", "positive")[int(np.argmax(scores))]

@@ -22,6 +22,9 @@ import numpy as np
 
 from threadpulse.config import SENTIMENT_LABELS
 
+#: Windows that a model reads at once.
+WINDOWS_PER_RUN = 64
+
 # Polarity words of the lexicon stand-in, in alphabetical order.
 POSITIVE_WORDS = (
     "amazing", "awesome", "best", "brilliant", "excellent", "fantastic", "glad", "good",
@@ -120,11 +123,17 @@ class OnnxSentimentScorer:
 
     def _load(self):
         if self._session is None:
-            import onnxruntime
-
-            self._session = onnxruntime.InferenceSession(self.model_path)
+            self._session = self._open(self.model_path)
             self._load_tokenizer()
 
+    @staticmethod
+    def _open(path: str):
+        import onnxruntime
+
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = 1  # a task has one core
+        return onnxruntime.InferenceSession(path, options, providers=["CPUExecutionProvider"])
+
     def _load_tokenizer(self):
         if self._tokenizer is None:
             from tokenizers import Tokenizer
@@ -148,19 +157,31 @@ class OnnxSentimentScorer:
         size = max(1, self.max_tokens - len(around))
         return [before + ids[i:i + size] + after for i in range(0, max(len(ids), 1), size)]
 
-    def __call__(self, texts: Sequence[str | None]) -> np.ndarray:
-        self._load()
-        out = np.zeros((len(texts), len(self.labels)))
-        for i, text in enumerate(texts):
-            windows = self._windows(text or "")
-            width = max(len(w) for w in windows) or 1
-            batch = np.zeros((len(windows), width), dtype=np.int64)
+    def _logits(self, windows: list[list[int]]) -> np.ndarray:
+        """Logits of each window. Windows of similar length are run together, so little is padded."""
+        out = np.zeros((len(windows), len(self.labels)))
+        order = sorted(range(len(windows)), key=lambda k: len(windows[k]))
+        for at in range(0, len(order), WINDOWS_PER_RUN):
+            taken = order[at:at + WINDOWS_PER_RUN]
+            batch = np.zeros((len(taken), max(1, len(windows[taken[-1]]))), dtype=np.int64)
             mask = np.zeros_like(batch)
-            for k, w in enumerate(windows):
-                batch[k, :len(w)] = w
-                mask[k, :len(w)] = 1
-            logits = self._session.run(None, {"input_ids": batch, "attention_mask": mask})[0]
-            weights = mask.sum(axis=1).astype(float)
-            weights = weights / weights.sum() if weights.sum() > 0 else np.full(len(windows), 1 / len(windows))
-            out[i] = (logits * weights[:, None]).sum(axis=0)
+            for row, k in enumerate(taken):
+                batch[row, :len(windows[k])] = windows[k]
+                mask[row, :len(windows[k])] = 1
+            out[taken] = self._session.run(None, {"input_ids": batch, "attention_mask": mask})[0]
         return out
+
+    def __call__(self, texts: Sequence[str | None]) -> np.ndarray:
+        """Logits of each text; equal texts are scored once."""
+        self._load()
+        places = {text: k for k, text in enumerate(dict.fromkeys(t or "" for t in texts))}
+        windows, owners = [], []
+        for text, k in places.items():
+            found = self._windows(text)
+            windows += found
+            owners += [k] * len(found)
+        weights = np.array([max(len(w), 1) for w in windows], dtype=float)
+        total = np.zeros((len(places), len(self.labels)))
+        np.add.at(total, owners, self._logits(windows) * weights[:, None])
+        total /= np.bincount(owners, weights, len(places))[:, None]
+        return total[[places[t or ""] for t in texts]]

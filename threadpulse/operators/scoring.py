@@ -13,6 +13,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -99,6 +100,26 @@ def score_sentiment(comments: DataFrame, scorer_factory: Callable, batch_size: i
         "comment_id", "logits", *score_columns_from_logits("logits"))
 
 
+def rescore_comments(comments: DataFrame, scorer_factory: Callable) -> DataFrame:
+    """``comments`` with all four sentiment columns made anew from the raw body.
+
+    Rows pass through the scorer whole, one Arrow batch at a time, so scores need
+    no join to find their comment; nothing else changes.
+    """
+    def run(batches):
+        scorer = scorer_factory()
+        for batch in batches:
+            logits = np.asarray(scorer(batch["body"].to_pylist()), dtype=float) if batch.num_rows else np.zeros((0, 3))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(logits), pa.list_(pa.float64()))],
+                                             [*batch.schema.names, "_logits"])
+
+    others = [c for c in comments.columns if c not in SCORED_COLUMNS]
+    fields = [T.StructField(f.name, f.dataType, True) for f in comments.select(*others).schema]
+    schema = T.StructType([*fields, T.StructField("_logits", T.ArrayType(T.DoubleType()))])
+    return (comments.select(*others).mapInArrow(run, schema)
+            .select(*others, *score_columns_from_logits("_logits")).select(*comments.columns))
+
+
 def lexicon_sentiment(comments: DataFrame) -> DataFrame:
     """The lexicon stand-in scorer evaluated as column expressions: logits,
     probabilities and label for every comment's raw body, with no Python."""

@@ -7,6 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threadpulse.functions.model_files import ModelFileScorer, send_model, utf8_bytes
 from threadpulse.functions.scorers import LexiconEmotionScorer, LexiconSentimentScorer
 from threadpulse.operators import scoring as op
 from threadpulse.session import work_dir
@@ -60,6 +61,16 @@ def score_pending(spark: SparkSession, tables_dir: str,
     return _write_next_comments(spark, merged, out)
 
 
+def rescore_with_model_file(spark: SparkSession, tables_dir: str, model_path: str,
+                            tokenize: Callable[[str], list[int]] = utf8_bytes, max_tokens: int = 512,
+                            output_path: str | None = None) -> DataFrame:
+    """Run a model file over every stored comment, labelled or not, and write the
+    comments table it would give to a new folder; returns that table read back."""
+    out = output_path or work_dir(spark, "rescore_with_model_file")
+    scorer = ModelFileScorer(send_model(spark, model_path), tokenize, max_tokens)
+    return _write_next_comments(spark, op.rescore_comments(tables.comments(spark, tables_dir), lambda: scorer), out)
+
+
 def score_emotions(spark: SparkSession, tables_dir: str,
                    scorer_factory: Callable = LexiconEmotionScorer) -> DataFrame:
     """One column per emotion label for every stored comment."""
