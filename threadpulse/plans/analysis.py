@@ -8,7 +8,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from threadpulse.operators import analysis as op
-from threadpulse.operators import distributions, summaries
+from threadpulse.operators import distributions, keywords, summaries
 from threadpulse.plans.common import REPORT_AS_OF
 from threadpulse.session import work_dir
 from threadpulse.sources import tables
@@ -23,6 +23,12 @@ def comment_sentiment_by_author(spark: SparkSession, tables_dir: str) -> DataFra
     return op.comment_sentiment_by_author(*_inputs(spark, tables_dir))
 
 
+def community_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which registered communities are talked about in which others, and in what mood."""
+    names = [r["name"] for r in tables.communities(spark, tables_dir).select("name").collect()]
+    return keywords.community_mentions(*_inputs(spark, tables_dir), names)
+
+
 def score_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distribution of the winning probability per community and label."""
     return op.score_calibration(*_inputs(spark, tables_dir))
