@@ -68,3 +68,10 @@ def test_second_ingest_of_the_same_snapshots_inserts_nothing(spark, sf0001, scra
     assert first.filter("is_new").count() > 0 and again.filter("is_new").count() == 0
     assert sorted(map(tuple, first.drop("is_new").collect())) == sorted(map(tuple, again.drop("is_new").collect()))
     assert spark.read.parquet(f"{scratch_dir}/two/quarantine/posts").filter(F.col("outcome") == "inserted").isEmpty()
+
+
+def test_topics_without_terms_match_nothing(spark):
+    texts = spark.createDataFrame([("a word",), ("",)], "body string")
+    found = texts.select(analysis.topics_of("body", {"empty": [], "blank": [""], "real": ["", "word"]}).alias("t")).collect()
+    assert [r["t"] for r in found] == [["real"], []]
+    assert texts.select(analysis.topics_of("body", {"empty": []}).alias("t")).first()["t"] == []

@@ -7,7 +7,7 @@ import importlib
 
 import pytest
 
-from threadpulse.plans import reports, trends
+from threadpulse.plans import curation, reports, trends
 
 
 def _plan(df) -> str:
@@ -34,6 +34,13 @@ def test_comments_are_aggregated_per_post_before_joining_posts(spark, sf001):
     assert "HashAggregate(keys=[post_id" in below_join
 
 
+@pytest.mark.parametrize("job", ["thread_shape", "admitted_thread_comments", "listing_head", "unseen_posts"])
+def test_snapshots_are_slim_before_copies_are_removed(spark, sf001, job):
+    plan = getattr(curation, job)(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "first(comments" not in plan and "first(posts" not in plan
+    assert not any("Aggregate" in line and ("body" in line or "title" in line) for line in plan.splitlines())
+
+
 def test_top_k_per_community_uses_group_limit(spark, sf001):
     optimized = reports.most_commented_posts(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "WindowGroupLimit" in optimized

@@ -125,11 +125,13 @@ def event_response(comments: DataFrame, posts: DataFrame, events: Iterable[tuple
 
 def topics_of(text: str, topics: Mapping[str, Iterable[str]]) -> F.Column:
     """Names of the topics with a term in the column ``text``, both lower-cased;
-    a term counts where no letter, digit or combining mark touches it."""
+    a term counts where no letter, digit or combining mark touches it. Empty terms
+    and topics without terms match nothing."""
     part = r"[\p{L}\p{Nd}\p{M}]"
+    topics = {name: [x for x in terms if x] for name, terms in topics.items()}
     return F.array_compact(F.array(*[
         F.when(F.lower(text).rlike(f"(?<!{part})(?:{'|'.join(re.escape(x.lower()) for x in terms)})(?!{part})"), F.lit(name))
-        for name, terms in topics.items()]))
+        for name, terms in topics.items() if terms]).cast("array<string>"))
 
 
 def topic_sentiment_trend(comments: DataFrame, posts: DataFrame, topics: Mapping[str, Iterable[str]]) -> DataFrame:

@@ -22,7 +22,7 @@ from threadpulse.config import (
     TIER_2_FRACTION,
     YEAR_LIMITED_TYPES,
 )
-from threadpulse.sources.snapshots import distinct_snapshots, flatten_listings
+from threadpulse.sources.snapshots import distinct_snapshots
 
 SECONDS_PER_YEAR = 365 * 86400
 
@@ -104,20 +104,21 @@ def _year_limited_items(items, fetch_type, fetched_at):
     return F.when(fetch_type.isin(*YEAR_LIMITED_TYPES), limited).otherwise(items)
 
 
-def _ranked_items(listing_snapshots: DataFrame) -> DataFrame:
-    """Distinct snapshots with items numbered by listing rank, then year-limited."""
+def _with_ranked_items(listing_snapshots: DataFrame) -> DataFrame:
+    """Snapshots with items numbered by listing rank, then year-limited."""
     numbered = F.transform(F.col("posts"),
                            lambda x, i: x.withField("listing_rank", (i + 1).cast("long")))
-    return distinct_snapshots(listing_snapshots).withColumn(
+    return listing_snapshots.withColumn(
         "items", _year_limited_items(numbered, F.col("fetch_type"), F.col("fetched_at")))
 
 
 def listing_head(listing_snapshots: DataFrame, n: int = LISTING_HEAD_SIZE) -> DataFrame:
     """The first ``n`` posts of each snapshot after the one-year limit of
     ``top`` and ``controversial`` listings; ``head_rank`` numbers them."""
-    return (_ranked_items(listing_snapshots)
-            .select("snapshot_id", "subreddit", "fetch_type",
-                    F.posexplode(F.slice("items", 1, n)).alias("pos", "item"))
+    ids = F.transform(F.slice("items", 1, n), lambda x: F.struct(x["listing_rank"].alias("listing_rank"), x["id"].alias("id")))
+    heads = _with_ranked_items(listing_snapshots).select("snapshot_id", "subreddit", "fetch_type", ids.alias("items"))
+    return (distinct_snapshots(heads)  # only the heads are compared, without titles
+            .select("snapshot_id", "subreddit", "fetch_type", F.posexplode("items").alias("pos", "item"))
             .select("snapshot_id", "subreddit", "fetch_type",
                     (F.col("pos") + 1).cast("long").alias("head_rank"),
                     F.col("item.listing_rank").alias("listing_rank"),
@@ -128,10 +129,11 @@ def unseen_posts(listing_snapshots: DataFrame, posts: DataFrame) -> DataFrame:
     """Distinct (community, post) pairs listed but not stored under that
     community, with the first fetch time and the number of listing snapshots.
     Pairs are aggregated before the anti-join, so a post listed in many
-    snapshots is one row there."""
-    items = flatten_listings(listing_snapshots).select(
-        F.lower("subreddit").alias("subreddit_name"), F.lower("post_id").alias("post_id"),
-        "fetched_at", "snapshot_id")
+    snapshots is one row there. A snapshot that arrived twice changes neither
+    figure, so listings need no shuffle of their own."""
+    items = listing_snapshots.select(
+        F.lower("subreddit").alias("subreddit_name"), "fetched_at", "snapshot_id", F.explode("posts.id").alias("post_id")
+    ).withColumn("post_id", F.lower("post_id"))
     pairs = (items.groupBy("subreddit_name", "post_id")
              .agg(F.min("fetched_at").alias("first_seen"),
                   F.countDistinct("snapshot_id").alias("n_listings")))
@@ -147,7 +149,7 @@ def balanced_walk(listing_snapshots: DataFrame, communities: DataFrame, posts: D
     types = tuple(types)
     order = fetch_type_order(communities, posts, types).select(
         "subreddit_name", "fetch_type", "type_rank")
-    snaps = (_ranked_items(listing_snapshots.filter(F.col("fetch_type").isin(*types)))
+    snaps = (_with_ranked_items(distinct_snapshots(listing_snapshots.filter(F.col("fetch_type").isin(*types))))
              .withColumn("subreddit_name", F.lower("subreddit"))
              .groupBy("fetched_at", "subreddit_name", "fetch_type")
              .agg(F.min_by(F.struct("snapshot_id", "items"), "snapshot_id").alias("first")))
