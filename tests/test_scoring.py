@@ -118,9 +118,9 @@ def test_model_file_gives_what_numpy_gives(spark, scratch_dir):
         file.write(token_weight_model(weights))
     bodies = ["", "same", "same", "ü" * 400, "long " * 5000, None, *(chr(97 + k % 26) * k for k in range(200))]
     comments = frames.comments(spark, [(f"c{k}", "p", 1, 0.1, 0.1, 0.8, "positive", b) for k, b in enumerate(bodies)])
-    name = send_model(spark, path)
+    model = send_model(spark, path)
     for whole in (False, True):
-        scorer = ModelFileScorer(name, max_tokens=512, whole_texts=whole)
+        scorer = ModelFileScorer(model, max_tokens=512, whole_texts=whole)
         found = {r["comment_id"]: r for r in rescore_comments(comments, lambda: scorer).collect()}
         for k, body in enumerate(bodies):
             ids = list((body or "").encode())[: None if whole else 512]

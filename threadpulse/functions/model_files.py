@@ -1,4 +1,4 @@
-"""Sentiment models kept as ONNX files, which Spark hands to every executor.
+"""Sentiment models kept as ONNX files, which Spark sends to every executor once.
 
 Any file with the inputs ``input_ids`` and ``attention_mask`` and one output of
 logits can take another's place. :func:`token_weight_model` writes a simple one:
@@ -8,11 +8,10 @@ over tokens comes to.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Sequence
 
 import numpy as np
-from pyspark import SparkFiles
+from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 from threadpulse.config import SENTIMENT_LABELS
@@ -31,14 +30,14 @@ class ModelFileScorer(OnnxSentimentScorer):
     or read to the end in windows with ``whole_texts``.
     """
 
-    def __init__(self, name: str, tokenize: Callable[[str], list[int]] = utf8_bytes, max_tokens: int = 512,
+    def __init__(self, model: Broadcast, tokenize: Callable[[str], list[int]] = utf8_bytes, max_tokens: int = 512,
                  whole_texts: bool = False, labels: Sequence[str] = SENTIMENT_LABELS):
-        super().__init__(name, "", labels, max_tokens)
-        self.tokenize, self.whole_texts = tokenize, whole_texts
+        super().__init__("", "", labels, max_tokens)
+        self.model, self.tokenize, self.whole_texts = model, tokenize, whole_texts
 
     def _load(self) -> None:
         if self._session is None:
-            self._session = self._open(SparkFiles.get(self.model_path))
+            self._session = self._open(self.model.value)
 
     def _windows(self, text: str) -> list[list[int]]:
         ids = self.tokenize(text)
@@ -46,10 +45,10 @@ class ModelFileScorer(OnnxSentimentScorer):
         return [ids[at:at + self.max_tokens] for at in ends]
 
 
-def send_model(spark: SparkSession, path: str) -> str:
-    """Send a model file from any storage that Spark can open to all executors; returns its name there."""
-    spark.sparkContext.addFile(path)
-    return os.path.basename(path)
+def send_model(spark: SparkSession, path: str) -> Broadcast:
+    """Send a model file from any storage that Spark can open to all executors. ONNX files hold 2 GB at most."""
+    content = spark.read.format("binaryFile").load(path).select("content").first()["content"]
+    return spark.sparkContext.broadcast(bytes(content))
 
 
 # ONNX files are protocol buffers: fields with a number, each a varint or a run of bytes.

@@ -127,12 +127,12 @@ class OnnxSentimentScorer:
             self._load_tokenizer()
 
     @staticmethod
-    def _open(path: str):
+    def _open(model: str | bytes):
         import onnxruntime
 
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1  # a task has one core
-        return onnxruntime.InferenceSession(path, options, providers=["CPUExecutionProvider"])
+        return onnxruntime.InferenceSession(model, options, providers=["CPUExecutionProvider"])
 
     def _load_tokenizer(self):
         if self._tokenizer is None:
