@@ -10,7 +10,7 @@ import numpy as np
 
 from corpus_pipeline import keep_one_of_each_group
 from threadpulse.llm.components import components
-from threadpulse.llm.jaccard_join import jaccard_groups, signatures
+from threadpulse.llm.jaccard_join import COMMON_BITS, FEW, jaccard_groups, signatures
 
 
 def _shingles(text):
@@ -75,13 +75,48 @@ def test_odd_and_missing_documents(odd_documents, no_documents):
 
 def test_similar_sets_always_share_a_signature():
     draw, threshold = np.random.default_rng(3), Fraction(3, 4)
+    half_avoided = draw.integers(0, 1 << 64, COMMON_BITS // 64, dtype=np.uint64)
     for size in [*range(1, 40), 100, 500, 3000]:
         for _ in range(20):
             a = np.unique(draw.integers(0, 1 << 63, size, dtype=np.uint64) * np.uint64(2))
             dropped = draw.integers(0, int(len(a) * 0.25) + 1)
             b = np.sort(draw.permutation(a)[: len(a) - dropped])
             if 4 * len(b) >= 3 * len(a):
-                assert np.intersect1d(signatures(a, threshold)[0], signatures(b, threshold)[0]).size
+                for common in (None, half_avoided):
+                    assert np.intersect1d(signatures(a, threshold, common)[0], signatures(b, threshold, common)[0]).size
+
+
+def test_sets_with_text_of_their_own_need_no_common_signatures():
+    """A passage in many documents costs nothing once its signatures are known."""
+    draw, threshold = np.random.default_rng(4), Fraction(3, 4)
+    passage = draw.integers(0, 1 << 63, 60, dtype=np.uint64) * np.uint64(2)
+    sets = [np.unique(np.concatenate((passage, draw.integers(0, 1 << 63, 140, dtype=np.uint64) * np.uint64(2)))) for _ in range(30)]
+
+    def expensive(common):
+        names, counts = np.unique(np.concatenate([signatures(s, threshold, common)[0] for s in sets]), return_counts=True)
+        return names[counts > FEW]
+
+    found = expensive(None)
+    common = np.zeros(COMMON_BITS // 64, np.uint64)
+    slot = found & np.uint64(COMMON_BITS - 1)
+    np.bitwise_or.at(common, slot >> np.uint64(6), np.uint64(1) << (slot & np.uint64(63)))
+    assert len(found) > 10 and not np.isin(expensive(common), found).any()
+
+
+def test_a_large_group_of_near_copies_with_outsiders(spark):
+    """Copies that differ more and more from their source, so that some are linked through others only."""
+    draw = random.Random(9)
+    word = lambda: f"w{draw.randrange(100_000)}"
+    source = [word() for _ in range(80)]
+    texts = {}
+    for k in range(150):
+        copy = list(source)
+        for at in draw.sample(range(80), k % 7):
+            copy[at] = word()
+        texts[k] = " ".join(copy)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_groups(docs).collect()}
+    assert found == _brute_force(texts)
 
 
 def test_components_of_a_long_chain(spark):

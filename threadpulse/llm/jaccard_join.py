@@ -19,12 +19,19 @@ factor J at most, a set of n differs from any similar one in ``n * (1 - J) / J``
   one segment, looked up by its own signature and by those of its one-deletion
   neighbours.
 * Cost decides which segments count. A signature that more than ``FEW`` sets
-  have, such as one from a passage in thousands of documents, gets no share of
-  the work: it is skipped by every set with enough others (at most ``spare``
-  such signatures), which by the count above loses no pair. The sets with more
-  are mostly large groups of near copies. Their sketches, which exclude most pairs, are compared
-  block by block without forming pairs. Each set is first verified against the
-  closest one, and then only against those that are still in other components.
+  have, such as one from a passage in thousands of documents, is expensive. A
+  set with enough other signatures does without them (at most ``spare``), which
+  by the count above loses no pair.
+* The sets with more send their signatures again, with those now known to be
+  expensive last. A set that shares a passage with many others, but has enough
+  text of its own, is then done. This is repeated as long as it settles half of
+  the sets.
+* What is left are mostly large groups of near copies. Each set is verified
+  against one leader for each of its signatures, the set with the most in
+  common with the others. That joins nearly all of a group in a number of pairs
+  that grows with its size only. Signatures whose sets are all in one component
+  are done. For the others, only the sets outside the largest component are
+  compared with the rest, by sketches that exclude most pairs.
 """
 
 from __future__ import annotations
@@ -47,9 +54,15 @@ FEW = 8
 BAND = 4
 #: Segments for each shingle of the largest set of a band.
 SEGMENTS = 0.5
-#: 64-bit words of a sketch, and sets that are compared with each other in one block.
+#: 64-bit words of a sketch.
 WORDS = 64
+#: So many sets are compared with up to so many others in one block.
 BLOCK = 1024
+OTHERS = 16 * BLOCK
+#: Signatures go to an Arrow batch of about this many rows.
+ROWS = 1 << 17
+#: Bits of the table that tells expensive signatures (2 MB, whatever the data).
+COMMON_BITS = 1 << 24
 
 
 def tiny(threshold: Fraction) -> int:
@@ -62,8 +75,22 @@ def spare(size: int) -> int:
     return size // 20
 
 
-def signatures(shingles: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, int]:
-    """The signatures of one non-empty set, and how many expensive ones it can do without."""
+def _cheapest(found: np.ndarray, needed: int, common: np.ndarray | None) -> np.ndarray:
+    """The first ``needed`` signatures in an order that all sets share: those marked in ``common`` last, else by value."""
+    if needed >= len(found):
+        return found
+    if common is None:
+        return np.partition(found, needed - 1)[:needed]
+    slot = found & np.uint64(COMMON_BITS - 1)
+    marked = (common[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1)
+    return found[np.argpartition((found >> np.uint64(1)) | (marked << np.uint64(63)), needed - 1)[:needed]]
+
+
+def signatures(shingles: np.ndarray, threshold: Fraction, common: np.ndarray | None = None) -> tuple[np.ndarray, int]:
+    """The signatures of one non-empty set, and how many expensive ones it can do without.
+
+    ``common`` is a bitmap of signatures to avoid. Sets only meet for certain if they use the same one.
+    """
     size, p, q = len(shingles), threshold.numerator, threshold.denominator
     smallest = -(-size * p // q)  # size of a similar set
     codes, out, skip, low = mix(shingles), [], spare(smallest), tiny(threshold)
@@ -79,9 +106,9 @@ def signatures(shingles: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, i
             found = mix(np.add.reduceat(codes, first) + mix(segment[first] + np.uint64(low << 32)))
             needed = size * (q - p) // p + 1 + spare(size)
             if len(found) < needed:
-                found, skip = np.concatenate((found, mix(codes[: size - smallest + 1] + np.uint64(2)))), 0
+                found, skip = np.concatenate((found, _cheapest(mix(codes + np.uint64(2)), size - smallest + 1, common))), 0
             else:
-                found = np.partition(found, needed - 1)[:needed]
+                found = _cheapest(found, needed, common)
             out.append(found)
         low = high
     return np.concatenate(out), skip
@@ -102,23 +129,30 @@ def _sizes(width: int):
     return run
 
 
-def _signatures(width: int, threshold: Fraction):
+def _signatures(width: int, threshold: Fraction, common: np.ndarray | None):
+    def rows(names: list[tuple], found: list[np.ndarray]) -> pa.RecordBatch:
+        columns = (np.repeat(x, [len(f) for f in found]) for x in np.array(names, np.int64).T)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(x) for x in (np.concatenate(found).view(np.int64), *columns)], ["signature", "set_id", "size", "skip"]
+        )
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: set[int] = set()  # exact copies in this task give nothing new
+        names, found, count = [], [], 0
         for batch in batches:
-            names, found, skips = [], [], []
             for shingles in shingle_sets(batch["text"], width):
                 if len(shingles) and (name := set_id(shingles)) not in sent:
                     if len(sent) >= 1_000_000:
                         sent.clear()
                     sent.add(name)
-                    some, skip = signatures(shingles, threshold)
-                    names.append((name, len(shingles))), found.append(some), skips.append(skip)
-            if found:
-                counts = [len(x) for x in found]
-                names = np.array(names, np.int64)
-                columns = [np.concatenate(found).view(np.int64), *(np.repeat(x, counts) for x in (*names.T, np.array(skips, np.int64)))]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["signature", "set_id", "size", "skip"])
+                    some, skip = signatures(shingles, threshold, common)
+                    names.append((name, len(shingles), skip)), found.append(some)
+                    count += len(some)
+                    if count >= ROWS:
+                        yield rows(names, found)
+                        names, found, count = [], [], 0
+        if found:
+            yield rows(names, found)
 
     return run
 
@@ -233,7 +267,7 @@ def _sketches(width: int):
 def _sketch_pairs(threshold: Fraction, best_only: bool):
     """Pairs of a row with ``side`` 0 and one with ``side`` 1 in the same ``part`` whose sketches allow them to be similar.
 
-    Only those with different roots; for ``best_only``, just the closest of each row.
+    Only those with different roots; for ``best_only``, just the closest of each row with ``side`` 0.
     """
     p, q = threshold.numerator, threshold.denominator
 
@@ -244,11 +278,14 @@ def _sketch_pairs(threshold: Fraction, best_only: bool):
             names, sizes, roots = (np.array([r[k] for r in right], np.int64) for k in (1, 2, 3))
             sketches = np.frombuffer(b"".join(r[4] for r in right), np.uint64).reshape(-1, WORDS)
             for _, name, size, root, sketch in left:
-                apart = np.bitwise_count(sketches ^ np.frombuffer(sketch, np.uint64)).sum(axis=1, dtype=np.int64)
-                some = np.flatnonzero((apart * (p + q) <= (sizes + size) * (q - p)) & (roots != root))
-                if best_only and len(some):
-                    some = some[[np.lexsort((names[some], apart[some]))[0]]]
-                found.append(np.stack((np.full(len(some), name), names[some], apart[some]), axis=1))
+                near = np.flatnonzero((roots != root) & (np.abs(sizes - size) * (p + q) <= (sizes + size) * (q - p)))
+                apart = np.bitwise_count(sketches[near] ^ np.frombuffer(sketch, np.uint64)).sum(axis=1, dtype=np.int64)
+                some = apart * (p + q) <= (sizes[near] + size) * (q - p)
+                near, apart = near[some], apart[some]
+                if best_only and len(near):
+                    first = [np.lexsort((names[near], apart))[0]]
+                    near, apart = near[first], apart[first]
+                found.append(np.stack((np.full(len(near), name), names[near], apart), axis=1))
         return pa.RecordBatch.from_arrays([pa.array(x) for x in np.concatenate(found).T.copy()], ["a", "b", "apart"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -265,12 +302,22 @@ def _sketch_pairs(threshold: Fraction, best_only: bool):
 
 
 def _close_members(members: DataFrame, threshold: Fraction, best_only: bool) -> DataFrame:
-    """Pairs ``a, b`` inside each ``cluster`` of ``set_id, size, sketch, root`` that may be similar, found block by block."""
-    blocks = written(members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")), "blocks")
-    rows = members.join(blocks, "cluster").withColumn("own", F.expr("pmod(xxhash64(set_id), blocks)")).withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
-    sides = [rows.selectExpr(f"concat_ws('/', cluster, {x}, {y}) as part", f"{k} as side", "set_id", "size", "root", "sketch") for k, (x, y) in enumerate((("own", "other"), ("other", "own")))]
+    """Pairs ``a, b`` of different roots in each ``cluster`` of ``set_id, size, sketch, root`` that may be similar.
+
+    The sets outside the cluster's largest root are compared with all of the cluster, block by block.
+    """
+    roots = members.groupBy("cluster", "root").agg(F.count("*").alias("n"))
+    largest = roots.groupBy("cluster").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.sum("n").alias("all"), F.max("n").alias("most"))
+    largest = largest.where("`all` > most").selectExpr(
+        "cluster", "main", f"cast(ceil((`all` - most) / {BLOCK}) as bigint) as blocks", f"cast(ceil(`all` / {OTHERS}) as bigint) as others"
+    )
+    rows = members.join(written(largest, "blocks"), "cluster")
+    own = "pmod(xxhash64(set_id), {})".format
+    outside = rows.where("root <> main").withColumn("x", F.expr(own("blocks"))).withColumn("y", F.explode(F.expr("sequence(0L, others - 1)")))
+    inside = rows.withColumn("x", F.explode(F.expr("sequence(0L, blocks - 1)"))).withColumn("y", F.expr(own("others")))
+    sides = [side.selectExpr("concat_ws('/', cluster, x, y) as part", f"{k} as side", "set_id", "size", "root", "sketch") for k, side in enumerate((outside, inside))]
     found = sides[0].unionByName(sides[1]).repartition("part").sortWithinPartitions("part").mapInArrow(_sketch_pairs(threshold, best_only), "a long, b long, apart long")
-    return found.groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b")) if best_only else found.where("a < b").select("a", "b")
+    return found.groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b")) if best_only else found.select("a", "b")
 
 
 def _close_pairs(pairs: DataFrame, sketches: DataFrame, threshold: Fraction) -> DataFrame:
@@ -302,6 +349,59 @@ def _asked(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
     return likely_in(docs, "doc_id", sets.join(names, "set_id", "left_semi").select("first_doc"))
 
 
+def _common(dear: DataFrame, known: np.ndarray | None) -> np.ndarray:
+    """``known`` and the signatures of ``dear`` as a bitmap; if these are too many for it, those of the most sets."""
+    counts = written(dear.groupBy("signature").agg(F.floor(F.log2(F.count("*"))).alias("level")), "counts")
+    limit, total = 0, 0
+    for level, n in counts.groupBy("level").count().orderBy(F.desc("level")).collect():  # 64 levels at most
+        total += n
+        if total > COMMON_BITS // 8:
+            limit = level + 1
+            break
+    words = (
+        counts.where(F.col("level") >= limit).select(F.expr(f"signature & {COMMON_BITS - 1}L").alias("slot"))
+        .groupBy(F.expr("slot div 64").alias("word"))
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.expr("cast(slot % 64 as int)"))).alias("bits"))
+        .toArrow()
+    )
+    out = np.zeros(COMMON_BITS // 64, np.uint64) if known is None else known.copy()
+    out[words["word"].to_numpy()] |= words["bits"].to_numpy().view(np.uint64)
+    return out
+
+
+def _candidates(docs: DataFrame, sets: DataFrame, width: int, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``a, b`` of sets with a cheap signature in common, and ``a, b, signature, skip, n`` for sets that need expensive ones.
+
+    Of these, ``a`` is the first set of the signature, and ``n`` the number of them that set ``b`` has.
+    """
+    asked, common, pairs, before = docs, None, None, None
+    while True:
+        found = written(
+            asked.mapInArrow(_signatures(width, threshold, common), "signature long, set_id long, size long, skip long")
+            .repartition("signature").sortWithinPartitions("signature", "set_id")
+            .mapInArrow(_meet(threshold), "a long, b long, signature long, skip long"),
+            "candidates",
+        )
+        cheap = found.where("signature is null").select("a", "b")
+        pairs = cheap if pairs is None else pairs.unionByName(cheap)
+        dear = found.where("signature is not null")
+        needy = written(dear.groupBy("b").agg(F.count("*").alias("n"), F.max("skip").alias("most")).where("n > most").drop("most"), "needy")
+        count = needy.count()
+        if not count or (before and 2 * count > before):
+            return written(pairs.distinct(), "pairs"), written(dear.join(needy, "b"), "candidates")
+        before, common = count, _common(dear, common)
+        asked = likely_in(docs, "doc_id", sets.join(needy.select(F.col("b").alias("set_id")), "set_id", "left_semi").select("first_doc"))
+
+
+def _unsettled(dear: DataFrame, groups: DataFrame) -> DataFrame:
+    """Rows of ``dear`` by which a set may still be linked with one of another component."""
+    roots = groups.select(F.col("id").alias("b"), F.col("component_id").alias("root"))
+    rows = written(dear.join(roots, "b", "left").withColumn("root", F.coalesce("root", "b")), "candidates")
+    several = rows.groupBy("signature").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y").select("signature")
+    rows = written(rows.join(several, "signature", "left_semi"), "candidates")
+    return rows.join(rows.groupBy("b").agg(F.count("*").alias("left"), F.max("skip").alias("most")).where("left > most").select("b"), "b", "left_semi")
+
+
 def jaccard_groups(docs: DataFrame, threshold: Fraction = Fraction(3, 4), width: int = 5) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs`` (``doc_id, text``; other columns are ignored).
 
@@ -313,26 +413,17 @@ def jaccard_groups(docs: DataFrame, threshold: Fraction = Fraction(3, 4), width:
     docs = docs.select("doc_id", "text")
     sizes = written(docs.mapInArrow(_sizes(width), "doc_id long, n_shingles long, set_id long"), "sets")
     sets = written(sizes.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_doc")), "sets")
-    found = written(
-        docs.mapInArrow(_signatures(width, threshold), "signature long, set_id long, size long, skip long")
-        .repartition("signature").sortWithinPartitions("signature", "set_id")
-        .mapInArrow(_meet(threshold), "a long, b long, signature long, skip long"),
-        "candidates",
-    )
-    dear = found.where("signature is not null")
-    needy = dear.groupBy("b").agg(F.count_distinct("signature").alias("n"), F.max("skip").alias("most")).where("n > most")
-    dear = written(dear.join(needy.select("b"), "b", "left_semi"), "candidates")
-    pairs = written(found.where("signature is null").select("a", "b").distinct(), "pairs")
+    pairs, dear = _candidates(docs, sets, width, threshold)
+    leaders = dear.groupBy("signature").agg(F.max_by("b", F.struct("n", "b")).alias("leader"))
+    stars = written(dear.join(leaders, "signature").where("leader <> b").select(F.col("leader").alias("a"), "b").distinct(), "pairs")
+    pairs = pairs.unionByName(stars)
     sketches = written(
-        _asked(pairs.unionByName(dear.select("a", "b")), docs, sets)
-        .mapInArrow(_sketches(width), "set_id long, size long, sketch binary").dropDuplicates(["set_id"]),
-        "sketches",
+        _asked(pairs, docs, sets).mapInArrow(_sketches(width), "set_id long, size long, sketch binary").dropDuplicates(["set_id"]), "sketches"
     )
+    groups = written(components(_verified(_close_pairs(pairs, sketches, threshold), docs, sets, width, threshold)), "groups")
+    dear = written(_unsettled(dear, groups), "candidates")
     clusters = components(dear.select("a", "b").distinct()).withColumnsRenamed({"id": "set_id", "component_id": "cluster"})
-    members = written(sketches.join(clusters, "set_id").withColumn("root", F.col("set_id")), "members")
-    likely = _close_pairs(pairs, sketches, threshold).unionByName(_close_members(members, threshold, best_only=True))
-    links = _verified(likely, docs, sets, width, threshold)
-    groups = written(components(links), "groups")
+    members = written(sketches.join(clusters, "set_id").join(dear.select(F.col("b").alias("set_id")), "set_id", "left_semi"), "members")
     for best_only in (True, False):
         roots = groups.withColumnsRenamed({"id": "set_id", "component_id": "root"})
         members = written(members.drop("root").join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id")), "members")
