@@ -24,13 +24,12 @@ factor J at most, a set of n differs from any similar one in ``n * (1 - J) / J``
   by the count above loses no pair.
 * The sets with more send their signatures again, with those now known to be
   expensive last. A set that shares a passage with many others, but has enough
-  text of its own, is then done. This is repeated as long as it settles half of
-  the sets.
+  text of its own, is then done.
 * What is left are mostly large groups of near copies. Each set is verified
   against one leader for each of its signatures, the set with the most in
   common with the others. That joins nearly all of a group in a number of pairs
   that grows with its size only. Signatures whose sets are all in one component
-  are done. For the others, only the sets outside the largest component are
+  are done, and so are candidate pairs inside one. For the others, only the sets outside the largest component are
   compared with the rest, by sketches that exclude most pairs.
 """
 
@@ -321,18 +320,19 @@ def _close_members(members: DataFrame, threshold: Fraction, best_only: bool) ->
 
 
 def _close_pairs(pairs: DataFrame, sketches: DataFrame, threshold: Fraction) -> DataFrame:
-    """Those of the pairs ``a, b`` whose sketches allow them to be similar."""
+    """Those of the pairs ``a, b`` whose sketches allow them to be similar, and how far these are ``apart``."""
     p, q = threshold.numerator, threshold.denominator
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x, y = (np.frombuffer(b"".join(batch[k].to_pylist()), np.uint64).reshape(-1, WORDS) for k in ("x", "y"))
             apart = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
-            yield batch.select(["a", "b"]).filter(pa.array(apart * (p + q) <= batch["sizes"].to_numpy() * (q - p)))
+            out = pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(apart)], ["a", "b", "apart"])
+            yield out.filter(pa.array(apart * (p + q) <= batch["sizes"].to_numpy() * (q - p)))
 
     x, y = (sketches.select(F.col("set_id").alias(k), F.col("size").alias(f"{k}_size"), F.col("sketch").alias(v)) for k, v in (("a", "x"), ("b", "y")))
     both = pairs.join(x, "a").join(y, "b").selectExpr("a", "b", "x", "y", "a_size + b_size as sizes")
-    return both.mapInArrow(run, "a long, b long")
+    return both.mapInArrow(run, "a long, b long, apart long")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, threshold: Fraction) -> DataFrame:
@@ -349,8 +349,8 @@ def _asked(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
     return likely_in(docs, "doc_id", sets.join(names, "set_id", "left_semi").select("first_doc"))
 
 
-def _common(dear: DataFrame, known: np.ndarray | None) -> np.ndarray:
-    """``known`` and the signatures of ``dear`` as a bitmap; if these are too many for it, those of the most sets."""
+def _common(dear: DataFrame) -> np.ndarray:
+    """The signatures of ``dear`` as a bitmap; if these are too many for it, those of the most sets."""
     counts = written(dear.groupBy("signature").agg(F.floor(F.log2(F.count("*"))).alias("level")), "counts")
     limit, total = 0, 0
     for level, n in counts.groupBy("level").count().orderBy(F.desc("level")).collect():  # 64 levels at most
@@ -364,8 +364,8 @@ def _common(dear: DataFrame, known: np.ndarray | None) -> np.ndarray:
         .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.expr("cast(slot % 64 as int)"))).alias("bits"))
         .toArrow()
     )
-    out = np.zeros(COMMON_BITS // 64, np.uint64) if known is None else known.copy()
-    out[words["word"].to_numpy()] |= words["bits"].to_numpy().view(np.uint64)
+    out = np.zeros(COMMON_BITS // 64, np.uint64)
+    out[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
     return out
 
 
@@ -374,8 +374,8 @@ def _candidates(docs: DataFrame, sets: DataFrame, width: int, threshold: Fractio
 
     Of these, ``a`` is the first set of the signature, and ``n`` the number of them that set ``b`` has.
     """
-    asked, common, pairs, before = docs, None, None, None
-    while True:
+    asked, common, pairs = docs, None, None
+    for again in (False, True):
         found = written(
             asked.mapInArrow(_signatures(width, threshold, common), "signature long, set_id long, size long, skip long")
             .repartition("signature").sortWithinPartitions("signature", "set_id")
@@ -386,11 +386,17 @@ def _candidates(docs: DataFrame, sets: DataFrame, width: int, threshold: Fractio
         pairs = cheap if pairs is None else pairs.unionByName(cheap)
         dear = found.where("signature is not null")
         needy = written(dear.groupBy("b").agg(F.count("*").alias("n"), F.max("skip").alias("most")).where("n > most").drop("most"), "needy")
-        count = needy.count()
-        if not count or (before and 2 * count > before):
-            return written(pairs.distinct(), "pairs"), written(dear.join(needy, "b"), "candidates")
-        before, common = count, _common(dear, common)
+        if again or needy.isEmpty():
+            break
+        common = _common(dear)
         asked = likely_in(docs, "doc_id", sets.join(needy.select(F.col("b").alias("set_id")), "set_id", "left_semi").select("first_doc"))
+    return written(pairs.distinct(), "pairs"), written(dear.join(needy, "b"), "candidates")
+
+
+def _between(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Those of the pairs ``a, b`` that are not in one component yet."""
+    x, y = (groups.select(F.col("id").alias(k), F.col("component_id").alias(r)) for k, r in (("a", "x"), ("b", "y")))
+    return pairs.join(x, "a", "left").join(y, "b", "left").where("coalesce(x, a) <> coalesce(y, b)").select("a", "b")
 
 
 def _unsettled(dear: DataFrame, groups: DataFrame) -> DataFrame:
@@ -420,14 +426,19 @@ def jaccard_groups(docs: DataFrame, threshold: Fraction = Fraction(3, 4), width:
     sketches = written(
         _asked(pairs, docs, sets).mapInArrow(_sketches(width), "set_id long, size long, sketch binary").dropDuplicates(["set_id"]), "sketches"
     )
-    groups = written(components(_verified(_close_pairs(pairs, sketches, threshold), docs, sets, width, threshold)), "groups")
+    pairs = written(_close_pairs(pairs, sketches, threshold), "pairs")
+    closest = pairs.groupBy("b").agg(F.min_by("a", F.struct("apart", "a")).alias("a"))
+    groups = written(components(_verified(closest, docs, sets, width, threshold)), "groups")
     dear = written(_unsettled(dear, groups), "candidates")
     clusters = components(dear.select("a", "b").distinct()).withColumnsRenamed({"id": "set_id", "component_id": "cluster"})
     members = written(sketches.join(clusters, "set_id").join(dear.select(F.col("b").alias("set_id")), "set_id", "left_semi"), "members")
     for best_only in (True, False):
         roots = groups.withColumnsRenamed({"id": "set_id", "component_id": "root"})
         members = written(members.drop("root").join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id")), "members")
-        apart = written(_close_members(members, threshold, best_only), "pairs")
+        apart = _close_members(members, threshold, best_only).select("a", "b")
+        if best_only:
+            apart = apart.unionByName(_between(pairs, groups))
+        apart = written(apart, "pairs")
         if apart.isEmpty():
             break
         more = _verified(apart, docs, sets, width, threshold)
