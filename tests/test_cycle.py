@@ -64,3 +64,20 @@ def test_a_post_of_two_communities_is_admitted_once_and_one_without_an_id_never(
     same = sorted((r["subreddit_name"], r["outcome"]) for r in found if r["post_id"] == "same")
     assert same == [("one", "inserted"), ("two", "duplicate_key")]
     assert all(r["outcome"] == "null_field" for r in found if r["post_id"] is None)
+
+
+def test_threads_are_reduced_to_the_latest_before_they_meet_the_list(spark):
+    from threadpulse.operators.cycle import latest_threads
+
+    item = ("c", "comment", "t3_pinned", "u", "text", 1, 5.0)
+    threads = frames.threads(spark, [(1, 10, "pinned", [item]), (2, 30, "pinned", []), (3, 20, "pinned", [item]), (4, 20, "other", [item])])
+    wanted = spark.createDataFrame([("pinned",)], "post_id string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with a list too long to broadcast
+    try:
+        latest = latest_threads(threads, wanted)
+        plan = latest._jdf.queryExecution().optimizedPlan().toString()
+        assert 0 < plan.index("Join LeftSemi") < plan.index("max_by(")
+        assert [(r["post_id"], r["snapshot_id"]) for r in latest.collect()] == [("pinned", 2)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

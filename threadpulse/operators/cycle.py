@@ -46,15 +46,15 @@ def admit_posts(listing_snapshots: DataFrame, communities: DataFrame, posts: Dat
 def latest_threads(thread_snapshots: DataFrame, post_ids: DataFrame) -> DataFrame:
     """Each listed post's most recently fetched thread (ties by snapshot id).
 
-    ``max_by`` combines map-side, so a thread fetched many times contributes
-    one candidate per map task to the shuffle, not every copy of its array.
+    Threads are reduced to the latest before they meet the list. ``max_by``
+    combines map-side, so a thread fetched many times contributes one candidate
+    per map task to the shuffle, not every copy of its array.
     """
-    snaps = thread_snapshots.join(post_ids.select("post_id").distinct(), "post_id", "left_semi")
-    rest = [c for c in snaps.columns if c != "post_id"]
-    return (snaps.groupBy("post_id")
-            .agg(F.max_by(F.struct(*rest), F.struct("fetched_at", "snapshot_id")).alias("_t"))
+    rest = [c for c in thread_snapshots.columns if c != "post_id"]
+    latest = thread_snapshots.groupBy("post_id").agg(F.max_by(F.struct(*rest), F.struct("fetched_at", "snapshot_id")).alias("_t"))
+    return (latest.join(post_ids.select("post_id").distinct(), "post_id", "left_semi")
             .select("post_id", "_t.*")
-            .select(*snaps.columns))
+            .select(*thread_snapshots.columns))
 
 
 def admit_comments(thread_snapshots: DataFrame, posts: DataFrame, comments: DataFrame) -> DataFrame:
