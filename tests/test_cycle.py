@@ -81,3 +81,17 @@ def test_threads_are_reduced_to_the_latest_before_they_meet_the_list(spark):
         assert [(r["post_id"], r["snapshot_id"]) for r in latest.collect()] == [("pinned", 2)]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_replies_and_placeholders_stay_out_of_the_comparison_of_threads(spark):
+    from threadpulse.operators.cycle import admit_comments
+
+    def item(cid, parent="t3_p", kind="comment"):
+        return (cid, kind, parent, "u", "text", 1, 5.0)
+
+    threads = frames.threads(spark, [(1, 10, "p", [item("reply", "t1_a"), item("a"), item("more", kind="more"), item("b")])])
+    report = admit_comments(threads, frames.posts(spark, [("p", "c", "hot")]), frames.comments(spark, []))
+    assert sorted((r["comment_id"], r["outcome"]) for r in report.collect()) == [("a", "inserted"), ("b", "inserted")]
+    plan = report._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    below = plan[max(k for k, line in enumerate(plan) if "max_by(" in line) + 1:]
+    assert any("slice(filter(" in line for line in below)

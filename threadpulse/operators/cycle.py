@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from threadpulse.config import DUPLICATE_KEY, INSERTED, NULL_FIELD
 from threadpulse.operators import curation, maintenance, summaries
+from threadpulse.operators.threads import top_level_comments
 
 
 def latest_cycle_snapshots(listing_snapshots: DataFrame, visited: DataFrame) -> DataFrame:
@@ -59,9 +60,10 @@ def latest_threads(thread_snapshots: DataFrame, post_ids: DataFrame) -> DataFram
 
 def admit_comments(thread_snapshots: DataFrame, posts: DataFrame, comments: DataFrame) -> DataFrame:
     """Comments admitted this cycle for posts without comments: stored-comment
-    columns (sentiment unset) plus ``outcome``."""
+    columns (sentiment unset) plus ``outcome``. Threads are cut to the comments
+    that can be admitted before they are compared."""
     work = summaries.posts_without_comments(posts, comments)
-    threads = latest_threads(thread_snapshots, work)
+    threads = latest_threads(thread_snapshots.withColumn("comments", top_level_comments()), work)
     known = posts.select("post_id")
     report = maintenance.insert_thread_comments(threads, comments, known)
     return report.select("comment_id", "post_id", "author", "body", "score", "created_utc",
