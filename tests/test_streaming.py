@@ -189,6 +189,33 @@ def test_thread_waits_for_its_post_in_a_running_stream_and_across_a_restart(spar
     assert stored() == ["c-p0", "c-p1", "c-p2"]
 
 
+def test_posts_and_threads_meet_without_state_for_each_post(spark, scratch_dir):
+    from threadpulse.streaming import thread_ingest
+
+    landing, posts, ckpt, out = (os.path.join(scratch_dir, d) for d in ("landing", "posts", "ckpt", "out"))
+    _land(frames.posts(spark, [("p1", "c", "hot"), ("p2", "c", "hot")]), f"{posts}/w0")
+    copies = [(i, 10 + i, "p1", [("a", "comment", "t3_p1", "u", f"text {i}", 1, 5.9)]) for i in (3, 1, 2)]
+    _land(frames.threads(spark, copies), f"{landing}/w0")
+    query = thread_ingest.run(spark, f"{landing}/w*", spark.createDataFrame([], schemas.COMMENTS), f"{posts}/w*", out, ckpt)
+    assert query.lastProgress["stateOperators"] == []
+    assert [(r["comment_id"], r["body"]) for r in thread_ingest.inserted_comments(spark, f"{out}/comments").collect()] == [("a", "text 1")]
+
+
+def test_a_repeated_batch_decides_about_waiting_threads_as_before(spark, scratch_dir):
+    from threadpulse.streaming.waiting_room import arrivals, meet_posts
+
+    threads = frames.threads(spark, [(1, 10, "known", []), (2, 10, "late", []), (3, 10, None, [])])
+    batch = arrivals(threads, frames.posts(spark, [("known", "c", "hot"), ("known", "c", "hot")]))
+
+    def decided(batch_id, patience):
+        return {tuple(r) for r in meet_posts(batch, scratch_dir, batch_id, patience)[1].select("post_id", "decision").collect()}
+
+    first = {("known", "pass"), ("late", "wait"), ("", "wait")}
+    assert decided(0, 1000) == first
+    assert decided(0, 0) == first  # the same batch again, now out of patience
+    assert decided(1, 0) == {("known", "pass"), ("late", "give_up"), ("", "give_up")}
+
+
 def test_score_stream_scores_only_new_unlabelled_comments(spark, scratch_dir):
     from threadpulse.functions.scorers import LexiconSentimentScorer
     from threadpulse.streaming import score

@@ -1,110 +1,62 @@
-"""Threads wait for their post in Spark's keyed state.
-
-Posts and threads arrive as two streams. Each post id has a state of its own:
-whether the post is known, and the threads that came before it. A thread of a
-known post passes at once; the others pass when the post arrives, or are given
-up by the first batch after ``patience_seconds``. Work per batch grows with the batch only, as no
-stored table is read again. A thread is one row, however many comments it
-has, so a post with very many comments is no hot key.
+"""Threads wait for their post in tables beside the stream's output.
+
+Posts and threads arrive as one stream. Each batch adds its post ids to a log,
+then decides for every post with threads whether these pass, wait on, or are
+given up: by the first batch after ``patience_seconds``. Decisions are written
+before anything follows from them, so a batch that is repeated after a failure
+comes to the same end. Only ids meet the log, and ids combine on the map side, so
+a post with very many threads is one row for each task there.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-from contextlib import contextmanager
+from datetime import datetime, timedelta, timezone
 
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql import types as T
 
+from threadpulse import schemas
 from threadpulse.operators.threads import top_level_comments
-
-# The process that prepares keyed state cannot import packages shipped to the workers, so the class travels with the plan.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from threadpulse.streaming import common
 
 DAY_SECONDS = 86_400
-ITEMS = ("array<struct<id: string, kind: string, parent_id: string, author: string, body: string, score: bigint, "
-         "created_utc: double, position: bigint>>")
-THREAD = f"snapshot_id bigint, fetched_at timestamp, comments {ITEMS}"
-PASSED = f"post_id string, {THREAD}, known boolean"
-Passed = Row("post_id", "snapshot_id", "fetched_at", "comments", "known")
-
-#: Keyed state with timers needs this store. Batches without new files are off, as they would never end while a timer may run.
-STATE_CONF = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-
-
-class WaitForPost(StatefulProcessor):
-    """Lets threads pass once their post is known; ``known`` is false for those given up."""
-
-    def __init__(self, patience_seconds: float):
-        self.patience_ms = int(patience_seconds * 1000)
+PASS, WAIT, GIVE_UP = "pass", "wait", "give_up"
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.post = handle.getValueState("post", "known boolean")
-        self.waiting = handle.getListState("waiting", THREAD)
+ITEMS = T.ArrayType(T.StructType([*schemas.THREAD_ITEM.fields, T.StructField("position", T.LongType())]))
+POST_LOG = T.StructType([T.StructField("post_id", T.StringType())])
+DECISIONS = T.StructType([*POST_LOG.fields, T.StructField("since", T.TimestampType()), T.StructField("decision", T.StringType())])
+WAITING = T.StructType([*POST_LOG.fields, T.StructField("snapshot_id", T.LongType()), T.StructField("fetched_at", T.TimestampType()),
+                        T.StructField("comments", ITEMS), T.StructField("since", T.TimestampType())])
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        known, threads = self.post.exists(), []
-        for row in rows:
-            if row.snapshot_id is None:
-                known = True
-            else:
-                threads.append((row.snapshot_id, row.fetched_at, row.comments))
-        if not known:
-            if not self.waiting.exists():
-                self.handle.registerTimer(timerValues.getCurrentProcessingTimeInMs() + self.patience_ms)
-            self.waiting.appendList(threads)
-            return
-        if not self.post.exists():
-            self.post.update((True,))
-            yield from self._release(key, True)
-        for thread in threads:
-            yield Passed(key[0], *thread, True)
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        yield from self._release(key, False)
-
-    def _release(self, key, known: bool) -> Iterator[Row]:
-        if self.waiting.exists():
-            for thread in self.waiting.get():
-                yield Passed(key[0], *thread, known)
-            self.waiting.clear()
-        for timer in list(self.handle.listTimers()):
-            self.handle.deleteTimer(timer)
-
-    def close(self) -> None:
-        pass
+def arrivals(threads: DataFrame, posts: DataFrame) -> DataFrame:
+    """Streamed posts, and thread snapshots cut to their first top-level comments, as one stream; a post has no ``snapshot_id``."""
+    landed = threads.where("snapshot_id is not null").select(
+        F.coalesce("post_id", F.lit("")).alias("post_id"), "snapshot_id", "fetched_at", top_level_comments().cast(ITEMS).alias("comments"))
+    return posts.where("post_id is not null").select("post_id").unionByName(landed, allowMissingColumns=True)
 
 
-def threads_with_post(threads: DataFrame, posts: DataFrame, patience_seconds: float = 7 * DAY_SECONDS) -> DataFrame:
-    """Streamed thread snapshots, cut to their first top-level comments, once their post has arrived (``PASSED``).
+def meet_posts(batch: DataFrame, root: str, batch_id: int, patience_seconds: float) -> tuple[DataFrame, DataFrame]:
+    """Let the threads of a batch of :func:`arrivals`, and those that wait, meet all posts that have come.
 
-    ``posts`` is a stream with ``post_id``; the order of arrival does not matter.
-    Start the result inside :func:`keyed_state`.
+    Returns the threads, and one ``decision`` for each post that they belong to.
+    Those that wait on are kept under ``root`` for the next batch.
     """
-    arrivals = posts.where("post_id is not null").selectExpr(
-        "post_id", "cast(null as bigint) as snapshot_id", "cast(null as timestamp) as fetched_at", f"cast(null as {ITEMS}) as comments")
-    landed = threads.where("snapshot_id is not null").select(
-        F.coalesce("post_id", F.lit("")).alias("post_id"), "snapshot_id", "fetched_at",
-        top_level_comments().cast(ITEMS).alias("comments"))
-    return arrivals.unionByName(landed).groupBy("post_id").transformWithState(
-        WaitForPost(patience_seconds), PASSED, "Append", "ProcessingTime")
-
-
-@contextmanager
-def keyed_state(spark: SparkSession):
-    """Settings for queries started inside; a query keeps them when they are put back."""
-    before = {key: spark.conf.get(key, None) for key in STATE_CONF}
-    for key, value in STATE_CONF.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    spark = batch.sparkSession
+    common.write_batch(batch.where("snapshot_id is null").select("post_id"), f"{root}/posts", batch_id)
+    now = datetime.now(timezone.utc)
+    threads = batch.where("snapshot_id is not null").withColumn("since", F.lit(now)).unionByName(
+        common.read_latest_batch(spark, f"{root}/waiting", WAITING, before=batch_id))
+
+    asked = threads.groupBy("post_id").agg(F.min("since").alias("since"))
+    come = common.read_batches(spark, f"{root}/posts", POST_LOG).join(asked, "post_id", "left_semi").select("post_id", F.lit(True).alias("known"))
+    decision = (F.when(F.col("known"), PASS)
+                .when(F.col("since") <= F.lit(now - timedelta(seconds=patience_seconds)), GIVE_UP).otherwise(WAIT))
+    common.write_batch(asked.join(come.distinct(), "post_id", "left").select("post_id", "since", decision.alias("decision")),
+                       f"{root}/decisions", batch_id)
+    decisions = common.read_latest_batch(spark, f"{root}/decisions", DECISIONS, before=batch_id + 1)
+
+    waiting = decisions.where(F.col("decision") == WAIT).select("post_id", "since")
+    common.write_batch(threads.drop("since").join(waiting, "post_id").select(*WAITING.fieldNames()), f"{root}/waiting", batch_id)
+    return threads.drop("since"), decisions
