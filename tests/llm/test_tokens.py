@@ -87,3 +87,9 @@ def test_long_texts_are_cut_where_no_token_changes(tokenizer_dir):
     for _ in range(500):
         text = "".join(draw.choices(SIGNS, k=30))
         assert [i for part in safe_parts(text, 5) for i in vocabulary.encode_ordinary(part)] == vocabulary.encode_ordinary(text)
+
+
+def test_words_are_encoded_once_whatever_sign_follows(tokenizer_dir):
+    encoder = PieceEncoder(_tokenizer(tokenizer_dir)[0])
+    encoder.encode(["foo bar, bar. bar! bar\nfoo bar: bar"])
+    assert set(encoder.known) == {b"foo", b" bar", b",", b".", b"!", b"\n", b":"}
