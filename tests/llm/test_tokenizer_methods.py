@@ -13,7 +13,7 @@ import sentencepiece
 from tokenizers import Tokenizer as LibraryTokenizer
 
 from threadpulse.llm.bpe_automaton import TokenizationAutomaton, Tokenizer, decode_with_automaton, encode_with_automaton
-from threadpulse.llm.token_alignment import align_tokenizers, byte_level_vocabulary, piece_vocabulary
+from threadpulse.llm.token_alignment import Aligner, Vocabulary, align_tokenizers, byte_level_vocabulary, piece_vocabulary
 
 SIGNS = [" ", " ", "  ", "\n", "\t", "a", "aa", "foo", "é", "1", "!?", "'s", "<|endoftext|>", "\xa0", "　", "\x1c", "日本", "the", "ing", "▁"]
 
@@ -97,3 +97,11 @@ def test_alignment_equals_comparing_all_ends(odd_documents, no_documents, json_f
         assert (row.n_a, row.n_b, row.n_groups) == sizes and row.groups_sha256 == digest and row.n_links == len(links)
         assert row.n_best == sum(counts[x] == most[x[1]] for x in links) and row.count_sum == sum(counts[x] for x in links)
     assert align_tokenizers(no_documents, json_file, pieces).count() == 0
+
+
+def test_documents_in_a_row_are_aligned_like_single_ones():
+    aligner = Aligner(Vocabulary({0: b" ab", 1: b"c", 2: b" "}), Vocabulary({0: b" a", 1: b"bc", 2: b" "}))
+    links, tokens, closed, names = aligner.align(np.array([0, 1, 2, 0, 1]), np.array([0, 1, 2, 0, 1]))
+    assert [(x >> 32, x & 0xFFFFFFFF) for x in links.tolist()] == [(0, 0), (0, 1), (1, 1), (2, 2), (0, 0), (0, 1), (1, 1)]
+    assert tokens.tolist() == [0, 0, 1, 2, 3, 3, 4] and closed.tolist() == [False, False, True, True, False, False, True]
+    assert aligner.write(names) == b"0,1|0,1;2|2;0,1|0,1;"
