@@ -7,10 +7,11 @@ import re
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 
 from corpus_pipeline import keep_one_of_each_group
 from threadpulse.llm.components import components
-from threadpulse.llm.jaccard_join import COMMON_BITS, FEW, jaccard_groups, signatures
+from threadpulse.llm.jaccard_join import COMMON_BITS, FEW, SETS, _sets, jaccard_groups, signatures
 
 
 def _shingles(text):
@@ -129,3 +130,10 @@ def test_a_document_that_arrives_twice_is_kept_once(spark):
     texts = [(1, "one two three four five six seven"), (1, "one two three four five six seven"), (2, "eight nine ten eleven twelve thirteen")]
     docs = spark.createDataFrame(texts, "doc_id long, text string")
     assert sorted(r.doc_id for r in keep_one_of_each_group(spark, docs, "").collect()) == [1, 2]
+
+
+def test_sets_leave_in_small_batches():
+    texts = pa.array([f"word {k}" for k in range(2 * SETS + 5)])
+    found = list(_sets(5)(iter([pa.RecordBatch.from_arrays([texts], ["text"])])))
+    assert [len(b) for b in found] == [SETS, SETS, 5]
+    assert len(set(pa.concat_arrays([b["set_id"] for b in found]).to_pylist())) == len(texts)
