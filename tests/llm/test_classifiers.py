@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import collections
+import pickle
 import random
 import re
 
 import numpy as np
 
-from threadpulse.llm.language_id import identify_languages, learn_profiles, suffix_automaton
+from threadpulse.llm.language_id import identify_languages, learn_profiles, profile, suffix_automaton
 from threadpulse.llm.quality_cotraining import score_quality
 from threadpulse.llm.quality_rules import judge_quality
 from threadpulse.llm.text_stats import text_counts
@@ -39,6 +40,13 @@ def test_automaton_accepts_exactly_the_substrings():
         assert (state is not None) == (run in there)
 
 
+def test_profiles_travel_as_moves_and_not_as_tables():
+    draw = random.Random(3)
+    known = profile("aa", _text(draw, "aa", 3000).encode())
+    sent = len(pickle.dumps(known))
+    assert sent < 20 * known.steps.nbytes // 1000
+
+
 def test_languages_of_unseen_texts(spark, odd_documents, no_documents):
     docs = _corpus(spark, lambda i, t: t)
     profiles = learn_profiles(docs.where("doc_id < 200"))

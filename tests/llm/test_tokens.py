@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import hashlib
 import os
+import pickle
 import random
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from threadpulse.llm.byte_bpe import decode_ids, encode_texts, encoding, safe_parts
 from threadpulse.llm.packing import pack_documents
 from threadpulse.llm.token_files import SHARD, compress, document_ids, expand, expansion_lengths, read_token_files, write_token_files
-from threadpulse.llm.token_ids import PieceEncoder
+from threadpulse.llm.token_ids import PassingEncoder, PieceEncoder
 
 SIGNS = [" ", " ", "  ", "\n", "\t", "a", "foo", "é", "1", "!?", "'s", "<|endoftext|>", "\xa0", "\u3000", "\x1c", "\x85", "日本"]
 
@@ -93,3 +95,16 @@ def test_words_are_encoded_once_whatever_sign_follows(tokenizer_dir):
     encoder = PieceEncoder(_tokenizer(tokenizer_dir)[0])
     encoder.encode(["foo bar, bar. bar! bar\nfoo bar: bar"])
     assert set(encoder.known) == {b"foo", b" bar", b",", b".", b"!", b"\n", b":"}
+
+
+def test_a_full_encoder_keeps_the_words_that_come_again(tokenizer_dir):
+    encoder = PieceEncoder(_tokenizer(tokenizer_dir)[0], most_pieces=3)
+    encoder.encode(["foo bar baz qux"])
+    encoder.encode(["foo new"])
+    assert set(encoder.known) == {b"foo", b" new"}
+
+
+def test_an_encoder_travels_without_its_words(tokenizer_dir):
+    sent = PassingEncoder(_tokenizer(tokenizer_dir)[0])
+    found = [ids for _, part in sent.blocks(pa.record_batch({"text": ["foo", None]})) for ids in part]
+    assert found == sent.made.encode(["foo", ""]) and len(pickle.dumps(PassingEncoder(sent.path))) < 1000
