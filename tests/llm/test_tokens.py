@@ -6,6 +6,7 @@ import hashlib
 import os
 import pickle
 import random
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -73,6 +74,30 @@ def test_grammars_make_repetitive_ids_shorter():
     assert (expand(symbols.astype(np.int64), rules.astype(np.int64), lengths, vocabulary) == ids).all()
 
 
+def test_rules_are_expanded_together():
+    rules = np.stack((np.arange(5000) % 70, np.arange(5000) % 90), axis=1)
+    rules[4000:] += 100  # rules inside rules
+    lengths, steps = expansion_lengths(rules, vocabulary=100), []
+    before = sys.gettrace()
+    sys.settrace(lambda frame, event, arg: lambda *_: steps.append(1))
+    found = expand(np.array([5, 100, 5098]), rules, lengths, vocabulary=100)
+    sys.settrace(before)
+    assert found.tolist() == [5, 0, 0, 4998 % 70, 4998 % 70, 4998 % 90, 4998 % 90]
+    assert len(steps) < len(rules)
+
+
+def test_large_vocabularies_keep_their_ids():
+    ids = np.array(([70_000, 5, 135_536, 70_000] * 50 + [2]) * 20, np.uint32)  # 135,536 is 70,000 and 65,536
+    symbols, rules, vocabulary = compress(ids, end_id=2)
+    lengths = expansion_lengths(rules, vocabulary)
+    assert (expand(symbols.astype(np.int64), rules.astype(np.int64), lengths, vocabulary) == ids).all()
+    assert len(symbols) < len(ids) / 3
+
+
+def test_runs_of_the_first_token_become_shorter():
+    assert len(compress(np.array([0, 0, 5, 2] * 20, np.uint32), end_id=2)[0]) == 40
+
+
 def test_byte_bpe_round_trip(odd_documents, no_documents, tokenizer_dir):
     ranks = os.path.join(tokenizer_dir, "byte_bpe_multi_50k.tiktoken")
     texts = {r.doc_id: r.text or "" for r in odd_documents.collect()}
